@@ -82,3 +82,11 @@ def data_date(check_date: Column | str, lag_days: int = 1) -> Column:
     """The moment a check refers to: ``lag_days`` calendar days earlier, same time of day."""
     c = _col(check_date)
     return c if lag_days == 0 else F.timestamp_add("DAY", F.lit(-lag_days), c)
+
+
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def micros_since_epoch(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), _col(ts))

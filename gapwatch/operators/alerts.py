@@ -22,10 +22,10 @@ def _fill(template: str, text: Column) -> Column:
     return F.concat(F.lit(head), text, F.lit(tail))
 
 
-def text_alerts(verdicts: DataFrame) -> DataFrame:
+def text_alerts(verdicts: DataFrame, keep_reason: bool = False) -> DataFrame:
     """Zero or one plain-text alert per verdict row: reasons NO_CHECKS and ALERT alert.
 
-    Columns: check_day, subject, body.
+    Columns: check_day, subject, body (and reason with ``keep_reason``).
     """
     d = F.date_format("check_day", "yyyy-MM-dd")
     nd, ed = F.col("no_data_tables"), F.col("error_data_tables")
@@ -39,8 +39,9 @@ def text_alerts(verdicts: DataFrame) -> DataFrame:
     body = F.when(no_checks, _fill(S.TEXT_BODY_NO_CHECKS, d)).otherwise(
         F.concat(_fill(S.TEXT_BODY_INTRO, d), F.lit("\n\n"), sections)
     )
+    extra = ["reason"] if keep_reason else []
     return verdicts.filter(F.col("reason").isin(*S.ALERTING_REASONS)).select(
-        "check_day", subject.alias("subject"), body.alias("body")
+        "check_day", *extra, subject.alias("subject"), body.alias("body")
     )
 
 

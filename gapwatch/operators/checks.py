@@ -25,10 +25,7 @@ from pyspark.sql import functions as F
 
 from gapwatch import schemas as S
 from gapwatch.functions.cron import cron_fields, cron_match_fields
-from gapwatch.functions.times import data_date, day_start
-
-EPOCH_TEXT = "1970-01-01 00:00:00"
-
+from gapwatch.functions.times import data_date, day_start, micros_since_epoch
 
 def is_failing(status: Column | str = "status") -> Column:
     """A failing check: status not NULL and not exactly ``HAS_DATA`` (case and spaces count)."""
@@ -107,7 +104,7 @@ def _latest_key() -> Column:
     Greatest check_date first, then smallest status, schedule and note
     (NULLs last, byte order).
     """
-    neg_time = -F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), F.col("check_date"))
+    neg_time = -micros_since_epoch("check_date")
     return F.struct(
         neg_time.alias("neg_time"),
         F.col("status").isNull().alias("status_null"),

@@ -36,13 +36,15 @@ def evaluate(
     *,
     lag_days: int = 1,
     generated_at: str | None = None,
+    spine: DataFrame | None = None,
 ) -> Evaluation:
     """Evaluate the days ``start..end`` (default: the whole span of the log).
 
     ``registry=None`` monitors every logged table with its row-level schedule.
+    ``spine`` overrides the days reported when no ``start`` is given.
     """
     if start is None:
-        spine = V.log_day_spine(checks)
+        spine = spine if spine is not None else V.log_day_spine(checks)
         rows = C.all_days(checks)
     else:
         spine = V.day_spine(spark, start, end)

@@ -132,23 +132,19 @@ def checked_html_alert(
     verdict_path = os.path.join(out, "verdicts")
     ev = _day_eval(spark, folder, as_of)
     sinks.write_verdicts(ev.verdicts, verdict_path)
-    return html_alerts_from_store(spark, verdict_path, os.path.join(out, "outbox"), as_of, as_of)
+    return html_alerts_from_spine(spark, verdict_path, os.path.join(out, "outbox"), V.day_spine(spark, as_of))
 
 
-def html_alerts_from_store(
-    spark: SparkSession, verdict_path: str, outbox: str, start: dt.date, end: dt.date
-) -> DataFrame:
-    """Build HTML alerts for days ``start..end`` from stored verdicts and replace those outbox days."""
-    stored = read_verdict_json(spark, verdict_path).filter(
-        (F.col("check_day") >= F.lit(start)) & (F.col("check_day") <= F.lit(end))
-    )
+def html_alerts_from_spine(spark: SparkSession, verdict_path: str, outbox: str, spine: DataFrame) -> DataFrame:
+    """Build HTML alerts for the ``spine`` days from stored verdicts and replace those outbox days.
+
+    Reads nothing but the stored verdicts, so it can be rerun on its own.
+    """
+    stored = read_verdict_json(spark, verdict_path).join(spine, "check_day", "left_semi")
     alerts = A.html_alerts(stored, FALLBACK_ALERT_DATE).select("check_day", "subject", "html")
-    spine = V.day_spine(spark, start, end)
     sinks.write_outbox(sinks.outbox_rows(alerts, spine, S.HTML_CONTENT_TYPE, body="html"), outbox)
     written = sinks.pending_messages(spark.read.parquet(outbox))
-    return written.filter((F.col("check_day") >= F.lit(start)) & (F.col("check_day") <= F.lit(end))).select(
-        "check_day", "subject", F.col("body").alias("html")
-    )
+    return written.join(spine, "check_day", "left_semi").select("check_day", "subject", F.col("body").alias("html"))
 
 
 # --- reference SQL (DuckDB), an independent statement of the same results ---
