@@ -22,6 +22,8 @@ from gapwatch.operators import checks as C
 from gapwatch.operators import verdicts as V
 from gapwatch.plans.core import evaluate
 from gapwatch.plans.daily import html_alerts_from_spine
+from gapwatch.plans.sql_parts import FINDINGS_SQL, JOINED_SQL, LATEST_FAILURES_SQL, SPAN_SQL, VERDICTS_SQL
+from gapwatch.functions.cron import cron_match_sql
 from gapwatch.sources import sinks
 from gapwatch.sources.files import read_verdict_json
 from gapwatch.sources.tables import read_check_log, read_registry
@@ -485,3 +487,152 @@ def spec_verdict(spark: SparkSession, folder: str, as_of: dt.date | None = None)
             F.when(any_check & alert, F.col("names")).otherwise(EMPTY).alias("unexcused_tables"),
         )
     )
+
+
+# --- reference SQL (DuckDB), an independent statement of the same results ---
+
+BACKFILL_VERDICTS_SQL = VERDICTS_SQL
+
+FINDINGS_HISTORY_SQL = FINDINGS_SQL
+
+CHECK_PRESENCE_BY_DAY_SQL = f"""
+WITH d AS ({SPAN_SQL}),
+raw AS (SELECT CAST(check_date AS DATE) AS check_day, count(*) AS n FROM check_log GROUP BY 1),
+reg AS (SELECT CAST(c.check_date AS DATE) AS check_day, count(*) AS n, count(DISTINCT c.tbl_name) AS t
+        FROM check_log c WHERE c.tbl_name IN (SELECT full_tbl_schema_name FROM monitored_tables) GROUP BY 1)
+SELECT d.check_day, coalesce(raw.n, 0) AS raw_checks, coalesce(reg.n, 0) AS registered_checks,
+       coalesce(reg.t, 0) AS tables_checked,
+       EXISTS (SELECT 1 FROM check_log c WHERE c.check_date >= CAST(d.check_day AS TIMESTAMP)) AS any_since
+FROM d LEFT JOIN raw USING (check_day) LEFT JOIN reg USING (check_day)
+"""
+
+UNCHECKED_REGISTERED_TABLES_SQL = f"""
+WITH days AS (SELECT DISTINCT check_day FROM ({JOINED_SQL}) j),
+names AS (SELECT DISTINCT full_tbl_schema_name FROM monitored_tables WHERE full_tbl_schema_name IS NOT NULL)
+SELECT d.check_day, n.full_tbl_schema_name FROM days d, names n
+WHERE NOT EXISTS (SELECT 1 FROM check_log c WHERE c.tbl_name = n.full_tbl_schema_name
+                  AND CAST(c.check_date AS DATE) = d.check_day)
+"""
+
+LATEST_CHECK_IF_FAILING_SQL = f"""
+WITH j AS ({JOINED_SQL}),
+s AS (SELECT DISTINCT check_day, tbl_name, status, check_date FROM j x
+      WHERE status IS NOT NULL AND status <> 'HAS_DATA'
+        AND NOT EXISTS (SELECT 1 FROM j y WHERE y.check_day = x.check_day AND y.tbl_name = x.tbl_name
+                        AND y.check_date > x.check_date)),
+m AS (SELECT check_day, tbl_name, status, check_date, min(schedule) AS schedule FROM j
+      GROUP BY ALL)
+SELECT s.check_day, s.tbl_name, s.status, s.check_date,
+  CASE WHEN s.status IN ('NO_DATA', 'ERROR_DATA') THEN
+    CASE WHEN {cron_match_sql('m.schedule', 's.check_date - INTERVAL 1 DAY')} THEN 'MATCH' ELSE 'UNMATCH' END
+  END AS schedule_result
+FROM s JOIN m USING (check_day, tbl_name, status, check_date)
+"""
+
+RECOVERED_FAILURES_SQL = f"""
+WITH f AS ({FINDINGS_SQL}), j AS ({JOINED_SQL})
+SELECT f.check_day, f.tbl_name, f.status, f.check_date, min(j.check_date) AS recovered_at,
+       CAST(floor((epoch_us(min(j.check_date)) - epoch_us(f.check_date)) / 60000000) AS BIGINT) AS minutes_to_recover
+FROM f JOIN j ON j.check_day = f.check_day AND j.tbl_name = f.tbl_name
+WHERE f.schedule_result = 'UNMATCH' AND j.status = 'HAS_DATA' AND j.check_date > f.check_date
+GROUP BY f.check_day, f.tbl_name, f.status, f.check_date
+"""
+
+HIDDEN_FAILURES_SQL = f"""
+WITH l AS ({LATEST_FAILURES_SQL}), j AS ({JOINED_SQL}),
+h AS (SELECT l.check_day, l.tbl_name, l.status AS hiding_status, j.status AS hidden_status,
+             j.check_date AS hidden_check_date,
+             row_number() OVER (PARTITION BY l.check_day, l.tbl_name ORDER BY j.check_date DESC, j.status ASC) AS rn
+      FROM l JOIN j ON j.check_day = l.check_day AND j.tbl_name = l.tbl_name
+      WHERE l.status NOT IN ('NO_DATA', 'ERROR_DATA') AND j.status IN ('NO_DATA', 'ERROR_DATA')
+        AND j.check_date < l.check_date)
+SELECT check_day, tbl_name, hiding_status, hidden_status, hidden_check_date FROM h WHERE rn = 1
+"""
+
+TIME_TIES_SQL = f"""
+WITH c AS (SELECT DISTINCT CAST(check_date AS DATE) AS check_day, check_id, tbl_name, status, check_date, note,
+                  data_non_exists_time, loaded_at
+           FROM check_log
+           WHERE check_date IS NOT NULL AND status IS NOT NULL AND status <> 'HAS_DATA'
+             AND tbl_name IN (SELECT full_tbl_schema_name FROM monitored_tables)),
+m AS (SELECT check_day, tbl_name, max(check_date) AS check_date FROM c GROUP BY ALL)
+SELECT check_day, tbl_name, check_date, list_sort(list_distinct(list(status))) AS statuses, count(*) AS tied_rows
+FROM c JOIN m USING (check_day, tbl_name, check_date)
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LAG_SENSITIVITY_SQL = f"""
+SELECT * FROM (
+  SELECT check_day, tbl_name, data_non_exists_time,
+         {cron_match_sql('data_non_exists_time', 'data_date')} AS excused_with_lag,
+         {cron_match_sql('data_non_exists_time', 'check_date')} AS excused_without_lag
+  FROM ({FINDINGS_SQL}) f) x
+WHERE excused_with_lag <> excused_without_lag
+"""
+
+CONSECUTIVE_ALERT_STREAKS_SQL = f"""
+WITH f AS (SELECT * FROM ({FINDINGS_SQL}) x WHERE schedule_result = 'UNMATCH'),
+g AS (SELECT *, check_day - CAST(row_number() OVER (PARTITION BY tbl_name ORDER BY check_day) AS INTEGER) AS grp
+      FROM f)
+SELECT tbl_name, min(check_day) AS first_day, max(check_day) AS last_day, count(*) AS days,
+       list_sort(list_distinct(list(status))) AS statuses
+FROM g GROUP BY tbl_name, grp HAVING count(*) >= 3
+"""
+
+EXCUSED_SHARE_BY_SCHEDULE_SQL = f"""
+SELECT data_non_exists_time AS schedule, count(*) AS findings,
+       count(*) FILTER (WHERE schedule_result = 'MATCH') AS excused,
+       count(*) FILTER (WHERE schedule_result = 'MATCH') / count(*) AS excused_share
+FROM ({FINDINGS_SQL}) f GROUP BY 1
+"""
+
+TABLE_RELIABILITY_SQL = f"""
+WITH c AS (SELECT tbl_name, count(DISTINCT check_day) AS days_checked FROM ({JOINED_SQL}) j GROUP BY 1),
+f AS (SELECT tbl_name, count(*) AS days_failing, count(*) FILTER (WHERE schedule_result = 'MATCH') AS days_excused,
+             count(*) FILTER (WHERE schedule_result = 'UNMATCH') AS days_alerted
+      FROM ({FINDINGS_SQL}) x GROUP BY 1)
+SELECT c.tbl_name, days_checked, coalesce(days_failing, 0) AS days_failing, coalesce(days_excused, 0) AS days_excused,
+       coalesce(days_alerted, 0) AS days_alerted, coalesce(days_alerted, 0) / days_checked AS alert_rate
+FROM c LEFT JOIN f USING (tbl_name)
+"""
+
+WEEKDAY_FAILURE_PROFILE_SQL = f"""
+WITH d AS (SELECT DISTINCT check_day, tbl_name FROM ({JOINED_SQL}) j),
+n AS (SELECT check_day, tbl_name FROM ({FINDINGS_SQL}) f WHERE status = 'NO_DATA')
+SELECT d.tbl_name, CAST((dayofweek(d.check_day - 1) + 1) % 7 AS INTEGER) AS data_weekday,
+       count(*) AS days_checked, count(n.tbl_name) AS days_no_data
+FROM d LEFT JOIN n USING (check_day, tbl_name) GROUP BY 1, 2
+"""
+
+SUGGEST_GAP_SCHEDULE_SQL = f"""
+WITH p AS ({WEEKDAY_FAILURE_PROFILE_SQL}),
+s AS (SELECT tbl_name,
+        CASE WHEN count(*) FILTER (WHERE days_checked >= 4 AND days_no_data >= 0.8 * days_checked) > 0
+             THEN '* * * * ' || array_to_string(list_sort(list(data_weekday) FILTER
+                  (WHERE days_checked >= 4 AND days_no_data >= 0.8 * days_checked)), ',') END AS suggested
+      FROM p GROUP BY 1),
+c AS (SELECT full_tbl_schema_name AS tbl_name, min(data_non_exists_time) AS current FROM monitored_tables GROUP BY 1)
+SELECT s.tbl_name, s.suggested, c.current FROM s LEFT JOIN c USING (tbl_name)
+WHERE s.suggested IS DISTINCT FROM c.current
+"""
+
+FAILURES_BY_SCHEMA_SQL = f"""
+SELECT check_day, split_part(tbl_name, '.', 1) AS schema,
+       count(*) FILTER (WHERE schedule_result = 'UNMATCH' AND status = 'NO_DATA') AS no_data_alerts,
+       count(*) FILTER (WHERE schedule_result = 'UNMATCH' AND status = 'ERROR_DATA') AS error_data_alerts,
+       count(*) FILTER (WHERE schedule_result = 'MATCH') AS excused
+FROM ({FINDINGS_SQL}) f GROUP BY 1, 2
+"""
+
+SPEC_VERDICT_SQL = f"""
+WITH s AS (SELECT c.tbl_name FROM check_log c JOIN monitored_tables m ON c.tbl_name = m.full_tbl_schema_name
+           WHERE c.check_date >= TIMESTAMP '2025-04-14 00:00:00' AND c.status IS NOT NULL AND c.status <> 'HAS_DATA'
+             AND NOT EXISTS (SELECT 1 FROM check_log t1 WHERE t1.check_date > c.check_date AND t1.tbl_name = c.tbl_name)
+             AND NOT {cron_match_sql('m.data_non_exists_time', 'c.check_date')}),
+a AS (SELECT count(*) AS n FROM check_log WHERE check_date >= TIMESTAMP '2025-04-14 00:00:00'),
+l AS (SELECT coalesce(list_sort(list_distinct(list(tbl_name))), []::VARCHAR[]) AS names FROM s)
+SELECT DATE '2025-04-14' AS check_day,
+       CASE WHEN a.n = 0 THEN 'NO_CHECKS' WHEN len(l.names) > 0 THEN 'ALERT' ELSE 'OK' END AS outcome,
+       CASE WHEN a.n = 0 THEN []::VARCHAR[] ELSE l.names END AS unexcused_tables
+FROM a, l
+"""
