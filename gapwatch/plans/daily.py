@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gapwatch import schemas as S
 from gapwatch.functions.cron import cron_match_sql
+from gapwatch.plans.sql_parts import html_alerts_sql, text_alerts_sql
 from gapwatch.operators import alerts as A
 from gapwatch.operators import checks as C
 from gapwatch.operators import verdicts as V
@@ -200,3 +201,30 @@ SELECT DATE '{RUN_DAY}' AS check_day,
   CASE WHEN s.n = 0 THEN []::VARCHAR[] ELSE u.ed END AS error_data_tables
 FROM s, u
 """
+
+DAILY_TEXT_ALERT_SQL = f"SELECT check_day, subject, body FROM ({text_alerts_sql(DAILY_VERDICT_SQL)}) a"
+
+CHECKED_HTML_ALERT_SQL = f"SELECT check_day, subject, html FROM ({html_alerts_sql(DAILY_VERDICT_SQL)}) a"
+
+_CURRENT_DOCS_SQL = """
+  SELECT doc_path, written_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY written_at DESC) AS rn FROM verdict_docs) d
+  WHERE rn = 1
+"""
+
+PARSED_DOCS_SQL = """
+  SELECT doc_path, written_at, parsed,
+         json_extract_string(b, '$.status') AS status,
+         json_extract_string(b, '$.message') AS message,
+         from_json(json_extract(b, '$.no_data_tables'), '["VARCHAR"]') AS no_data_tables,
+         from_json(json_extract(b, '$.error_data_tables'), '["VARCHAR"]') AS error_data_tables,
+         json_extract_string(b, '$.timestamp') AS timestamp
+  FROM (SELECT *, CASE WHEN parsed THEN j END AS b
+        FROM (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS parsed
+              FROM (SELECT *, TRY_CAST(body AS JSON) AS j FROM ({docs}) d0) d1) d2) d3
+"""
+
+DAILY_HTML_ALERT_SQL = f"""
+SELECT doc_path, alert_date, subject, html
+FROM ({html_alerts_sql(PARSED_DOCS_SQL.format(docs=_CURRENT_DOCS_SQL) + " WHERE parsed", FALLBACK_ALERT_DATE.isoformat())}) a
+"""

@@ -22,7 +22,17 @@ from gapwatch.operators import checks as C
 from gapwatch.operators import verdicts as V
 from gapwatch.plans.core import evaluate
 from gapwatch.plans.daily import html_alerts_from_spine
-from gapwatch.plans.sql_parts import FINDINGS_SQL, JOINED_SQL, LATEST_FAILURES_SQL, SPAN_SQL, VERDICTS_SQL
+from gapwatch.plans.sql_parts import (
+    FINDINGS_SQL,
+    JOINED_SQL,
+    LATEST_FAILURES_SQL,
+    SPAN_SQL,
+    VERDICTS_SQL,
+    html_alerts_sql,
+    joined_sql,
+    text_alerts_sql,
+    verdicts_sql,
+)
 from gapwatch.functions.cron import cron_match_sql
 from gapwatch.sources import sinks
 from gapwatch.sources.files import read_verdict_json
@@ -514,7 +524,7 @@ WHERE NOT EXISTS (SELECT 1 FROM check_log c WHERE c.tbl_name = n.full_tbl_schema
                   AND CAST(c.check_date AS DATE) = d.check_day)
 """
 
-LATEST_CHECK_IF_FAILING_SQL = f"""
+_LATEST_CHECK_ROWS_SQL = f"""
 WITH j AS ({JOINED_SQL}),
 s AS (SELECT DISTINCT check_day, tbl_name, status, check_date FROM j x
       WHERE status IS NOT NULL AND status <> 'HAS_DATA'
@@ -525,10 +535,14 @@ m AS (SELECT check_day, tbl_name, status, check_date, min(schedule) AS schedule
 SELECT s.check_day, s.tbl_name, s.status, s.check_date,
   CASE WHEN s.status IN ('NO_DATA', 'ERROR_DATA') THEN
     CASE WHEN {cron_match_sql('m.schedule', 's.check_date - INTERVAL 1 DAY')} THEN 'MATCH' ELSE 'UNMATCH' END
-  END AS schedule_result
+  END AS schedule_result, m.schedule
 FROM s JOIN m USING (check_day, tbl_name, status, check_date)
 """
 
+LATEST_CHECK_IF_FAILING_SQL = f"""
+SELECT check_day, tbl_name, status, check_date, schedule_result FROM ({_LATEST_CHECK_ROWS_SQL}) r
+"""
+
 RECOVERED_FAILURES_SQL = f"""
 WITH f AS ({FINDINGS_SQL}), j AS ({JOINED_SQL})
 SELECT f.check_day, f.tbl_name, f.status, f.check_date, min(j.check_date) AS recovered_at,
@@ -636,3 +650,51 @@ SELECT DATE '2025-04-14' AS check_day,
        CASE WHEN a.n = 0 THEN []::VARCHAR[] ELSE l.names END AS unexcused_tables
 FROM a, l
 """
+
+BACKFILL_TEXT_ALERTS_SQL = f"SELECT check_day, subject, body FROM ({text_alerts_sql(VERDICTS_SQL)}) a"
+
+WEEKEND_GATED_ALERTS_SQL = f"""
+SELECT check_day, subject, body FROM ({text_alerts_sql(VERDICTS_SQL)}) a
+WHERE NOT (reason = 'NO_CHECKS' AND dayofweek(check_day) IN (0, 6))
+"""
+
+BACKFILL_HTML_ALERTS_SQL = f"SELECT check_day, subject, html FROM ({html_alerts_sql(VERDICTS_SQL)}) a"
+
+OPTIONAL_REGISTRY_VERDICTS_SQL = f"""
+SELECT check_day, status, reason, no_data_tables, error_data_tables
+FROM ({verdicts_sql(joined_sql(registry=False))}) v
+"""
+
+_ON_TIME_LOG = "SELECT * FROM check_log WHERE loaded_at < CAST(CAST(check_date AS DATE) + 1 AS TIMESTAMP)"
+
+VERDICT_DRIFT_FROM_LATE_ROWS_SQL = f"""
+WITH f AS ({VERDICTS_SQL}), o AS ({verdicts_sql(joined_sql(_ON_TIME_LOG))}),
+n AS (SELECT f.check_day, o.status AS on_time_status, f.status AS final_status, o.reason AS on_time_reason,
+             f.reason AS final_reason,
+             CASE WHEN f.reason = 'NO_CHECKS' THEN []::VARCHAR[] ELSE list_concat(f.no_data_tables, f.error_data_tables) END AS fn,
+             CASE WHEN o.reason = 'NO_CHECKS' THEN []::VARCHAR[] ELSE list_concat(o.no_data_tables, o.error_data_tables) END AS onames,
+             (f.status <> o.status OR f.reason <> o.reason OR f.no_data_tables <> o.no_data_tables
+              OR f.error_data_tables <> o.error_data_tables) AS changed
+      FROM f JOIN o USING (check_day))
+SELECT check_day, on_time_status, final_status, on_time_reason, final_reason,
+       list_sort(list_filter(fn, lambda x: NOT list_contains(onames, x))) AS added_tables,
+       list_sort(list_filter(onames, lambda x: NOT list_contains(fn, x))) AS dropped_tables
+FROM n WHERE changed
+"""
+
+POLICY_COMPARISON_SQL = f"""
+WITH v AS ({VERDICTS_SQL}),
+s AS (SELECT check_day, list_sort(list_distinct(list(tbl_name))) AS spec_tables
+      FROM ({_LATEST_CHECK_ROWS_SQL}) l
+      WHERE NOT {cron_match_sql('schedule', 'check_date')}
+      GROUP BY check_day),
+c AS (SELECT v.check_day,
+             CASE WHEN v.reason = 'NO_CHECKS' THEN []::VARCHAR[]
+                  ELSE list_sort(list_distinct(list_concat(v.no_data_tables, v.error_data_tables))) END AS code_tables,
+             coalesce(s.spec_tables, []::VARCHAR[]) AS spec_tables
+      FROM v LEFT JOIN s USING (check_day))
+SELECT check_day, code_tables, spec_tables,
+       list_sort(list_filter(code_tables, lambda x: NOT list_contains(spec_tables, x))) AS only_code,
+       list_sort(list_filter(spec_tables, lambda x: NOT list_contains(code_tables, x))) AS only_spec
+FROM c
+"""

@@ -166,3 +166,77 @@ def approx_load_delay_quantiles(spark: SparkSession, folder: str, accuracy: int
     return log.groupBy("check_day").agg(q.alias("q")).select(
         "check_day", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99")
     )
+
+
+# --- reference SQL (DuckDB), an independent statement of the same results ---
+
+CHECK_ROW_QUARANTINE_SQL = """
+SELECT DISTINCT check_id,
+  list_filter([CASE WHEN tbl_name IS NULL THEN 'NO_TABLE' END, CASE WHEN check_date IS NULL THEN 'NO_TIME' END,
+               CASE WHEN status IS NULL THEN 'NO_STATUS' END], lambda x: x IS NOT NULL) AS reasons, loaded_at
+FROM check_log WHERE tbl_name IS NULL OR check_date IS NULL OR status IS NULL
+"""
+
+DUPLICATE_CHECK_ROWS_SQL = """
+SELECT check_id, count(*) AS copies, any_value(tbl_name) AS tbl_name, any_value(check_date) AS check_date,
+       any_value(loaded_at) AS loaded_at
+FROM check_log GROUP BY check_id HAVING count(*) >= 2
+"""
+
+STATUS_VOCABULARY_SQL = """
+SELECT status, count(*) AS checks, count(DISTINCT tbl_name) AS tables,
+       coalesce(status IN ('HAS_DATA', 'NO_DATA', 'ERROR_DATA'), false) AS known
+FROM check_log GROUP BY status
+"""
+
+LATE_CHECKS_SQL = """
+SELECT DISTINCT check_id, tbl_name, check_date, loaded_at,
+  CASE WHEN loaded_at >= CAST(CAST(check_date AS DATE) + 1 AS TIMESTAMP) THEN 'LATE' ELSE 'FUTURE' END AS kind,
+  CAST(trunc((epoch_us(loaded_at) - epoch_us(check_date)) / 1000000) AS BIGINT) AS delay_seconds
+FROM check_log
+WHERE check_date IS NOT NULL
+  AND (loaded_at >= CAST(CAST(check_date AS DATE) + 1 AS TIMESTAMP) OR check_date > loaded_at)
+"""
+
+REGISTRY_CONFLICTS_SQL = """
+SELECT full_tbl_schema_name, count(*) AS entries,
+       coalesce(list_sort(list_distinct(list(data_non_exists_time) FILTER (WHERE data_non_exists_time IS NOT NULL))),
+                []::VARCHAR[]) AS schedules,
+       count(DISTINCT coalesce(data_non_exists_time, chr(0) || 'null')) >= 2 AS conflicting
+FROM monitored_tables WHERE full_tbl_schema_name IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+NEVER_CHECKED_TABLES_SQL = """
+SELECT DISTINCT m.full_tbl_schema_name,
+  EXISTS (SELECT 1 FROM check_log c WHERE upper(trim(c.tbl_name, ' ')) = upper(trim(m.full_tbl_schema_name, ' ')))
+    AS near_match
+FROM monitored_tables m
+WHERE m.full_tbl_schema_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM check_log c WHERE c.tbl_name = m.full_tbl_schema_name)
+"""
+
+UNREGISTERED_CHECKED_TABLES_SQL = """
+SELECT c.tbl_name, count(*) AS checks,
+       count(*) FILTER (WHERE c.status IS NOT NULL AND c.status <> 'HAS_DATA') AS failing_checks,
+       (SELECT min(m.full_tbl_schema_name) FROM monitored_tables m
+        WHERE upper(trim(m.full_tbl_schema_name, ' ')) = upper(trim(c.tbl_name, ' '))) AS registry_candidate
+FROM check_log c
+WHERE c.tbl_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM monitored_tables m WHERE m.full_tbl_schema_name = c.tbl_name)
+GROUP BY c.tbl_name
+"""
+
+CHECK_RUN_WINDOW_SQL = """
+SELECT CAST(check_date AS DATE) AS check_day, min(check_date) AS first_check, max(check_date) AS last_check,
+       count(DISTINCT check_id) AS checks, count(DISTINCT tbl_name) AS tables
+FROM check_log WHERE check_date IS NOT NULL GROUP BY 1
+"""
+
+TOP_CHECKED_TABLES_SQL = """
+WITH c AS (SELECT CAST(check_date AS DATE) AS check_day, tbl_name, count(DISTINCT check_id) AS checks
+           FROM check_log WHERE check_date IS NOT NULL AND tbl_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY check_day ORDER BY checks DESC, tbl_name ASC) AS INTEGER) AS rank
+      FROM c)
+SELECT check_day, rank, tbl_name, checks FROM r WHERE rank <= 10
+"""

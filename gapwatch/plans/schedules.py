@@ -14,6 +14,7 @@ from gapwatch.functions.cron import (
     cron_field_match,
     cron_fields,
     cron_match,
+    cron_match_sql,
     item_is_valid,
     item_low,
     item_high,
@@ -132,3 +133,27 @@ def next_excused_time(
     )
 
 
+
+
+# --- reference SQL (DuckDB), an independent statement of the same results ---
+
+CRON_MATCH_SQL = f"""
+WITH s AS (SELECT data_non_exists_time AS schedule FROM check_log
+           UNION SELECT data_non_exists_time FROM monitored_tables),
+d AS (SELECT CAST(unnest(generate_series(DATE '{SPAN_START}', DATE '{SPAN_END}', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT s.schedule, d.day, {cron_match_sql('s.schedule', 'CAST(d.day AS TIMESTAMP)')} AS matched
+FROM s, d
+"""
+
+# Brute force: every whole minute of the horizon, per distinct schedule.
+NEXT_EXCUSED_TIME_SQL = f"""
+WITH p AS (SELECT DISTINCT full_tbl_schema_name, data_non_exists_time FROM monitored_tables
+           WHERE full_tbl_schema_name IS NOT NULL),
+s AS (SELECT DISTINCT data_non_exists_time AS s FROM p WHERE data_non_exists_time IS NOT NULL),
+m AS (SELECT unnest(generate_series(TIMESTAMP '{NEXT_FROM} 00:00:00',
+              TIMESTAMP '{NEXT_FROM} 00:00:00' + INTERVAL {NEXT_HORIZON_DAYS} DAY - INTERVAL 1 MINUTE,
+              INTERVAL 1 MINUTE)) AS t),
+hit AS (SELECT s.s, min(m.t) AS next_match FROM s, m WHERE {cron_match_sql('s.s', 'm.t')} GROUP BY s.s)
+SELECT p.full_tbl_schema_name, p.data_non_exists_time, hit.next_match
+FROM p LEFT JOIN hit ON p.data_non_exists_time = hit.s
+"""
