@@ -47,20 +47,51 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bounded_int(digits: Column) -> Column:
-    """An ASCII-digit string as an int, saturating at 10**9 so huge bounds stay comparable."""
-    stripped = F.regexp_replace(digits, "^0+(?=[0-9])", "")
-    return F.when(F.length(stripped) > _MAX_DIGITS, F.lit(_BIG)).otherwise(stripped.cast("int"))
+def _bounded_int_sql(x: str) -> str:
+    """SQL: an ASCII-digit string as an int, saturating at 10**9 so huge bounds stay comparable."""
+    s = f"regexp_replace({x}, '^0+(?=[0-9])', '')"
+    return f"(CASE WHEN length({s}) > {_MAX_DIGITS} THEN {_BIG} ELSE TRY_CAST({s} AS INT) END)"
+
+
+def _item_match_sql(item: str, value: str) -> str:
+    lo = _bounded_int_sql(f"substring_index({item}, '-', 1)")
+    hi = _bounded_int_sql(f"substring_index({item}, '-', -1)")
+    return (
+        f"coalesce(({item} RLIKE '{_NUMBER}' AND {_bounded_int_sql(item)} = {value}) OR "
+        f"({item} RLIKE '{_RANGE}' AND {lo} <= {value} AND {value} <= {hi}), false)"
+    )
 
 
-def item_low(item: Column) -> Column:
-    """Lower bound of a valid item (the number itself for a single value)."""
-    return bounded_int(F.substring_index(item, "-", 1))
+def field_match_sql(field: str, value: str) -> str:
+    """SQL: does one cron field accept an integer value?  NULL field gives NULL."""
+    return f"({field} = '*' OR exists(split({field}, ',', -1), cron_item -> {_item_match_sql('cron_item', value)}))"
 
 
-def item_high(item: Column) -> Column:
-    """Upper bound of a valid item (the number itself for a single value)."""
-    return bounded_int(F.substring_index(item, "-", -1))
+def fields_sql(schedule: str) -> str:
+    """SQL: the schedule split on runs of Unicode whitespace."""
+    return f"regexp_extract_all({schedule}, r'{FIELD_PATTERN}', 0)"
+
+
+def weekday_sql(ts: str) -> str:
+    return f"(dayofweek({ts}) % 7)"
+
+
+def match_on_fields_sql(fields: str, ts: str) -> str:
+    values = (f"minute({ts})", f"hour({ts})", f"dayofmonth({ts})", f"month({ts})", weekday_sql(ts))
+    parts = [f"size({fields}) = 5"] + [field_match_sql(f"get({fields}, {i})", v) for i, v in enumerate(values)]
+    return "coalesce(" + " AND ".join(f"({p})" for p in parts) + f" AND {ts} IS NOT NULL, false)"
+
+
+def day_match_sql(schedule: str, day: str) -> str:
+    """SQL: do the day-of-month, month and weekday fields accept a calendar day?"""
+    fs = fields_sql(schedule)
+    parts = [
+        f"size({fs}) = 5",
+        field_match_sql(f"get({fs}, 2)", f"dayofmonth({day})"),
+        field_match_sql(f"get({fs}, 3)", f"month({day})"),
+        field_match_sql(f"get({fs}, 4)", weekday_sql(day)),
+    ]
+    return "coalesce(" + " AND ".join(f"({p})" for p in parts) + ", false)"
 
 
 def item_is_valid(item: Column) -> Column:
@@ -68,20 +99,30 @@ def item_is_valid(item: Column) -> Column:
     return item.rlike(_NUMBER) | (item.rlike(_RANGE) & (item_low(item) <= item_high(item)))
 
 
-def cron_fields(schedule: Column | str) -> Column:
-    """Split a schedule on runs of Unicode whitespace; NULL stays NULL."""
-    return F.regexp_extract_all(_col(schedule), F.lit(FIELD_PATTERN), 0)
+def bounded_int(digits: Column) -> Column:
+    """An ASCII-digit string as an int, saturating at 10**9 so huge bounds stay comparable."""
+    stripped = F.regexp_replace(digits, "^0+(?=[0-9])", "")
+    return F.when(F.length(stripped) > _MAX_DIGITS, F.lit(_BIG)).otherwise(stripped.try_cast("int"))
+
+
+def item_low(item: Column) -> Column:
+    """Lower bound of a numeric item (the number itself for a single value)."""
+    return bounded_int(F.substring_index(item, "-", 1))
 
 
-def cron_field_match(field: Column, value: Column) -> Column:
-    """Does one cron field accept an integer value?  NULL field gives NULL."""
+def item_high(item: Column) -> Column:
+    """Upper bound of a numeric item (the number itself for a single value)."""
+    return bounded_int(F.substring_index(item, "-", -1))
+
+
+def cron_fields(schedule: str) -> Column:
+    """Split a schedule column (name or SQL expression) on runs of Unicode whitespace."""
+    return F.expr(fields_sql(schedule))
 
-    def item_match(item: Column) -> Column:
-        single = item.rlike(_NUMBER) & (bounded_int(item) == value)
-        ranged = item.rlike(_RANGE) & (item_low(item) <= value) & (value <= item_high(item))
-        return single | ranged
 
-    return (field == F.lit("*")) | F.exists(F.split(field, ",", -1), item_match)
+def cron_field_match(field: str, value: str) -> Column:
+    """Does one cron field (SQL expression) accept an integer value (SQL expression)?"""
+    return F.expr(field_match_sql(field, value))
 
 
 def schedule_weekday(ts: Column | str) -> Column:
@@ -89,40 +130,28 @@ def schedule_weekday(ts: Column | str) -> Column:
     return F.dayofweek(_col(ts)) % 7
 
 
-def cron_match(schedule: Column | str, ts: Column | str) -> Column:
-    """Does ``schedule`` excuse the moment ``ts``?  Never NULL: unknowns are False."""
-    return cron_match_fields(cron_fields(schedule), ts)
+def match_sql(schedule: str, ts: str) -> str:
+    """SQL text of ``cron_match`` for use inside larger SQL expressions."""
+    return match_on_fields_sql(fields_sql(schedule), ts)
 
 
-def cron_match_fields(fields: Column, ts: Column | str) -> Column:
-    """``cron_match`` on a schedule already split by ``cron_fields``.
+def cron_match(schedule: str, ts: str) -> Column:
+    """Does ``schedule`` excuse the moment ``ts``?  Never NULL: unknowns are False.
 
-    Operators split once into a column and match against it, so the regular
-    expression runs once per row however many fields are tested.
+    Both arguments are column names or SQL expressions.  The rule is parsed
+    from one SQL text, which keeps planning cheap however often it is used.
     """
-    t = _col(ts)
-    values = (F.minute(t), F.hour(t), F.dayofmonth(t), F.month(t), schedule_weekday(t))
-    matched = F.size(fields) == 5
-    for i, value in enumerate(values):
-        matched = matched & cron_field_match(F.get(fields, i), value)
-    return F.coalesce(matched & t.isNotNull(), F.lit(False))
+    return F.expr(match_on_fields_sql(fields_sql(schedule), ts))
 
 
-def cron_day_match(schedule: Column | str, day: Column | str) -> Column:
-    """Do the day-of-month, month and weekday fields accept a calendar day?
+def cron_match_fields(fields: str, ts: str) -> Column:
+    """``cron_match`` on a schedule already split by ``cron_fields`` into column ``fields``."""
+    return F.expr(match_on_fields_sql(fields, ts))
 
-    Used to search forward for the next excused moment one day at a time.
-    Schedules without exactly five fields give False.
-    """
-    d = _col(day)
-    fields = cron_fields(schedule)
-    matched = (
-        (F.size(fields) == 5)
-        & cron_field_match(F.get(fields, 2), F.dayofmonth(d))
-        & cron_field_match(F.get(fields, 3), F.month(d))
-        & cron_field_match(F.get(fields, 4), schedule_weekday(d))
-    )
-    return F.coalesce(matched, F.lit(False))
+
+def cron_day_match(schedule: str, day: str) -> Column:
+    """Do the day-of-month, month and weekday fields of ``schedule`` accept the date ``day``?"""
+    return F.expr(day_match_sql(schedule, day))
 
 
 def cron_match_sql(schedule: str, ts: str) -> str:

@@ -78,6 +78,11 @@ def day_start(day: dt.date | Column) -> Column:
     return d.cast("timestamp_ntz")
 
 
+def data_date_sql(check_date: str, lag_days: int = 1) -> str:
+    """SQL text of ``data_date`` for a column name or SQL expression."""
+    return check_date if lag_days == 0 else f"timestampadd(DAY, {-lag_days}, {check_date})"
+
+
 def data_date(check_date: Column | str, lag_days: int = 1) -> Column:
     """The moment a check refers to: ``lag_days`` calendar days earlier, same time of day."""
     c = _col(check_date)

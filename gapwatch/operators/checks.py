@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch import schemas as S
-from gapwatch.functions.cron import cron_fields, cron_match_fields
-from gapwatch.functions.times import data_date, day_start, micros_since_epoch
+from gapwatch.functions.cron import cron_match
+from gapwatch.functions.cron import match_sql
+from gapwatch.functions.times import data_date_sql, day_start
 
 def is_failing(status: Column | str = "status") -> Column:
     """A failing check: status not NULL and not exactly ``HAS_DATA`` (case and spaces count)."""
@@ -98,23 +99,16 @@ def with_registry(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
     )
 
 
-def _latest_key() -> Column:
-    """Ordering struct whose minimum is the latest failing check.
-
-    Greatest check_date first, then smallest status, schedule and note
-    (NULLs last, byte order).
-    """
-    neg_time = -micros_since_epoch("check_date")
-    return F.struct(
-        neg_time.alias("neg_time"),
-        F.col("status").isNull().alias("status_null"),
-        F.col("status"),
-        F.col("schedule").isNull().alias("schedule_null"),
-        F.col("schedule"),
-        F.col("note").isNull().alias("note_null"),
-        F.col("note"),
-        F.col("check_date"),
-    )
+# Ordering struct whose minimum is the latest failing check: greatest
+# check_date first, then smallest status, schedule and note (NULLs last,
+# byte order).  The time enters negated as microseconds since 1970.
+LATEST_KEY_SQL = """named_struct(
+    'neg_time', -timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', check_date),
+    'status_null', status IS NULL, 'status', status,
+    'schedule_null', schedule IS NULL, 'schedule', schedule,
+    'note_null', note IS NULL, 'note', note,
+    'check_date', check_date)"""
+FAILING_SQL = "(status IS NOT NULL AND status <> 'HAS_DATA')"
 
 
 def table_days(joined: DataFrame) -> DataFrame:
@@ -124,27 +118,22 @@ def table_days(joined: DataFrame) -> DataFrame:
     when nothing failed).  Everything downstream of the daily check reads this.
     """
     return joined.groupBy("check_day", "tbl_name").agg(
-        F.count(F.lit(1)).alias("checks"),
-        F.count_if(is_failing()).alias("failing_checks"),
-        F.min(F.when(is_failing(), _latest_key())).alias("latest"),
+        F.expr("count(1)").alias("checks"),
+        F.expr(f"count_if({FAILING_SQL})").alias("failing_checks"),
+        F.expr(f"min(CASE WHEN {FAILING_SQL} THEN {LATEST_KEY_SQL} END)").alias("latest"),
     )
 
 
 def latest_failures(days: DataFrame) -> DataFrame:
     """Candidate findings: per (check_day, tbl_name) the latest failing check, any failing status."""
-    return days.filter(F.col("latest").isNotNull()).select(
-        "check_day",
-        "tbl_name",
-        F.col("latest.status").alias("status"),
-        F.col("latest.check_date").alias("check_date"),
-        F.col("latest.note").alias("note"),
-        F.col("latest.schedule").alias("schedule"),
+    return days.filter("latest IS NOT NULL").selectExpr(
+        "check_day", "tbl_name", "latest.status", "latest.check_date", "latest.note", "latest.schedule"
     )
 
 
-def with_schedule_result(df: DataFrame, schedule: str, at: Column, out: str = "schedule_result") -> DataFrame:
-    """Add MATCH/UNMATCH for ``schedule`` matched at the moment ``at``; NULLs give UNMATCH."""
-    matched = cron_match_fields(cron_fields(schedule), at)
+def with_schedule_result(df: DataFrame, schedule: str, at: str, out: str = "schedule_result") -> DataFrame:
+    """Add MATCH/UNMATCH for column ``schedule`` matched at column ``at``; NULLs give UNMATCH."""
+    matched = cron_match(schedule, at)
     return df.withColumn(out, F.when(matched, F.lit(S.MATCH)).otherwise(F.lit(S.UNMATCH)))
 
 
@@ -154,11 +143,17 @@ def schedule_audit(candidates: DataFrame, lag_days: int = 1) -> DataFrame:
     Only statuses exactly ``NO_DATA`` and ``ERROR_DATA`` are findings; others
     are dropped after ranking, so an unknown latest status hides earlier ones.
     """
-    findings = candidates.filter(F.col("status").isin(*S.FINDING_STATUSES)).withColumn(
-        "data_date", data_date("check_date", lag_days)
-    )
-    return with_schedule_result(findings, "schedule", F.col("data_date")).withColumnRenamed(
-        "schedule", "data_non_exists_time"
+    statuses = ", ".join(f"'{s}'" for s in S.FINDING_STATUSES)
+    at = data_date_sql("check_date", lag_days)
+    return candidates.filter(f"status IN ({statuses})").selectExpr(
+        "check_day",
+        "tbl_name",
+        "status",
+        "check_date",
+        "note",
+        "schedule AS data_non_exists_time",
+        f"{at} AS data_date",
+        f"CASE WHEN {match_sql('schedule', at)} THEN '{S.MATCH}' ELSE '{S.UNMATCH}' END AS schedule_result",
     )
 
 

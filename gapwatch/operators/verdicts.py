@@ -49,57 +49,44 @@ def log_day_spine(checks: DataFrame) -> DataFrame:
     )
 
 
-def _fmt(template: str, day: Column) -> Column:
+def _fmt_sql(template: str, day: str = "check_day") -> str:
     head, tail = template.split("{day}")
-    return F.concat(F.lit(head), F.date_format(day, "yyyy-MM-dd"), F.lit(tail))
+    return f"concat('{head}', date_format({day}, 'yyyy-MM-dd'), '{tail}')"
 
 
 def day_outcomes(table_days: DataFrame, audit: DataFrame) -> DataFrame:
     """Per day that has checks: joined check count, failing count and the unexcused lists."""
     counts = table_days.groupBy("check_day").agg(
-        F.sum("checks").alias("checks"), F.sum("failing_checks").alias("failing_checks")
+        F.expr("sum(checks)").alias("checks"), F.expr("sum(failing_checks)").alias("failing_checks")
     )
-    open_ = audit.filter(F.col("schedule_result") == F.lit(S.UNMATCH))
-    lists = open_.groupBy("check_day").agg(
-        F.sort_array(F.collect_set(F.when(F.col("status") == S.NO_DATA, F.col("tbl_name")))).alias("nd"),
-        F.sort_array(F.collect_set(F.when(F.col("status") == S.ERROR_DATA, F.col("tbl_name")))).alias("ed"),
+    lists = audit.filter(f"schedule_result = '{S.UNMATCH}'").groupBy("check_day").agg(
+        F.expr(f"sort_array(collect_set(CASE WHEN status = '{S.NO_DATA}' THEN tbl_name END))").alias("nd"),
+        F.expr(f"sort_array(collect_set(CASE WHEN status = '{S.ERROR_DATA}' THEN tbl_name END))").alias("ed"),
     )
     return counts.join(lists, "check_day", "left")
 
 
 def verdicts_from(spine: DataFrame, outcomes: DataFrame, generated_at: str | None = None) -> DataFrame:
     """Verdict per spine day from ``day_outcomes`` (days without outcomes have no checks)."""
-    empty = F.array().cast(T.ArrayType(T.StringType()))
-    d = F.col("check_day")
-    nd = F.coalesce(F.col("nd"), empty)
-    ed = F.coalesce(F.col("ed"), empty)
-    no_checks = F.coalesce(F.col("checks"), F.lit(0)) == 0
-    alert = (F.size(nd) > 0) | (F.size(ed) > 0)
-    no_failures = F.coalesce(F.col("failing_checks"), F.lit(0)) == 0
-    reason = (
-        F.when(no_checks, F.lit(S.NO_CHECKS))
-        .when(alert, F.lit(S.ALERT))
-        .when(no_failures, F.lit(S.NO_FAILURES))
-        .otherwise(F.lit(S.SUPPRESSED))
-    )
-    status = (
-        F.when(no_checks, F.lit(S.NO_DATA))
-        .when(F.size(ed) > 0, F.lit(S.ERROR_DATA))
-        .when(F.size(nd) > 0, F.lit(S.NO_DATA))
-        .otherwise(F.lit(S.OK))
-    )
-    message = (
-        F.when(no_checks, _fmt(S.MESSAGE_NO_CHECKS, d))
-        .when(alert, _fmt(S.MESSAGE_PROBLEM, d))
-        .otherwise(_fmt(S.MESSAGE_COMPLETE, d))
+    empty = "CAST(array() AS ARRAY<STRING>)"
+    base = spine.join(outcomes, "check_day", "left").selectExpr(
+        "check_day",
+        f"coalesce(nd, {empty}) AS nd",
+        f"coalesce(ed, {empty}) AS ed",
+        "coalesce(checks, 0) = 0 AS no_checks",
+        "coalesce(failing_checks, 0) = 0 AS no_failures",
     )
-    out = spine.join(outcomes, "check_day", "left").select(
-        d,
-        status.alias("status"),
-        reason.alias("reason"),
-        message.alias("message"),
-        F.when(no_checks, F.array(_fmt(S.NO_CHECKS_ITEM, d))).otherwise(nd).alias("no_data_tables"),
-        F.when(no_checks, empty).otherwise(ed).alias("error_data_tables"),
+    alert = "(size(nd) > 0 OR size(ed) > 0)"
+    out = base.selectExpr(
+        "check_day",
+        f"""CASE WHEN no_checks THEN '{S.NO_DATA}' WHEN size(ed) > 0 THEN '{S.ERROR_DATA}'
+                 WHEN size(nd) > 0 THEN '{S.NO_DATA}' ELSE '{S.OK}' END AS status""",
+        f"""CASE WHEN no_checks THEN '{S.NO_CHECKS}' WHEN {alert} THEN '{S.ALERT}'
+                 WHEN no_failures THEN '{S.NO_FAILURES}' ELSE '{S.SUPPRESSED}' END AS reason""",
+        f"""CASE WHEN no_checks THEN {_fmt_sql(S.MESSAGE_NO_CHECKS)} WHEN {alert} THEN {_fmt_sql(S.MESSAGE_PROBLEM)}
+                 ELSE {_fmt_sql(S.MESSAGE_COMPLETE)} END AS message""",
+        f"CASE WHEN no_checks THEN array({_fmt_sql(S.NO_CHECKS_ITEM)}) ELSE nd END AS no_data_tables",
+        f"CASE WHEN no_checks THEN {empty} ELSE ed END AS error_data_tables",
     )
     if generated_at is not None:
         out = out.withColumn("timestamp", F.lit(generated_at))

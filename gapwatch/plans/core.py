@@ -8,7 +8,7 @@ day because every step is keyed by ``check_day``.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +16,39 @@ from gapwatch.operators import checks as C
 from gapwatch.operators import verdicts as V
 
 
-@dataclass
 class Evaluation:
-    """The pieces of one evaluation, all lazy DataFrames keyed by check_day."""
+    """The pieces of one evaluation, lazy DataFrames keyed by check_day, built on first use.
 
-    spine: DataFrame  # every day of the range
-    table_days: DataFrame  # per (day, table): counts and latest failure
-    candidates: DataFrame  # latest failing check per (day, table), any failing status
-    findings: DataFrame  # NO_DATA / ERROR_DATA candidates with data_date and MATCH / UNMATCH
-    verdicts: DataFrame  # one verdict per spine day
+    spine: every day of the range; table_days: per (day, table) counts and
+    latest failure; candidates: latest failing check per (day, table), any
+    failing status; findings: NO_DATA / ERROR_DATA candidates with data_date
+    and MATCH / UNMATCH; verdicts: one verdict per spine day.
+    """
+
+    def __init__(self, spine, rows, registry, lag_days, generated_at):
+        self._spine, self._rows, self._registry = spine, rows, registry
+        self._lag_days, self._generated_at = lag_days, generated_at
+
+    @cached_property
+    def spine(self) -> DataFrame:
+        return self._spine()
+
+    @cached_property
+    def table_days(self) -> DataFrame:
+        return C.table_days(C.with_registry(self._rows, self._registry))
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return C.latest_failures(self.table_days)
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        return C.schedule_audit(self.candidates, self._lag_days)
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        outcomes = V.day_outcomes(self.table_days, self.findings)
+        return V.verdicts_from(self.spine, outcomes, self._generated_at)
 
 
 def evaluate(
@@ -44,13 +68,12 @@ def evaluate(
     ``spine`` overrides the days reported when no ``start`` is given.
     """
     if start is None:
-        spine = spine if spine is not None else V.log_day_spine(checks)
+        given = spine
+        make_spine = (lambda: given) if given is not None else (lambda: V.log_day_spine(checks))
         rows = C.all_days(checks)
     else:
-        spine = V.day_spine(spark, start, end)
+        def make_spine() -> DataFrame:
+            return V.day_spine(spark, start, end)
+
         rows = C.for_days(checks, start, end)
-    table_days = C.table_days(C.with_registry(rows, registry))
-    candidates = C.latest_failures(table_days)
-    findings = C.schedule_audit(candidates, lag_days)
-    verdicts = V.verdicts_from(spine, V.day_outcomes(table_days, findings), generated_at)
-    return Evaluation(spine, table_days, candidates, findings, verdicts)
+    return Evaluation(make_spine, rows, registry, lag_days, generated_at)

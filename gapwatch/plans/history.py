@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwatch import schemas as S
-from gapwatch.functions.cron import cron_fields, cron_match_fields
-from gapwatch.functions.times import data_date, day_start, micros_since_epoch
+from gapwatch.functions.cron import cron_match
+from gapwatch.functions.times import data_date_sql, day_start, micros_since_epoch
 from gapwatch.operators import alerts as A
 from gapwatch.operators import checks as C
 from gapwatch.operators import verdicts as V
@@ -48,7 +48,8 @@ FINDING_COLUMNS = [
     "data_date",
     "schedule_result",
 ]
-EMPTY = F.array().cast(T.ArrayType(T.StringType()))
+def _empty() -> F.Column:
+    return F.array().cast(T.ArrayType(T.StringType()))
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -60,8 +61,9 @@ def _history(spark: SparkSession, folder: str, **kw):
     return evaluate(spark, checks, registry, **kw)
 
 
-def _excused(schedule: str, at) -> F.Column:
-    return cron_match_fields(cron_fields(schedule), at)
+def _excused(schedule: str, at: str) -> F.Column:
+    """Does column ``schedule`` excuse the moment given by the SQL expression ``at``?"""
+    return cron_match(schedule, at)
 
 
 # --- backfills --------------------------------------------------------------
@@ -207,7 +209,7 @@ def _latest_check_if_failing(joined: DataFrame, lag_days: int = 1) -> DataFrame:
     finding = F.col("status").isin(*S.FINDING_STATUSES)
     result = F.when(
         finding,
-        F.when(_excused("schedule", data_date("check_date", lag_days)), F.lit(S.MATCH)).otherwise(F.lit(S.UNMATCH)),
+        F.when(_excused("schedule", data_date_sql("check_date", lag_days)), F.lit(S.MATCH)).otherwise(F.lit(S.UNMATCH)),
     )
     return at_last.select("check_day", "tbl_name", "status", "check_date", result.alias("schedule_result"), "schedule")
 
@@ -222,19 +224,19 @@ def policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     ev = evaluate(spark, checks, registry)
     code = ev.verdicts.select(
         "check_day",
-        F.when(F.col("reason") == S.NO_CHECKS, EMPTY)
+        F.when(F.col("reason") == S.NO_CHECKS, _empty())
         .otherwise(F.sort_array(F.array_union("no_data_tables", "error_data_tables")))
         .alias("code_tables"),
     )
     spec_rows = _latest_check_if_failing(C.with_registry(C.all_days(checks), registry))
     spec = (
-        spec_rows.filter(~_excused("schedule", F.col("check_date")))
+        spec_rows.filter(~_excused("schedule", "check_date"))
         .groupBy("check_day")
         .agg(F.sort_array(F.collect_set("tbl_name")).alias("spec_tables"))
     )
     return (
         code.join(spec, "check_day", "left")
-        .withColumn("spec_tables", F.coalesce("spec_tables", EMPTY))
+        .withColumn("spec_tables", F.coalesce("spec_tables", _empty()))
         .select(
             "check_day",
             "code_tables",
@@ -310,8 +312,8 @@ def time_ties(spark: SparkSession, folder: str) -> DataFrame:
 def lag_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Findings whose excuse depends on matching at the data date versus the check time."""
     f = _history(spark, folder).findings
-    with_lag = _excused("data_non_exists_time", F.col("data_date"))
-    without = _excused("data_non_exists_time", F.col("check_date"))
+    with_lag = _excused("data_non_exists_time", "data_date")
+    without = _excused("data_non_exists_time", "check_date")
     return f.select(
         "check_day",
         "tbl_name",
@@ -441,7 +443,7 @@ def verdict_drift_from_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     on_time = evaluate(spark, on_time_rows, registry, spine=spine).verdicts
 
     def names(v: DataFrame) -> F.Column:
-        return F.when(F.col(f"{v}.reason") == S.NO_CHECKS, EMPTY).otherwise(
+        return F.when(F.col(f"{v}.reason") == S.NO_CHECKS, _empty()).otherwise(
             F.array_union(F.col(f"{v}.no_data_tables"), F.col(f"{v}.error_data_tables"))
         )
 
@@ -481,12 +483,12 @@ def spec_verdict(spark: SparkSession, folder: str, as_of: dt.date | None = None)
     latest = since.filter(C.is_failing()).join(last, ["tbl_name", "check_date"], "left_semi")
     reg = registry.select(F.col("full_tbl_schema_name").alias("tbl_name"), F.col("data_non_exists_time").alias("reg_schedule"))
     joined = latest.join(reg, "tbl_name")
-    open_ = joined.filter(~_excused("reg_schedule", F.col("check_date")))
+    open_ = joined.filter(~_excused("reg_schedule", "check_date"))
     names = open_.agg(F.sort_array(F.collect_set("tbl_name")).alias("names")).select(
         F.lit(day).alias("check_day"), "names"
     )
     any_check = F.coalesce(F.col("n"), F.lit(0)) > 0
-    alert = F.size(F.coalesce("names", EMPTY)) > 0
+    alert = F.size(F.coalesce("names", _empty())) > 0
     return (
         V.day_spine(spark, day)
         .join(present, "check_day", "left")
@@ -494,7 +496,7 @@ def spec_verdict(spark: SparkSession, folder: str, as_of: dt.date | None = None)
         .select(
             "check_day",
             F.when(~any_check, F.lit(S.NO_CHECKS)).when(alert, F.lit(S.ALERT)).otherwise(F.lit(S.OK)).alias("outcome"),
-            F.when(any_check & alert, F.col("names")).otherwise(EMPTY).alias("unexcused_tables"),
+            F.when(any_check & alert, F.col("names")).otherwise(_empty()).alias("unexcused_tables"),
         )
     )
 

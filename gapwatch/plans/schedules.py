@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from gapwatch.functions.cron import (
     FIELD_RANGES,
 
-    cron_day_match,
-    cron_field_match,
     cron_fields,
     cron_match,
     cron_match_sql,
+    day_match_sql,
+    field_match_sql,
     item_is_valid,
     item_low,
     item_high,
@@ -49,7 +49,7 @@ def cron_match_days(
     """For every schedule in use and every day of the span: does it excuse that day's midnight?"""
     days = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
     grid = _schedules(spark, folder).select("schedule", F.explode(days).alias("day"))
-    return grid.select("schedule", "day", cron_match("schedule", day_start(F.col("day"))).alias("matched"))
+    return grid.select("schedule", "day", cron_match("schedule", "CAST(day AS TIMESTAMP_NTZ)").alias("matched"))
 
 
 def _field_problems(fields: Column) -> tuple[Column, Column]:
@@ -90,10 +90,6 @@ def schedule_lint(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _first(values: Column, accept) -> Column:
-    return F.array_min(F.filter(values, accept))
-
-
 def next_excused_time(
     spark: SparkSession, folder: str, start: dt.date = NEXT_FROM, horizon_days: int = NEXT_HORIZON_DAYS
 ) -> DataFrame:
@@ -111,9 +107,10 @@ def next_excused_time(
     )
     sched = pairs.select(F.col("data_non_exists_time").alias("s")).distinct().withColumn("f", cron_fields("s"))
     t0 = F.lit(start)
-    day = _first(F.sequence(F.lit(0), F.lit(horizon_days - 1)), lambda i: cron_day_match(F.col("s"), F.date_add(t0, i)))
-    hour = _first(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(cron_field_match(F.get(F.col("f"), 1), h), F.lit(False)))
-    minute = _first(F.sequence(F.lit(0), F.lit(59)), lambda m: F.coalesce(cron_field_match(F.get(F.col("f"), 0), m), F.lit(False)))
+    first_day = day_match_sql("s", f"date_add(DATE'{start.isoformat()}', d)")
+    day = F.expr(f"array_min(filter(sequence(0, {horizon_days - 1}), d -> {first_day}))")
+    hour = F.expr(f"array_min(filter(sequence(0, 23), h -> coalesce({field_match_sql('get(f, 1)', 'h')}, false)))")
+    minute = F.expr(f"array_min(filter(sequence(0, 59), m -> coalesce({field_match_sql('get(f, 0)', 'm')}, false)))")
     found = sched.select(
         "s",
         F.when(

@@ -4,7 +4,6 @@ import datetime as dt
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from gapwatch.functions.cron import cron_match, cron_match_sql, schedule_weekday
 
@@ -72,4 +71,4 @@ def test_weekday_numbering(spark):
 
 def test_never_null(spark):
     df = spark.createDataFrame([(None, None), ("* * * * *", None)], "s string, t timestamp_ntz")
-    assert [r.m for r in df.select(cron_match("s", F.col("t")).alias("m")).collect()] == [False, False]
+    assert [r.m for r in df.select(cron_match("s", "t").alias("m")).collect()] == [False, False]
