@@ -25,7 +25,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
     existing = read_if_exists(spark, table)
     if existing is not None:
         days = rows.select("check_day").distinct()
-        seen = existing.join(days, existing["check_day"].eqNullSafe(days["check_day"]), "left_semi").select("check_id")
+        dated = existing.join(days, "check_day", "left_semi")
+        undated = existing.filter(F.col("check_day").isNull())
+        seen = dated.select("check_id").unionByName(undated.select("check_id"))
         rows = rows.join(seen, "check_id", "left_anti")
     rows = rows.persist()
     try:
