@@ -45,6 +45,17 @@ def text_alerts(verdicts: DataFrame, keep_reason: bool = False) -> DataFrame:
     )
 
 
+def route_alerts(verdicts: DataFrame) -> DataFrame:
+    """Verdicts that lead to a message: either list non-empty (NULL lists count as empty).
+
+    The status is not consulted, so the "no checks ran" verdict (one
+    sentinel item) is routed too.
+    """
+    nd = F.coalesce(F.size("no_data_tables"), F.lit(-1))
+    ed = F.coalesce(F.size("error_data_tables"), F.lit(-1))
+    return verdicts.filter((nd > 0) | (ed > 0))
+
+
 def weekend_gate(alerts_with_reason: DataFrame) -> DataFrame:
     """Withhold "no checks ran" alerts on Saturdays and Sundays of the run day itself."""
     weekend = F.dayofweek("check_day").isin(1, 7)

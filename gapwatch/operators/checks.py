@@ -48,6 +48,11 @@ def for_days(checks: DataFrame, start: dt.date, end: dt.date | None = None) -> D
     )
 
 
+def since_day(checks: DataFrame, start: dt.date) -> DataFrame:
+    """Checks from ``start`` 00:00 on, with no upper bound (future-dated rows included)."""
+    return checks.filter(F.col("check_date") >= day_start(start))
+
+
 def all_days(checks: DataFrame) -> DataFrame:
     """Every check with a time, plus ``check_day``; a re-check past midnight belongs to the next day."""
     return checks.filter(F.col("check_date").isNotNull()).withColumn("check_day", F.to_date("check_date"))
@@ -114,19 +119,33 @@ FAILING_SQL = "(status IS NOT NULL AND status <> 'HAS_DATA')"
 def table_days(joined: DataFrame) -> DataFrame:
     """One row per (check_day, tbl_name) with the day's check counts and latest failure.
 
-    Columns: check_day, tbl_name, checks, failing_checks, latest (struct or NULL
-    when nothing failed).  Everything downstream of the daily check reads this.
+    Columns: check_day, tbl_name, checks, failing_checks, last_check (latest
+    check of any status), latest (struct or NULL when nothing failed).
+    Everything downstream of the daily check reads this.
     """
     return joined.groupBy("check_day", "tbl_name").agg(
         F.expr("count(1)").alias("checks"),
+        F.expr("max(check_date)").alias("last_check"),
         F.expr(f"count_if({FAILING_SQL})").alias("failing_checks"),
         F.expr(f"min(CASE WHEN {FAILING_SQL} THEN {LATEST_KEY_SQL} END)").alias("latest"),
     )
 
 
-def latest_failures(days: DataFrame) -> DataFrame:
-    """Candidate findings: per (check_day, tbl_name) the latest failing check, any failing status."""
-    return days.filter("latest IS NOT NULL").selectExpr(
+LATEST_FAILURE = "latest_failure"
+LATEST_CHECK = "latest_check"
+
+
+def latest_failures(days: DataFrame, policy: str = LATEST_FAILURE) -> DataFrame:
+    """Candidate findings: per (check_day, tbl_name) the latest failing check, any failing status.
+
+    ``policy="latest_check"`` keeps a table only when its latest check of the
+    day failed (a later pass clears it; a failure tied with the latest check
+    still counts), the requirement note's recovery rule.
+    """
+    if policy not in (LATEST_FAILURE, LATEST_CHECK):
+        raise ValueError(f"unknown policy {policy!r}")
+    keep = "latest IS NOT NULL" + (" AND latest.check_date = last_check" if policy == LATEST_CHECK else "")
+    return days.filter(keep).selectExpr(
         "check_day", "tbl_name", "latest.status", "latest.check_date", "latest.note", "latest.schedule"
     )
 
@@ -161,6 +180,8 @@ def unexcused(audit: DataFrame) -> DataFrame:
     return audit.filter(F.col("schedule_result") == F.lit(S.UNMATCH))
 
 
-def findings_for(checks: DataFrame, registry: DataFrame | None, lag_days: int = 1) -> DataFrame:
+def findings_for(
+    checks: DataFrame, registry: DataFrame | None, lag_days: int = 1, policy: str = LATEST_FAILURE
+) -> DataFrame:
     """Schedule-audited findings of every (day, table) in ``checks`` (already limited to its days)."""
-    return schedule_audit(latest_failures(table_days(with_registry(checks, registry))), lag_days)
+    return schedule_audit(latest_failures(table_days(with_registry(checks, registry)), policy), lag_days)

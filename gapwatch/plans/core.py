@@ -25,9 +25,9 @@ class Evaluation:
     and MATCH / UNMATCH; verdicts: one verdict per spine day.
     """
 
-    def __init__(self, spine, rows, registry, lag_days, generated_at):
+    def __init__(self, spine, rows, registry, lag_days, generated_at, policy):
         self._spine, self._rows, self._registry = spine, rows, registry
-        self._lag_days, self._generated_at = lag_days, generated_at
+        self._lag_days, self._generated_at, self._policy = lag_days, generated_at, policy
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -39,7 +39,7 @@ class Evaluation:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return C.latest_failures(self.table_days)
+        return C.latest_failures(self.table_days, self._policy)
 
     @cached_property
     def findings(self) -> DataFrame:
@@ -61,11 +61,15 @@ def evaluate(
     lag_days: int = 1,
     generated_at: str | None = None,
     spine: DataFrame | None = None,
+    policy: str = C.LATEST_FAILURE,
 ) -> Evaluation:
     """Evaluate the days ``start..end`` (default: the whole span of the log).
 
     ``registry=None`` monitors every logged table with its row-level schedule.
     ``spine`` overrides the days reported when no ``start`` is given.
+    ``lag_days`` is how far before the check its data date lies (0 matches
+    the schedule at the check time itself); ``policy`` picks the latest
+    failure (default) or the latest check if it failed.
     """
     if start is None:
         given = spine
@@ -76,4 +80,4 @@ def evaluate(
             return V.day_spine(spark, start, end)
 
         rows = C.for_days(checks, start, end)
-    return Evaluation(make_spine, rows, registry, lag_days, generated_at)
+    return Evaluation(make_spine, rows, registry, lag_days, generated_at, policy)

@@ -477,7 +477,7 @@ def spec_verdict(spark: SparkSession, folder: str, as_of: dt.date | None = None)
 
     day = as_of or RUN_DAY
     checks, registry = _inputs(spark, folder)
-    since = checks.filter(F.col("check_date") >= day_start(day))
+    since = C.since_day(checks, day)
     present = since.agg(F.count(F.lit(1)).alias("n")).select(F.lit(day).alias("check_day"), "n")
     last = checks.groupBy("tbl_name").agg(F.max("check_date").alias("check_date"))
     latest = since.filter(C.is_failing()).join(last, ["tbl_name", "check_date"], "left_semi")

@@ -179,3 +179,47 @@ def test_missing_csv_is_reported_as_absent(spark, scratch):
     from gapwatch.sources.files import read_check_csv
 
     assert read_check_csv(spark, os.path.join(scratch, "nothing-here.csv")) is None
+
+
+def test_latest_check_policy_clears_a_recovered_table(spark):
+    rows = [check("T", "NO_DATA", "2025-04-14 07:00:00"), check("T", "HAS_DATA", "2025-04-14 09:00:00")]
+    c = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], S.CHECK_LOG_SCHEMA)
+    r = spark.createDataFrame([("T", None)], S.REGISTRY_SCHEMA)
+    v = evaluate(spark, c, r, DAY, policy="latest_check").verdicts.collect()[0]
+    assert (v.status, v.reason) == ("OK", "SUPPRESSED")
+
+
+def test_latest_check_policy_keeps_a_failure_tied_with_a_pass(spark):
+    rows = [check("T", "HAS_DATA", "2025-04-14 09:00:00"), check("T", "NO_DATA", "2025-04-14 09:00:00")]
+    c = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], S.CHECK_LOG_SCHEMA)
+    r = spark.createDataFrame([("T", None)], S.REGISTRY_SCHEMA)
+    v = evaluate(spark, c, r, DAY, policy="latest_check").verdicts.collect()[0]
+    assert v.no_data_tables == ["T"]
+
+
+def test_spec_example_export_alerts_only_without_lag(spark, scratch):
+    from gapwatch.operators.landing import export_schedule_audit
+    from gapwatch.sources.files import read_check_export_csv
+
+    # Export layout of the requirement note: Monday 2026-04-20, weekend schedule.
+    text = (
+        '"TBL_NAME","STATUS","CHECK_DATE","NOTE","DATA_NON_EXISTS_TIME"\n'
+        '"DAB2HDB.MV_FCC_CUSTOMER ","NO_DATA","20-APR-26 07.50.55.436823 AM","Fail","* * * * 0,1"\n'
+        '"DAB2HDB.FCC_ACCOUNT_TRANSACTION_LISTING ","NO_DATA","20-APR-26 07.50.55.438976 PM","Fail","* * * * 0,1"\n'
+    )
+    path = os.path.join(scratch, "export.csv")
+    open(path, "w", encoding="utf-8").write(text)
+    rows = export_schedule_audit(read_check_export_csv(spark, path)).collect()
+    assert [r.tbl_name for r in rows] == ["DAB2HDB.MV_FCC_CUSTOMER", "DAB2HDB.FCC_ACCOUNT_TRANSACTION_LISTING"]
+    assert [r.check_date.isoformat() for r in rows] == ["2026-04-20T07:50:55.436823", "2026-04-20T19:50:55.438976"]
+    assert {r.schedule_result for r in rows} == {"UNMATCH"}
+
+
+def test_route_alerts_treats_null_lists_as_empty(spark):
+    from gapwatch.operators.alerts import route_alerts
+
+    df = spark.createDataFrame(
+        [(1, None, None), (2, [], ["x"]), (3, ["y"], None), (4, [], [])],
+        "id int, no_data_tables array<string>, error_data_tables array<string>",
+    )
+    assert sorted(r.id for r in route_alerts(df).collect()) == [2, 3]
