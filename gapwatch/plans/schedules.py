@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.cron import (
+    FIELD_PATTERN,
     FIELD_RANGES,
 
     cron_fields,
@@ -154,3 +155,38 @@ hit AS (SELECT s.s, min(m.t) AS next_match FROM s, m WHERE {cron_match_sql('s.s'
 SELECT p.full_tbl_schema_name, p.data_non_exists_time, hit.next_match
 FROM p LEFT JOIN hit ON p.data_non_exists_time = hit.s
 """
+
+
+def _lint_sql() -> str:
+    def bint(x: str) -> str:
+        return f"(CASE WHEN length(ltrim({x}, '0')) > 9 THEN 1000000000 ELSE TRY_CAST({x} AS BIGINT) END)"
+
+    lo = bint("split_part(it, '-', 1)")
+    hi = bint("CASE WHEN contains(it, '-') THEN split_part(it, '-', 2) ELSE it END")
+    valid = f"(regexp_full_match(it, '[0-9]+') OR (regexp_full_match(it, '[0-9]+-[0-9]+') AND {lo} <= {hi}))"
+
+    def items(f: str) -> str:
+        return f"(CASE WHEN {f} = '*' THEN []::VARCHAR[] ELSE string_split({f}, ',') END)"
+
+    outside = " OR ".join(
+        f"len(list_filter({items(f'fs[{i + 1}]')}, lambda it: regexp_full_match(it, '[0-9]+(-[0-9]+)?') "
+        f"AND ({lo} < {a} OR {lo} > {b} OR {hi} < {a} OR {hi} > {b}))) > 0"
+        for i, (a, b) in enumerate(FIELD_RANGES)
+    )
+    return f"""
+WITH s AS (SELECT schedule, bool_or(in_registry) AS in_registry, bool_or(in_log) AS in_log FROM (
+             SELECT data_non_exists_time AS schedule, false AS in_registry, true AS in_log FROM check_log
+             UNION ALL SELECT data_non_exists_time, true, false FROM monitored_tables) x
+           WHERE schedule IS NOT NULL GROUP BY schedule),
+f AS (SELECT *, regexp_extract_all(schedule, '{FIELD_PATTERN}') AS fs FROM s),
+g AS (SELECT *, list_sort(list_distinct(flatten(list_transform(fs, lambda fld:
+             list_filter({items('fld')}, lambda it: NOT {valid}))))) AS bad
+      FROM f)
+SELECT schedule, CAST(len(fs) AS INTEGER) AS fields, in_registry, in_log, bad AS bad_items,
+       CASE WHEN len(fs) = 0 THEN 'EMPTY' WHEN len(fs) <> 5 THEN 'FIELD_COUNT'
+            WHEN {outside} THEN 'OUT_OF_RANGE' WHEN len(bad) > 0 THEN 'BAD_ITEMS' ELSE 'OK' END AS problem
+FROM g
+"""
+
+
+SCHEDULE_LINT_SQL = _lint_sql()

@@ -10,7 +10,7 @@ from gapwatch.functions.cron import cron_match_sql
 
 
 
-def joined_sql(log: str = "check_log", registry: bool = True) -> str:
+def joined_sql(log: str = "check_log", registry: bool = True, registry_table: str = "monitored_tables") -> str:
     """Every log row of a monitored table with its resolved schedule (registry rows repeat as listed)."""
     if not registry:
         return f"""
@@ -21,7 +21,7 @@ def joined_sql(log: str = "check_log", registry: bool = True) -> str:
     return f"""
   SELECT CAST(c.check_date AS DATE) AS check_day, c.check_id, c.tbl_name, c.status, c.check_date, c.note,
          c.loaded_at, coalesce(r.data_non_exists_time, c.data_non_exists_time) AS schedule
-  FROM ({log}) c JOIN monitored_tables r ON c.tbl_name = r.full_tbl_schema_name
+  FROM ({log}) c JOIN {registry_table} r ON c.tbl_name = r.full_tbl_schema_name
   WHERE c.check_date IS NOT NULL
 """
 
