@@ -11,7 +11,8 @@ days before it:
 The model is the smoothed alert frequency of each feature cell, fitted with
 one ``groupBy`` over all (table, day) rows.  Scoring joins each table's
 features as of its last checked day to the cell table; the cell table has at
-most 2 * (window + 1) * 5 rows whatever the data size, so it is broadcast.
+most 2 * (window + 1) * (buckets + 1) rows whatever the data size, so it is
+broadcast.  The overall rate and the last day are single scalars read once.
 Windows are per table and ordered by day, so a window partition holds at
 most one row per day of the span, however often the table is checked.
 """
@@ -74,41 +75,39 @@ def with_features(days: DataFrame, window: int = RECENT_WINDOW_DAYS, include_cur
 CELL = ["alerted_last_day", "recent_alert_days", "rate_bucket"]
 
 
-def fit(training: DataFrame) -> DataFrame:
+def base_rate(training: DataFrame) -> float:
+    """The overall alert rate of the training rows (one scalar read on the driver)."""
+    rate = training.agg(F.avg("alerted")).first()[0]
+    return float(rate) if rate is not None else 0.0
+
+
+def fit(training: DataFrame, base: float) -> DataFrame:
     """Smoothed alert probability per feature cell (a small table, bounded by the feature grid)."""
-    overall = training.agg(F.avg("alerted").alias("base"))
     cells = training.groupBy(*CELL).agg(F.sum("alerted").alias("hits"), F.count(F.lit(1)).alias("n"))
-    return cells.join(F.broadcast(overall), how="left").select(
-        *CELL,
-        ((F.col("hits") + F.lit(PRIOR_WEIGHT) * F.col("base")) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias(
-            "alert_probability"
-        ),
-        "base",
-    )
+    smoothed = (F.col("hits") + F.lit(PRIOR_WEIGHT * base)) / (F.col("n") + F.lit(PRIOR_WEIGHT))
+    return cells.select(*CELL, smoothed.alias("alert_probability"))
 
 
-def score(features: DataFrame, model: DataFrame) -> DataFrame:
+def score(features: DataFrame, model: DataFrame, base: float) -> DataFrame:
     """Attach each row's cell probability (the overall rate for cells never seen in training)."""
-    base = model.select(F.max("base").alias("fallback"))
-    scored = features.join(F.broadcast(model.drop("base")), CELL, "left")
-    return scored.join(F.broadcast(base), how="left").withColumn(
-        "alert_probability", F.coalesce("alert_probability", "fallback")
-    ).drop("fallback")
+    scored = features.join(F.broadcast(model), CELL, "left")
+    return scored.withColumn("alert_probability", F.coalesce("alert_probability", F.lit(base)))
 
 
 def failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, the probability that it alerts on the day after the log ends."""
     ev = evaluate(spark, read_check_log(spark, folder), read_registry(spark, folder))
     days = labelled_days(ev.table_days, ev.findings)
-    model = fit(with_features(days))
+    history = with_features(days)
+    base = base_rate(history)
+    model = fit(history, base)
     state = with_features(days, include_current=True)
     last = Window.partitionBy("tbl_name").orderBy(F.desc("check_day"))
     latest = state.withColumn("rn", F.row_number().over(last)).filter("rn = 1").drop("rn")
-    end = days.agg(F.max("check_day").alias("end"))
-    forecast = score(latest, model).join(F.broadcast(end), how="left")
-    return forecast.select(
+    end = days.agg(F.max("check_day")).first()[0]
+    return score(latest, model, base).select(
         "tbl_name",
-        F.date_add("end", 1).alias("forecast_day"),
+        F.date_add(F.lit(end), 1).alias("forecast_day"),
         F.round("alert_probability", 6).alias("alert_probability"),
         "alerted_last_day",
         "recent_alert_days",
@@ -116,20 +115,26 @@ def failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def holdout_scores(spark: SparkSession, checks: DataFrame, registry: DataFrame, holdout_days: int = 14) -> DataFrame:
-    """Brier score of the model and of the base rate on the last ``holdout_days`` days of the log."""
+def holdout_scores(spark: SparkSession, checks: DataFrame, registry: DataFrame, holdout_days: int = 14) -> dict:
+    """Brier score of the model and of the base rate on the last ``holdout_days`` days of the log.
+
+    The model is fitted on the earlier days only; returns model_brier,
+    base_brier and the number of held-out rows.
+    """
     ev = evaluate(spark, checks, registry)
-    feats = with_features(labelled_days(ev.table_days, ev.findings))
-    cutoff = feats.agg(F.date_sub(F.max("check_day"), holdout_days).alias("cutoff"))
-    feats = feats.join(F.broadcast(cutoff), how="left")
-    train = feats.filter(F.col("check_day") <= F.col("cutoff"))
-    test = feats.filter(F.col("check_day") > F.col("cutoff"))
-    model = fit(train)
-    scored = score(test, model)
-    base = model.select(F.max("base").alias("base_rate"))
-    return scored.join(F.broadcast(base), how="left").agg(
-        F.avg((F.col("alert_probability") - F.col("alerted")) ** 2).alias("model_brier"),
-        F.avg((F.col("base_rate") - F.col("alerted")) ** 2).alias("base_brier"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    feats = with_features(labelled_days(ev.table_days, ev.findings)).persist()
+    try:
+        cutoff = feats.agg(F.date_sub(F.max("check_day"), holdout_days)).first()[0]
+        train = feats.filter(F.col("check_day") <= F.lit(cutoff))
+        test = feats.filter(F.col("check_day") > F.lit(cutoff))
+        base = base_rate(train)
+        scored = score(test, fit(train, base), base)
+        row = scored.agg(
+            F.avg((F.col("alert_probability") - F.col("alerted")) ** 2).alias("model_brier"),
+            F.avg((F.lit(base) - F.col("alerted")) ** 2).alias("base_brier"),
+            F.count(F.lit(1)).alias("rows"),
+        ).first()
+        return row.asDict()
+    finally:
+        feats.unpersist()
 

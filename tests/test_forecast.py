@@ -10,9 +10,9 @@ from gapwatch.sources.tables import read_check_log, read_registry
 
 def test_beats_base_rate_on_held_out_days(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    r = forecast.holdout_scores(spark, read_check_log(spark, folder), read_registry(spark, folder)).collect()[0]
-    assert r.rows > 1000
-    assert r.model_brier < r.base_brier
+    r = forecast.holdout_scores(spark, read_check_log(spark, folder), read_registry(spark, folder))
+    assert r["rows"] > 1000
+    assert r["model_brier"] < r["base_brier"]
 
 
 def test_one_row_per_table_with_a_probability(spark, data_dir):
