@@ -185,6 +185,31 @@ def unchecked_registered_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def partial_check_days(spark: SparkSession, folder: str, min_share: float = 0.5) -> DataFrame:
+    """Days on which the checker covered only part of the registry, a run the verdict cannot see.
+
+    Per day of the span: registered tables checked, the median of that count
+    over the days that had checks, and their ratio; ``partial`` when the ratio
+    is below ``min_share`` (days with no check at all are already NO_CHECKS).
+    """
+    checks, registry = _inputs(spark, folder)
+    joined = C.with_registry(C.all_days(checks), registry)
+    per_day = joined.groupBy("check_day").agg(F.countDistinct("tbl_name").alias("tables_checked"))
+    median = per_day.agg(F.median("tables_checked")).first()[0]
+    usual = F.lit(float(median) if median is not None else None).cast("double")
+    return (
+        V.log_day_spine(checks)
+        .join(per_day, "check_day", "left")
+        .select(
+            "check_day",
+            F.coalesce("tables_checked", F.lit(0)).cast("bigint").alias("tables_checked"),
+            usual.alias("usual_tables"),
+            (F.coalesce("tables_checked", F.lit(0)) / usual).alias("share"),
+        )
+        .withColumn("partial", (F.col("tables_checked") > 0) & (F.col("share") < F.lit(min_share)))
+    )
+
+
 # --- recovery, ties and hidden failures -------------------------------------
 
 
@@ -700,3 +725,12 @@ SELECT check_day, code_tables, spec_tables,
        list_sort(list_filter(spec_tables, lambda x: NOT list_contains(code_tables, x))) AS only_spec
 FROM c
 """
+
+PARTIAL_CHECK_DAYS_SQL = f"""
+WITH d AS ({SPAN_SQL}),
+c AS (SELECT check_day, count(DISTINCT tbl_name) AS n FROM ({JOINED_SQL}) j GROUP BY 1),
+m AS (SELECT median(n) AS usual FROM c)
+SELECT d.check_day, coalesce(c.n, 0) AS tables_checked, CAST(m.usual AS DOUBLE) AS usual_tables,
+       coalesce(c.n, 0) / m.usual AS share, coalesce(c.n, 0) > 0 AND coalesce(c.n, 0) / m.usual < 0.5 AS partial
+FROM d LEFT JOIN c USING (check_day), m
+"""
