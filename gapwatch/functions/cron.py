@@ -144,6 +144,20 @@ def cron_match(schedule: str, ts: str) -> Column:
     return F.expr(match_on_fields_sql(fields_sql(schedule), ts))
 
 
+def with_cron_match(df, schedule: str, ts: str, out: str, result: str | None = None):
+    """Add column ``out``: does column ``schedule`` excuse the moment ``ts`` (SQL)?
+
+    The schedule is split once into a helper column and every field is
+    matched against it, so the regular expression runs once per row.
+    ``result`` optionally wraps the match in SQL, e.g.
+    ``"CASE WHEN {m} THEN 'MATCH' ELSE 'UNMATCH' END"``.
+    """
+    helper = f"_{out}_fields"
+    m = match_on_fields_sql(helper, ts)
+    expr = result.format(m=m) if result else m
+    return df.withColumn(helper, F.expr(fields_sql(schedule))).withColumn(out, F.expr(expr)).drop(helper)
+
+
 def cron_match_fields(fields: str, ts: str) -> Column:
     """``cron_match`` on a schedule already split by ``cron_fields`` into column ``fields``."""
     return F.expr(match_on_fields_sql(fields, ts))

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch import schemas as S
-from gapwatch.functions.cron import cron_match
-from gapwatch.functions.cron import match_sql
+from gapwatch.functions.cron import with_cron_match
 from gapwatch.functions.times import data_date_sql, day_start
 
 def is_failing(status: Column | str = "status") -> Column:
@@ -150,10 +149,12 @@ def latest_failures(days: DataFrame, policy: str = LATEST_FAILURE) -> DataFrame:
     )
 
 
+RESULT_SQL = f"CASE WHEN {{m}} THEN '{S.MATCH}' ELSE '{S.UNMATCH}' END"
+
+
 def with_schedule_result(df: DataFrame, schedule: str, at: str, out: str = "schedule_result") -> DataFrame:
-    """Add MATCH/UNMATCH for column ``schedule`` matched at column ``at``; NULLs give UNMATCH."""
-    matched = cron_match(schedule, at)
-    return df.withColumn(out, F.when(matched, F.lit(S.MATCH)).otherwise(F.lit(S.UNMATCH)))
+    """Add MATCH/UNMATCH for column ``schedule`` matched at ``at`` (SQL); NULLs give UNMATCH."""
+    return with_cron_match(df, schedule, at, out, RESULT_SQL)
 
 
 def schedule_audit(candidates: DataFrame, lag_days: int = 1) -> DataFrame:
@@ -163,17 +164,16 @@ def schedule_audit(candidates: DataFrame, lag_days: int = 1) -> DataFrame:
     are dropped after ranking, so an unknown latest status hides earlier ones.
     """
     statuses = ", ".join(f"'{s}'" for s in S.FINDING_STATUSES)
-    at = data_date_sql("check_date", lag_days)
-    return candidates.filter(f"status IN ({statuses})").selectExpr(
+    findings = candidates.filter(f"status IN ({statuses})").selectExpr(
         "check_day",
         "tbl_name",
         "status",
         "check_date",
         "note",
         "schedule AS data_non_exists_time",
-        f"{at} AS data_date",
-        f"CASE WHEN {match_sql('schedule', at)} THEN '{S.MATCH}' ELSE '{S.UNMATCH}' END AS schedule_result",
+        f"{data_date_sql('check_date', lag_days)} AS data_date",
     )
+    return with_cron_match(findings, "data_non_exists_time", "data_date", "schedule_result", RESULT_SQL)
 
 
 def unexcused(audit: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwatch import schemas as S
-from gapwatch.functions.cron import cron_match
+from gapwatch.functions.cron import cron_match, with_cron_match
 from gapwatch.functions.times import data_date_sql, day_start, micros_since_epoch
 from gapwatch.operators import alerts as A
 from gapwatch.operators import checks as C
@@ -231,12 +231,10 @@ def _latest_check_if_failing(joined: DataFrame, lag_days: int = 1) -> DataFrame:
         .agg(F.min("schedule").alias("schedule"))
         .join(last, ["check_day", "tbl_name", "check_date"], "left_semi")
     )
-    finding = F.col("status").isin(*S.FINDING_STATUSES)
-    result = F.when(
-        finding,
-        F.when(_excused("schedule", data_date_sql("check_date", lag_days)), F.lit(S.MATCH)).otherwise(F.lit(S.UNMATCH)),
-    )
-    return at_last.select("check_day", "tbl_name", "status", "check_date", result.alias("schedule_result"), "schedule")
+    statuses = ", ".join(f"'{s}'" for s in S.FINDING_STATUSES)
+    result = f"CASE WHEN status IN ({statuses}) THEN {C.RESULT_SQL} END"
+    labelled = with_cron_match(at_last, "schedule", data_date_sql("check_date", lag_days), "schedule_result", result)
+    return labelled.select("check_day", "tbl_name", "status", "check_date", "schedule_result", "schedule")
 
 
 def policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,16 +334,12 @@ def time_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 def lag_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Findings whose excuse depends on matching at the data date versus the check time."""
-    f = _history(spark, folder).findings
-    with_lag = _excused("data_non_exists_time", "data_date")
-    without = _excused("data_non_exists_time", "check_date")
-    return f.select(
-        "check_day",
-        "tbl_name",
-        "data_non_exists_time",
-        with_lag.alias("excused_with_lag"),
-        without.alias("excused_without_lag"),
-    ).filter(F.col("excused_with_lag") != F.col("excused_without_lag"))
+    f = _history(spark, folder).findings.select("check_day", "tbl_name", "data_non_exists_time", "data_date", "check_date")
+    f = with_cron_match(f, "data_non_exists_time", "data_date", "excused_with_lag")
+    f = with_cron_match(f, "data_non_exists_time", "check_date", "excused_without_lag")
+    return f.select("check_day", "tbl_name", "data_non_exists_time", "excused_with_lag", "excused_without_lag").filter(
+        F.col("excused_with_lag") != F.col("excused_without_lag")
+    )
 
 
 # --- per-table and per-schedule history ---------------------------------------

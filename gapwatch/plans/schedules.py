@@ -12,8 +12,8 @@ from gapwatch.functions.cron import (
     FIELD_RANGES,
 
     cron_fields,
-    cron_match,
     cron_match_sql,
+    with_cron_match,
     day_match_sql,
     field_match_sql,
     item_is_valid,
@@ -50,7 +50,7 @@ def cron_match_days(
     """For every schedule in use and every day of the span: does it excuse that day's midnight?"""
     days = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
     grid = _schedules(spark, folder).select("schedule", F.explode(days).alias("day"))
-    return grid.select("schedule", "day", cron_match("schedule", "CAST(day AS TIMESTAMP_NTZ)").alias("matched"))
+    return with_cron_match(grid, "schedule", "CAST(day AS TIMESTAMP_NTZ)", "matched")
 
 
 def _field_problems(fields: Column) -> tuple[Column, Column]:

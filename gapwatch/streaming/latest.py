@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch import schemas as S
-from gapwatch.functions.cron import cron_match_sql, match_sql
+from gapwatch.functions.cron import cron_match_sql, with_cron_match
 from gapwatch.plans.sql_parts import LATEST_FAILURES_SQL
 from gapwatch.functions.times import data_date_sql
 from gapwatch.operators import checks as C
@@ -19,18 +19,16 @@ from gapwatch.workspace import run_folder
 
 def _with_outputs(merged: DataFrame) -> DataFrame:
     statuses = ", ".join(f"'{s}'" for s in S.FINDING_STATUSES)
-    at = data_date_sql("latest.check_date")
-    return merged.selectExpr(
+    rows = merged.selectExpr(
         "check_day",
         "tbl_name",
         "latest",
         "latest.status AS status",
         "latest.check_date AS check_date",
         "latest.schedule AS schedule",
-        f"""CASE WHEN latest.status IN ({statuses}) THEN
-              CASE WHEN {match_sql('latest.schedule', at)} THEN '{S.MATCH}' ELSE '{S.UNMATCH}' END
-            END AS schedule_result""",
     )
+    result = f"CASE WHEN status IN ({statuses}) THEN CASE WHEN {{m}} THEN '{S.MATCH}' ELSE '{S.UNMATCH}' END END"
+    return with_cron_match(rows, "schedule", data_date_sql("check_date"), "schedule_result", result)
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, registry: DataFrame, table: str) -> None:
