@@ -20,7 +20,6 @@ from gapwatch.functions.cron import (
     item_low,
     item_high,
 )
-from gapwatch.functions.times import day_start
 from gapwatch.sources.tables import read_check_log, read_registry
 
 # Span of days the schedule matrix covers, and the start and horizon of the
