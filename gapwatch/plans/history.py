@@ -69,14 +69,25 @@ def _excused(schedule: str, at: str) -> F.Column:
 # --- backfills --------------------------------------------------------------
 
 
-def backfill_verdicts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Verdicts for every day of the log in one job, stored by day with the findings beside them.
+def backfill_verdicts(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Verdicts for every day of a range in one job, stored by day with the findings beside them.
 
-    Both sinks overwrite only the days of the range.  The per-(day, table)
-    aggregate is persisted so the two writes share one pass over the log.
+    The range defaults to the whole span of the log.  Both sinks overwrite
+    only the days of the range.  The per-(day, table) aggregate is persisted
+    so the two writes share one pass over the log.
     """
     out = out or run_folder(spark, "backfill_verdicts")
-    ev = _history(spark, folder)
+    if start is None:
+        ev = _history(spark, folder)
+    else:
+        checks, registry = _inputs(spark, folder)
+        ev = evaluate(spark, checks, registry, start, end or start)
     ev.table_days.persist()
     try:
         sinks.write_findings(ev.findings.select(*FINDING_COLUMNS, "note"), os.path.join(out, "findings"))
