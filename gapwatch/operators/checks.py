@@ -105,28 +105,44 @@ def with_registry(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
 
 # Ordering struct whose minimum is the latest failing check: greatest
 # check_date first, then smallest status, schedule and note (NULLs last,
-# byte order).  The time enters negated as microseconds since 1970.
-LATEST_KEY_SQL = """named_struct(
+# byte order).  The time enters negated as microseconds since 1970.  The
+# schedule is added once it is resolved against the registry.
+PARTIAL_KEY_SQL = """named_struct(
     'neg_time', -timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', check_date),
     'status_null', status IS NULL, 'status', status,
-    'schedule_null', schedule IS NULL, 'schedule', schedule,
     'note_null', note IS NULL, 'note', note,
     'check_date', check_date)"""
+LATEST_KEY_SQL = """named_struct(
+    'neg_time', part.neg_time, 'status_null', part.status_null, 'status', part.status,
+    'schedule_null', schedule IS NULL, 'schedule', schedule,
+    'note_null', part.note_null, 'note', part.note, 'check_date', part.check_date)"""
 FAILING_SQL = "(status IS NOT NULL AND status <> 'HAS_DATA')"
 
 
-def table_days(joined: DataFrame) -> DataFrame:
-    """One row per (check_day, tbl_name) with the day's check counts and latest failure.
+def table_days(rows: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """One row per monitored (check_day, tbl_name) with the day's check counts and latest failure.
 
     Columns: check_day, tbl_name, checks, failing_checks, last_check (latest
     check of any status), latest (struct or NULL when nothing failed).
     Everything downstream of the daily check reads this.
+
+    Rows that share (day, table, row schedule) resolve to the same schedule,
+    so the log is first combined per such group (map-side, before any
+    shuffle) and only those few rows per table and day meet the registry.
+    However hot a table and however large the registry, no task receives a
+    table's raw rows.
     """
-    return joined.groupBy("check_day", "tbl_name").agg(
+    groups = rows.groupBy("check_day", "tbl_name", "data_non_exists_time").agg(
         F.expr("count(1)").alias("checks"),
         F.expr("max(check_date)").alias("last_check"),
         F.expr(f"count_if({FAILING_SQL})").alias("failing_checks"),
-        F.expr(f"min(CASE WHEN {FAILING_SQL} THEN {LATEST_KEY_SQL} END)").alias("latest"),
+        F.expr(f"min(CASE WHEN {FAILING_SQL} THEN {PARTIAL_KEY_SQL} END)").alias("part"),
+    )
+    return with_registry(groups, registry).groupBy("check_day", "tbl_name").agg(
+        F.expr("sum(checks)").alias("checks"),
+        F.expr("max(last_check)").alias("last_check"),
+        F.expr("sum(failing_checks)").alias("failing_checks"),
+        F.expr(f"min(CASE WHEN part IS NOT NULL THEN {LATEST_KEY_SQL} END)").alias("latest"),
     )
 
 
@@ -184,4 +200,4 @@ def findings_for(
     checks: DataFrame, registry: DataFrame | None, lag_days: int = 1, policy: str = LATEST_FAILURE
 ) -> DataFrame:
     """Schedule-audited findings of every (day, table) in ``checks`` (already limited to its days)."""
-    return schedule_audit(latest_failures(table_days(with_registry(checks, registry)), policy), lag_days)
+    return schedule_audit(latest_failures(table_days(checks, registry), policy), lag_days)

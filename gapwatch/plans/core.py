@@ -35,7 +35,7 @@ class Evaluation:
 
     @cached_property
     def table_days(self) -> DataFrame:
-        return C.table_days(C.with_registry(self._rows, self._registry))
+        return C.table_days(self._rows, self._registry)
 
     @cached_property
     def candidates(self) -> DataFrame:

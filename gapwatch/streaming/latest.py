@@ -39,7 +39,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, registry: DataFrame, tab
     a batch.  The merged rows are checkpointed to the shared checkpoint
     directory before the day partitions they were read from are replaced.
     """
-    fresh = C.table_days(C.with_registry(C.all_days(batch), registry)).filter("latest IS NOT NULL")
+    fresh = C.table_days(C.all_days(batch), registry).filter("latest IS NOT NULL")
     fresh = fresh.select("check_day", "tbl_name", "latest")
     existing = read_if_exists(spark, table)
     if existing is not None:
