@@ -119,6 +119,20 @@ LATEST_KEY_SQL = """named_struct(
 FAILING_SQL = "(status IS NOT NULL AND status <> 'HAS_DATA')"
 
 
+def registered(df: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose tbl_name is registered exactly (all named rows when there is no registry).
+
+    Meant for rows already reduced per table (and day), so the semi-join
+    never sees a hot table's raw rows.
+    """
+    if registry is None:
+        return df.filter(F.col("tbl_name").isNotNull())
+    names = registry.filter(F.col("full_tbl_schema_name").isNotNull()).select(
+        F.col("full_tbl_schema_name").alias("tbl_name")
+    ).distinct()
+    return df.join(names, "tbl_name", "left_semi")
+
+
 def table_days(rows: DataFrame, registry: DataFrame | None) -> DataFrame:
     """One row per monitored (check_day, tbl_name) with the day's check counts and latest failure.
 

@@ -151,10 +151,10 @@ def check_presence_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: raw checks, checks of registered tables, tables checked, and "any check since midnight"."""
     checks, registry = _inputs(spark, folder)
     days = C.all_days(checks)
-    raw = days.groupBy("check_day").agg(F.count(F.lit(1)).alias("raw_checks"))
-    joined = C.with_registry(days, registry)
-    reg = joined.groupBy("check_day").agg(
-        F.count(F.lit(1)).alias("registered_checks"), F.countDistinct("tbl_name").alias("tables_checked")
+    per_table = days.groupBy("check_day", "tbl_name").agg(F.count(F.lit(1)).alias("n"))
+    raw = per_table.groupBy("check_day").agg(F.sum("n").alias("raw_checks"))
+    reg = C.registered(per_table, registry).groupBy("check_day").agg(
+        F.sum("n").alias("registered_checks"), F.count(F.lit(1)).alias("tables_checked")
     )
     later = Window.orderBy("check_day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     return (
@@ -179,8 +179,7 @@ def unchecked_registered_tables(spark: SparkSession, folder: str) -> DataFrame:
     list) and removed where it was checked (an anti-join on day and name).
     """
     checks, registry = _inputs(spark, folder)
-    joined = C.with_registry(C.all_days(checks), registry)
-    checked = joined.select("check_day", "tbl_name").distinct()
+    checked = C.registered(C.all_days(checks).select("check_day", "tbl_name").distinct(), registry)
     active = checked.select("check_day").distinct()
     bounds = checks.agg(F.to_date(F.min("check_date")).alias("lo"), F.to_date(F.max("check_date")).alias("hi")).first()
     names = registry.filter(F.col("full_tbl_schema_name").isNotNull()).select("full_tbl_schema_name").distinct()
@@ -227,20 +226,27 @@ def partial_check_days(spark: SparkSession, folder: str, min_share: float = 0.5)
 def latest_check_if_failing(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, tables whose latest check of the day (any status) failed; tied latest checks all count."""
     checks, registry = _inputs(spark, folder)
-    rows = _latest_check_if_failing(C.with_registry(C.all_days(checks), registry))
+    rows = _latest_check_if_failing(C.all_days(checks), registry)
     return rows.select("check_day", "tbl_name", "status", "check_date", "schedule_result")
 
 
-def _latest_check_if_failing(joined: DataFrame, lag_days: int = 1) -> DataFrame:
-    # The last instant per (day, table) is a combinable aggregate; rows are
-    # then matched to it on (day, table, instant), a key even a table checked
-    # every few minutes spreads evenly.
-    last = joined.groupBy("check_day", "tbl_name").agg(F.max("check_date").alias("check_date"))
+def _latest_check_if_failing(rows: DataFrame, registry: DataFrame | None, lag_days: int = 1) -> DataFrame:
+    # The last instant per (day, table) is a combinable aggregate; failing
+    # rows are reduced per (day, table, instant, status, row schedule) and
+    # matched to it on (day, table, instant), a key even a table checked
+    # every few minutes spreads evenly.  Only these reduced rows meet the
+    # registry, which resolves the schedule.
+    last = rows.groupBy("check_day", "tbl_name").agg(F.max("check_date").alias("check_date"))
+    failing = (
+        rows.filter(C.is_failing())
+        .select("check_day", "tbl_name", "check_date", "status", "data_non_exists_time")
+        .distinct()
+        .join(last, ["check_day", "tbl_name", "check_date"], "left_semi")
+    )
     at_last = (
-        joined.filter(C.is_failing())
+        C.with_registry(failing, registry)
         .groupBy("check_day", "tbl_name", "check_date", "status")
         .agg(F.min("schedule").alias("schedule"))
-        .join(last, ["check_day", "tbl_name", "check_date"], "left_semi")
     )
     statuses = ", ".join(f"'{s}'" for s in S.FINDING_STATUSES)
     result = f"CASE WHEN status IN ({statuses}) THEN {C.RESULT_SQL} END"
@@ -262,7 +268,7 @@ def policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.sort_array(F.array_union("no_data_tables", "error_data_tables")))
         .alias("code_tables"),
     )
-    spec_rows = _latest_check_if_failing(C.with_registry(C.all_days(checks), registry))
+    spec_rows = _latest_check_if_failing(C.all_days(checks), registry)
     spec = (
         spec_rows.filter(~_excused("schedule", "check_date"))
         .groupBy("check_day")
@@ -286,8 +292,9 @@ def recovered_failures(spark: SparkSession, folder: str) -> DataFrame:
     checks, registry = _inputs(spark, folder)
     ev = evaluate(spark, checks, registry)
     open_ = C.unexcused(ev.findings).select("check_day", "tbl_name", "status", F.col("check_date").alias("failed_at"))
+    # Findings are registered already, so the join below keeps registered passes only.
     passes = (
-        C.with_registry(C.all_days(checks), registry)
+        C.all_days(checks)
         .filter(F.col("status") == S.HAS_DATA)
         .select("check_day", "tbl_name", "check_date")
         .distinct()
@@ -307,8 +314,9 @@ def hidden_failures(spark: SparkSession, folder: str) -> DataFrame:
     hiding = ev.candidates.filter(~F.col("status").isin(*S.FINDING_STATUSES)).select(
         "check_day", "tbl_name", F.col("status").alias("hiding_status"), F.col("check_date").alias("hid_at")
     )
+    # Candidates are registered already, so the join below keeps registered rows only.
     real = (
-        C.with_registry(C.all_days(checks), registry)
+        C.all_days(checks)
         .filter(F.col("status").isin(*S.FINDING_STATUSES))
         .select("check_day", "tbl_name", "status", "check_date")
         .distinct()
@@ -330,8 +338,8 @@ def hidden_failures(spark: SparkSession, folder: str) -> DataFrame:
 def time_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Tables whose latest failing instant of a day is held by two or more distinct checks."""
     checks, registry = _inputs(spark, folder)
-    failing = C.with_registry(C.all_days(checks), registry).filter(C.is_failing())
-    last = failing.groupBy("check_day", "tbl_name").agg(F.max("check_date").alias("check_date"))
+    failing = C.all_days(checks).filter(C.is_failing())
+    last = C.registered(failing.groupBy("check_day", "tbl_name").agg(F.max("check_date").alias("check_date")), registry)
     tied = failing.join(last, ["check_day", "tbl_name", "check_date"], "left_semi")
     return (
         tied.groupBy("check_day", "tbl_name", "check_date")
