@@ -169,7 +169,7 @@ def latest_failures(days: DataFrame, policy: str = LATEST_FAILURE) -> DataFrame:
 
     ``policy="latest_check"`` keeps a table only when its latest check of the
     day failed (a later pass clears it; a failure tied with the latest check
-    still counts), the requirement note's recovery rule.
+    still counts).
     """
     if policy not in (LATEST_FAILURE, LATEST_CHECK):
         raise ValueError(f"unknown policy {policy!r}")

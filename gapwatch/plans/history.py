@@ -255,10 +255,11 @@ def _latest_check_if_failing(rows: DataFrame, registry: DataFrame | None, lag_da
 
 
 def policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day, alerted tables under the shipped rule versus the requirement note's rule.
+    """Per day, alerted tables under the default rule versus the latest-check rule.
 
-    Shipped: latest failure, schedule at the data date (one-day lag).  Note:
-    latest check if failing, any failing status, schedule at the check time.
+    Default: latest failure, schedule at the data date (one-day lag).
+    Latest-check: the latest check if it failed, any failing status, schedule
+    at the check time itself.
     """
     checks, registry = _inputs(spark, folder)
     ev = evaluate(spark, checks, registry)
@@ -504,7 +505,7 @@ def verdict_drift_from_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spec_verdict(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
-    """The requirement note's procedure for one day.
+    """The latest-check procedure for one day, as an exists-query and an anti-join.
 
     1. Any check at all since the day began (no join, no upper bound)?
     2. Registered rows since then that failed and are the latest check of
