@@ -6,11 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gapwatch import schemas as S
 
 from gapwatch.streaming.sources import check_log_stream, read_if_exists, run_until_caught_up
 from gapwatch.workspace import run_folder
 
 TABLE_COLUMNS = ["check_id", "tbl_name", "status", "check_date", "note", "data_non_exists_time", "loaded_at", "check_day"]
+TABLE_SCHEMA = T.StructType(S.CHECK_LOG_SCHEMA.fields + [T.StructField("check_day", T.DateType())])
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str) -> None:
@@ -22,7 +26,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
     finds its rows already present and appends nothing.
     """
     rows = batch.dropDuplicates(["check_id"]).withColumn("check_day", F.to_date("check_date")).select(*TABLE_COLUMNS)
-    existing = read_if_exists(spark, table)
+    existing = read_if_exists(spark, table, TABLE_SCHEMA)
     if existing is not None:
         days = rows.select("check_day").distinct()
         dated = existing.join(days, "check_day", "left_semi")
@@ -48,7 +52,10 @@ def stream_ingest_check_log(spark: SparkSession, folder: str, base: str | None =
     """Ingest the check log as a stream and return the resulting table (one row per check_id)."""
     base = base or run_folder(spark, "stream_ingest_check_log")
     start_ingest(spark, check_log_stream(spark, folder), base)
-    return spark.read.parquet(os.path.join(base, "checks")).select(*TABLE_COLUMNS)
+    table = read_if_exists(spark, os.path.join(base, "checks"), TABLE_SCHEMA)
+    if table is None:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return table.select(*TABLE_COLUMNS)
 
 
 # --- reference SQL (DuckDB), an independent statement of the same result ---

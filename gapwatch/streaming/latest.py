@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gapwatch import schemas as S
 from gapwatch.functions.cron import cron_match_sql, with_cron_match
@@ -17,6 +18,31 @@ from gapwatch.streaming.sources import check_log_stream, read_if_exists, run_unt
 from gapwatch.workspace import run_folder
 
 
+LATEST_TYPE = T.StructType(
+    [
+        T.StructField("neg_time", T.LongType()),
+        T.StructField("status_null", T.BooleanType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("schedule_null", T.BooleanType()),
+        T.StructField("schedule", T.StringType()),
+        T.StructField("note_null", T.BooleanType()),
+        T.StructField("note", T.StringType()),
+        T.StructField("check_date", T.TimestampNTZType()),
+    ]
+)
+FINDINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("tbl_name", T.StringType()),
+        T.StructField("latest", LATEST_TYPE),
+        T.StructField("status", T.StringType()),
+        T.StructField("check_date", T.TimestampNTZType()),
+        T.StructField("schedule", T.StringType()),
+        T.StructField("schedule_result", T.StringType()),
+        T.StructField("check_day", T.DateType()),
+    ]
+)
+
+
 def _with_outputs(merged: DataFrame) -> DataFrame:
     statuses = ", ".join(f"'{s}'" for s in S.FINDING_STATUSES)
     rows = merged.selectExpr(
@@ -41,7 +67,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, registry: DataFrame, tab
     """
     fresh = C.table_days(C.all_days(batch), registry).filter("latest IS NOT NULL")
     fresh = fresh.select("check_day", "tbl_name", "latest")
-    existing = read_if_exists(spark, table)
+    existing = read_if_exists(spark, table, FINDINGS_SCHEMA)
     if existing is not None:
         days = fresh.select("check_day").distinct()
         old = existing.join(days, "check_day", "left_semi").select("check_day", "tbl_name", "latest")
@@ -66,9 +92,14 @@ def stream_latest_failure(spark: SparkSession, folder: str, base: str | None = N
         lambda df, _: upsert_batch(spark, df, registry, table)
     )
     run_until_caught_up(builder, os.path.join(base, "_checkpoint"))
-    return spark.read.parquet(table).select(
-        "check_day", "tbl_name", "status", "check_date", "schedule", "schedule_result"
-    )
+    found = read_if_exists(spark, table, FINDINGS_SCHEMA)
+    if found is None:
+        return spark.createDataFrame(
+            [],
+            "check_day date, tbl_name string, status string, check_date timestamp_ntz, schedule string, "
+            "schedule_result string",
+        )
+    return found.select("check_day", "tbl_name", "status", "check_date", "schedule", "schedule_result")
 
 
 # --- reference SQL (DuckDB), an independent statement of the same result ---

@@ -1,8 +1,10 @@
 """Streams resumed from their checkpoint end where one batch run over the whole log ends."""
 
+import datetime as dt
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -69,3 +71,35 @@ def test_days_are_emitted_once(spark, data_dir, scratch):
         rows = closing.stream_daily_verdict(spark, folder, base=base).collect()
     days = [r.check_day for r in rows]
     assert len(days) == len(set(days))
+
+
+STREAM_JOBS = [
+    closing.stream_daily_verdict,
+    closing.stream_text_alerts,
+    closing.stream_hourly_check_counts,
+    ingest.stream_ingest_check_log,
+    latest.stream_latest_failure,
+]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=[j.__name__ for j in STREAM_JOBS])
+def test_no_files_yet_gives_empty_results(spark, data_dir, scratch, job):
+    folder, _, _ = _landing(data_dir, scratch)
+    assert job(spark, folder, base=os.path.join(scratch, "state")).collect() == []
+
+
+def test_checks_that_all_land_too_late_count_for_nothing(spark, data_dir, scratch):
+    folder, cuts, _ = _landing(data_dir, scratch)
+    late = cuts[0].set_column(
+        cuts[0].schema.get_field_index("loaded_at"),
+        "loaded_at",
+        pc.add(cuts[0]["loaded_at"], pa.scalar(30 * 24 * 3600 * 10**6, pa.duration("us"))),
+    )
+    late = late.filter(pc.less(late["check_date"], pa.scalar(dt.datetime(2025, 3, 20), pa.timestamp("us"))))
+    pq.write_table(late, os.path.join(folder, "check_log-000.parquet"))
+    base = os.path.join(scratch, "state")
+    assert closing.stream_daily_verdict(spark, folder, base=base).collect() == []
+    assert closing.stream_hourly_check_counts(spark, folder, base=os.path.join(scratch, "h")).collect() == []
+    assert ingest.stream_ingest_check_log(spark, folder, base=os.path.join(scratch, "i")).count() == late.num_rows - len(
+        [x for x in late["check_id"].to_pylist()]
+    ) + len(set(late["check_id"].to_pylist()))
