@@ -90,7 +90,7 @@ def daily_text_alert(
     ev = _day_eval(spark, folder, as_of)
     alerts = A.text_alerts(ev.verdicts)
     sinks.write_outbox(sinks.outbox_rows(alerts, ev.spine, S.TEXT_CONTENT_TYPE), outbox)
-    stored = sinks.pending_messages(spark.read.parquet(outbox))
+    stored = sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
     return stored.filter(F.col("check_day") == F.lit(as_of)).select("check_day", "subject", "body")
 
 
@@ -144,7 +144,7 @@ def html_alerts_from_spine(spark: SparkSession, verdict_path: str, outbox: str,
     stored = read_verdict_json(spark, verdict_path).join(spine, "check_day", "left_semi")
     alerts = A.html_alerts(stored, FALLBACK_ALERT_DATE).select("check_day", "subject", "html")
     sinks.write_outbox(sinks.outbox_rows(alerts, spine, S.HTML_CONTENT_TYPE, body="html"), outbox)
-    written = sinks.pending_messages(spark.read.parquet(outbox))
+    written = sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
     return written.join(spine, "check_day", "left_semi").select("check_day", "subject", F.col("body").alias("html"))
 
 

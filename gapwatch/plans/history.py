@@ -102,7 +102,7 @@ def findings_history(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or os.path.join(run_folder(spark, "findings_history"), "findings")
     ev = _history(spark, folder)
     sinks.write_findings(ev.findings.select(*FINDING_COLUMNS), out)
-    return spark.read.parquet(out).select(*FINDING_COLUMNS)
+    return sinks.read_written(spark, out, sinks.FINDINGS_SCHEMA).select(*FINDING_COLUMNS)
 
 
 def _text_outbox(spark: SparkSession, folder: str, outbox: str | None, job: str) -> DataFrame:
@@ -110,7 +110,7 @@ def _text_outbox(spark: SparkSession, folder: str, outbox: str | None, job: str)
     ev = _history(spark, folder)
     alerts = A.text_alerts(ev.verdicts)
     sinks.write_outbox(sinks.outbox_rows(alerts, ev.spine, S.TEXT_CONTENT_TYPE), outbox)
-    return sinks.pending_messages(spark.read.parquet(outbox))
+    return sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
 
 
 def backfill_text_alerts(spark: SparkSession, folder: str, outbox: str | None = None) -> DataFrame:
