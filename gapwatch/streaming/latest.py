@@ -15,7 +15,7 @@ from gapwatch.functions.times import data_date_sql
 from gapwatch.operators import checks as C
 from gapwatch.sources.tables import read_registry
 from gapwatch.streaming.sources import check_log_stream, read_if_exists, run_until_caught_up
-from gapwatch.workspace import run_folder
+from gapwatch.workspace import run_folder, shared_base
 
 
 LATEST_TYPE = T.StructType(
@@ -85,6 +85,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, registry: DataFrame, tab
 
 def stream_latest_failure(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Keep the latest failure per registered table and day current while checks stream in, late ones included."""
+    shared_base(spark)  # the merge checkpoints through the session's checkpoint directory
     base = base or run_folder(spark, "stream_latest_failure")
     table = os.path.join(base, "findings")
     registry = read_registry(spark, folder)
