@@ -3,17 +3,19 @@
 The pipeline, per run day (or for every day of a range at once):
 
 1. keep checks whose ``check_date`` falls in the day (``for_days``);
-2. join the registry on the exact table name and resolve the schedule
-   (``with_registry``); unregistered tables drop out;
-3. per (day, table) keep the latest *failing* check, i.e. status not NULL
-   and not exactly ``HAS_DATA`` (``table_days`` / ``latest_failures``);
-4. keep statuses exactly ``NO_DATA`` / ``ERROR_DATA`` and label each finding
+2. per (day, table) keep the latest *failing* check, i.e. status not NULL
+   and not exactly ``HAS_DATA``, after matching the table name exactly to
+   the registry and resolving its schedule, the registry's winning over the
+   row's (``table_days`` / ``latest_failures``); unregistered tables drop out;
+3. keep statuses exactly ``NO_DATA`` / ``ERROR_DATA`` and label each finding
    MATCH or UNMATCH against its schedule at the data date, one day before
    the check (``schedule_audit``).
 
-Step 3 is an aggregate, not a window: each map task first combines its own
-rows of a (day, table) group, so a table checked every few minutes costs one
-row per task in the shuffle, however hot it is.
+Step 2 is built from aggregates, not windows: the log is first combined per
+(day, table, row schedule), each map task folding its own rows, and only
+those few rows meet the registry before the final combine per (day, table).
+A table checked every few minutes costs one row per task in the shuffle,
+however hot it is, and no join ever sees its raw rows.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from gapwatch import schemas as S
 from gapwatch.functions.cron import with_cron_match
 from gapwatch.functions.times import data_date_sql, day_start
 
+
 def is_failing(status: Column | str = "status") -> Column:
     """A failing check: status not NULL and not exactly ``HAS_DATA`` (case and spaces count)."""
     s = F.col(status) if isinstance(status, str) else status
