@@ -54,3 +54,14 @@ def test_registry_is_deduplicated_before_the_join(spark, folder):
     ev = evaluate(spark, read_check_log(spark, folder), read_registry(spark, folder))
     plan = ev.table_days._jdf.queryExecution().optimizedPlan().toString()
     assert "reg_has_null" in plan
+
+
+def test_registry_join_sees_combined_rows_only(spark, folder):
+    ev = evaluate(spark, read_check_log(spark, folder), read_registry(spark, folder))
+    lines = ev.table_days._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join Inner" in line)
+    combine = next(
+        i for i, line in enumerate(lines) if i > join and "Aggregate [check_day" in line and "data_non_exists_time" in line
+    )
+    log_scan = next(i for i, line in enumerate(lines) if "Relation" in line and "loaded_at" in line)
+    assert join < combine < log_scan
