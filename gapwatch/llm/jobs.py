@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gapwatch.llm import fingerprints, line_dedup, pieces, quality_rules, secrets, simhash, token_counts
+from gapwatch.llm import fingerprints, line_dedup, pieces, quality_rules, secrets, simhash, token_counts, toxicity
 from gapwatch.llm.texts import read_table
 from gapwatch.workspace import run_folder
 
@@ -54,3 +55,12 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality rules' measures and verdict for every document, its source taken as the host."""
     return quality_rules.judged(read_table(spark, folder, "documents"), host_column="source")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the labels is held out to judge it by."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(documents, read_table(spark, folder, "labels").filter(~held_out))
+    scores = toxicity.toxicity_scores(documents, model, threshold=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_passages")

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwatch.llm.texts import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -125,8 +127,12 @@ def scan(
     texts.select("blob", F.col("todo").alias("scanned"), F.concat(*found).cast(SPANS).alias("spans")).write.mode(
         "append"
     ).parquet(os.path.join(ledger, "blobs"))
-    known = read_ledger(spark, ledger).select(F.col("blob").alias("seen"), F.array_sort("spans").alias("spans"))
-    return paths.join(known, F.col("blob") == F.col("seen")).select("path", "blob", "spans")
+    # Most blobs hold nothing; written down, the others meet a much-copied blob's paths in a join that can be split.
+    known = stored(spark, read_ledger(spark, ledger).filter(F.size("spans") > 0).select("blob", "spans"), "secret_findings")
+    known = known.select(F.col("blob").alias("seen"), F.array_sort("spans").alias("spans"))
+    return paths.join(known, F.col("blob") == F.col("seen"), "left").select(
+        "path", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
+    )
 
 
 def secret_report(
