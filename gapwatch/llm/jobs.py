@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.llm import fingerprints, line_dedup, pieces, quality_rules, secrets, simhash, token_counts, toxicity
+from gapwatch.llm import (
+    fingerprints,
+    line_dedup,
+    main_text,
+    mixing,
+    pieces,
+    quality_rules,
+    secrets,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from gapwatch.llm.texts import read_table
 from gapwatch.workspace import run_folder
 
@@ -64,3 +75,30 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents, read_table(spark, folder, "labels").filter(~held_out))
     scores = toxicity.toxicity_scores(documents, model, threshold=0.3)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_passages")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page of ``pages.parquet`` (page_id, url, html)."""
+    return main_text.main_texts(read_table(spark, folder, "pages"))
+
+
+#: Shares of tokens in the training mixture.
+MIXTURE = {"clean": 0.88, "poor": 0.10, "toxic": 0.02}
+
+
+def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled table (doc_id, quality, toxic) as domains: toxic, else poor or clean by quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
+    return read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document goes into a mixture of mostly clean text."""
+    return mixing.mixture_rates(read_table(spark, folder, "documents"), labelled_domains(spark, folder), MIXTURE)
+
+
+def with_lengths(documents: DataFrame) -> DataFrame:
+    """The same rows with n_chars, if there is such a column, counted anew."""
+    if "n_chars" not in documents.columns:
+        return documents
+    return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
