@@ -144,9 +144,11 @@ def near_duplicates(
     prints = fingerprints(documents, shingle, id_column, text_column)
     nodes = prints.groupBy("bits").agg(F.min("id").alias("node"))
     roots = components(links(nodes.filter(F.col("node").isNotNull()), distance)).withColumnRenamed("node", "linked")
+    # Written down, a group meets the rows of a much-copied fingerprint in a join that can be split.
     groups = nodes.join(roots, F.col("node") == F.col("linked"), "left").select(
         F.col("bits").alias("its_bits"), F.coalesce("root", "node").alias("component_id")
     )
+    groups = stored(documents.sparkSession, groups, "simhash_groups")
     return prints.join(groups, F.col("bits") == F.col("its_bits"), "left").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
