@@ -96,7 +96,14 @@ def day_match_sql(schedule: str, day: str) -> str:
 
 def item_is_valid(item: Column) -> Column:
     """True for an ASCII-digit integer or an ``a-b`` range with a <= b."""
-    return item.rlike(_NUMBER) | (item.rlike(_RANGE) & (item_low(item) <= item_high(item)))
+
+    def by_size(digits: Column) -> Column:
+        """Orders numbers of any length: without leading zeros, a longer one is larger."""
+        plain = F.regexp_replace(digits, "^0+(?=[0-9])", "")
+        return F.struct(F.length(plain).alias("length"), plain.alias("digits"))
+
+    low, high = F.substring_index(item, "-", 1), F.substring_index(item, "-", -1)
+    return item.rlike(_NUMBER) | (item.rlike(_RANGE) & (by_size(low) <= by_size(high)))
 
 
 def bounded_int(digits: Column) -> Column:
@@ -158,16 +165,6 @@ def with_cron_match(df, schedule: str, ts: str, out: str, result: str | None = N
     return df.withColumn(helper, F.expr(fields_sql(schedule))).withColumn(out, F.expr(expr)).drop(helper)
 
 
-def cron_match_fields(fields: str, ts: str) -> Column:
-    """``cron_match`` on a schedule already split by ``cron_fields`` into column ``fields``."""
-    return F.expr(match_on_fields_sql(fields, ts))
-
-
-def cron_day_match(schedule: str, day: str) -> Column:
-    """Do the day-of-month, month and weekday fields of ``schedule`` accept the date ``day``?"""
-    return F.expr(day_match_sql(schedule, day))
-
-
 def cron_match_sql(schedule: str, ts: str) -> str:
     """The same matching rule as DuckDB SQL text, for reference queries in tests.
 

@@ -89,9 +89,8 @@ def data_date(check_date: Column | str, lag_days: int = 1) -> Column:
     return c if lag_days == 0 else F.timestamp_add("DAY", F.lit(-lag_days), c)
 
 
-EPOCH_TEXT = "1970-01-01 00:00:00"
-
-
 def micros_since_epoch(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), _col(ts))
+    c = _col(ts)
+    minutes = (F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

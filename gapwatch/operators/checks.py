@@ -40,9 +40,12 @@ def for_days(checks: DataFrame, start: dt.date, end: dt.date | None = None) -> D
     """Checks with ``start 00:00 <= check_date < (end or start) + 1 day``, plus ``check_day``.
 
     The bounds are literals on the bare column, so the filter reaches the
-    Parquet scan (and partition pruning when the log is stored by day).
+    Parquet scan.  A log stored by ``check_day`` is filtered by that column
+    too, so only the days' own folders are read.
     """
     end = end or start
+    if "check_day" in checks.columns:
+        checks = checks.filter(F.col("check_day").between(F.lit(start), F.lit(end)))
     lo = day_start(start)
     hi = day_start(end + dt.timedelta(days=1))
     return checks.filter((F.col("check_date") >= lo) & (F.col("check_date") < hi)).withColumn(
@@ -52,6 +55,8 @@ def for_days(checks: DataFrame, start: dt.date, end: dt.date | None = None) -> D
 
 def since_day(checks: DataFrame, start: dt.date) -> DataFrame:
     """Checks from ``start`` 00:00 on, with no upper bound (future-dated rows included)."""
+    if "check_day" in checks.columns:
+        checks = checks.filter(F.col("check_day") >= F.lit(start))
     return checks.filter(F.col("check_date") >= day_start(start))
 
 
@@ -108,10 +113,12 @@ def with_registry(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
 
 # Ordering struct whose minimum is the latest failing check: greatest
 # check_date first, then smallest status, schedule and note (NULLs last,
-# byte order).  The time enters negated as microseconds since 1970.  The
+# byte order).  The time enters negated, as microseconds since 1970 put
+# together from its parts: timestampdiff would go by the session's time zone.  The
 # schedule is added once it is resolved against the registry.
 PARTIAL_KEY_SQL = """named_struct(
-    'neg_time', -timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', check_date),
+    'neg_time', -((unix_date(to_date(check_date)) * 24L + hour(check_date)) * 3600000000
+                  + minute(check_date) * 60000000 + CAST(extract(SECOND FROM check_date) * 1000000 AS BIGINT)),
     'status_null', status IS NULL, 'status', status,
     'note_null', note IS NULL, 'note', note,
     'check_date', check_date)"""

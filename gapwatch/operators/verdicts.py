@@ -100,7 +100,7 @@ def no_input_verdict(spark: SparkSession, day: dt.date) -> DataFrame:
         "check_day",
         F.lit(S.OK).alias("status"),
         F.lit(S.NO_INPUT).alias("reason"),
-        F.lit(S.MESSAGE_NO_INPUT).alias("message"),
+        F.lit(S.MESSAGE_NO_INPUT.format(day=day)).alias("message"),
         empty.alias("no_data_tables"),
         empty.alias("error_data_tables"),
     )

@@ -21,7 +21,7 @@ from gapwatch.operators.documents import current_versions, parse_verdicts
 from gapwatch.plans.core import evaluate
 from gapwatch.sources import sinks
 from gapwatch.sources.files import read_verdict_json
-from gapwatch.sources.tables import read_check_log, read_optional, read_registry, read_verdict_docs
+from gapwatch.sources.tables import read_optional, read_verdict_docs
 from gapwatch.workspace import run_folder
 
 # Run day of the daily jobs when the caller names none (a Monday).
@@ -31,7 +31,11 @@ FALLBACK_ALERT_DATE = dt.date(2025, 6, 1)
 
 
 def _day_eval(spark: SparkSession, folder: str, as_of: dt.date, **kw):
-    return evaluate(spark, read_check_log(spark, folder), read_registry(spark, folder), as_of, **kw)
+    """Evaluate one day.  Without a log there is nothing to find; without a registry every logged table is monitored."""
+    checks = read_optional(spark, folder, "check_log")
+    if checks is None:
+        checks = spark.createDataFrame([], S.CHECK_LOG_SCHEMA)
+    return evaluate(spark, checks, read_optional(spark, folder, "monitored_tables"), as_of, **kw)
 
 
 def latest_failure_per_table(spark: SparkSession, folder: str, as_of: dt.date = RUN_DAY) -> DataFrame:
@@ -85,7 +89,10 @@ def daily_text_alert(
 
     The outbox partition of the day is replaced on every run; a day that no
     longer alerts gets a CLEARED row that withdraws the earlier message.
+    Without any check log nothing is sent and the outbox stays as it is.
     """
+    if read_optional(spark, folder, "check_log") is None:
+        return spark.createDataFrame([], "check_day date, subject string, body string")
     outbox = outbox or os.path.join(run_folder(spark, "daily_text_alert"), "outbox")
     ev = _day_eval(spark, folder, as_of)
     alerts = A.text_alerts(ev.verdicts)
@@ -128,11 +135,11 @@ def checked_html_alert(
     """The recommended variant end to end: check the day, store the verdict, alert from the stored copy.
 
     The alert step reads only the stored verdict, so it can be rerun alone.
+    Without any check log the verdict is NO_INPUT and nothing is sent.
     """
     out = out or run_folder(spark, "checked_html_alert")
     verdict_path = os.path.join(out, "verdicts")
-    ev = _day_eval(spark, folder, as_of)
-    sinks.write_verdicts(ev.verdicts, verdict_path)
+    daily_verdict(spark, folder, as_of, verdict_path)
     return html_alerts_from_spine(spark, verdict_path, os.path.join(out, "outbox"), V.day_spine(spark, as_of))
 
 

@@ -48,15 +48,14 @@ def _weekday(day) -> F.Column:
     return F.dayofweek(F.date_sub(day, 1)) % 7
 
 
-def with_features(days: DataFrame, window: int = RECENT_WINDOW_DAYS, include_current: bool = False) -> DataFrame:
-    """Add the features of each row from the table's earlier days (or up to and including it)."""
-    end = 0 if include_current else -1
+def with_features(days: DataFrame, window: int = RECENT_WINDOW_DAYS) -> DataFrame:
+    """Add the features of each row from the table's earlier days."""
     by_table = Window.partitionBy("tbl_name").orderBy("check_day")
-    recent = by_table.rowsBetween(end - window + 1, end)
+    recent = by_table.rowsBetween(-window, -1)
     same_weekday = Window.partitionBy("tbl_name", "weekday").orderBy("check_day").rowsBetween(
-        Window.unboundedPreceding, end
+        Window.unboundedPreceding, -1
     )
-    last = F.lag("alerted", 1).over(by_table) if not include_current else F.col("alerted")
+    last = F.lag("alerted", 1).over(by_table)
     rate = F.avg("alerted").over(same_weekday)
     return (
         days.withColumn("weekday", _weekday(F.col("check_day")))
@@ -97,22 +96,32 @@ def score(features: DataFrame, model: DataFrame, base: float) -> DataFrame:
 def failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, the probability that it alerts on the day after the log ends."""
     ev = evaluate(spark, read_check_log(spark, folder), read_registry(spark, folder))
-    days = labelled_days(ev.table_days, ev.findings)
-    history = with_features(days)
-    base = base_rate(history)
-    model = fit(history, base)
-    state = with_features(days, include_current=True)
-    last = Window.partitionBy("tbl_name").orderBy(F.desc("check_day"))
-    latest = state.withColumn("rn", F.row_number().over(last)).filter("rn = 1").drop("rn")
-    end = days.agg(F.max("check_day")).first()[0]
-    return score(latest, model, base).select(
-        "tbl_name",
-        F.date_add(F.lit(end), 1).alias("forecast_day"),
-        F.round("alert_probability", 6).alias("alert_probability"),
-        "alerted_last_day",
-        "recent_alert_days",
-        F.round("weekday_rate", 6).alias("weekday_rate"),
-    )
+    return forecast(labelled_days(ev.table_days, ev.findings))
+
+
+def forecast(days: DataFrame) -> DataFrame:
+    """Score the day after the last of ``days`` (labelled_days) for every table.
+
+    The forecast day enters as one more row per table and gets its features,
+    its weekday among them, from the same code as the rows that are learned from.
+    """
+    days = days.persist()
+    try:
+        end = days.agg(F.max("check_day")).first()[0]
+        ahead = days.select("tbl_name").distinct().select("tbl_name", F.date_add(F.lit(end), 1).alias("check_day"), F.lit(0).alias("alerted"))
+        rows = with_features(days.unionByName(ahead))
+        past = rows.filter(F.col("check_day") <= F.lit(end))
+        base = base_rate(past)
+        return score(rows.filter(F.col("check_day") > F.lit(end)), fit(past, base), base).select(
+            "tbl_name",
+            F.col("check_day").alias("forecast_day"),
+            F.round("alert_probability", 6).alias("alert_probability"),
+            "alerted_last_day",
+            "recent_alert_days",
+            F.round("weekday_rate", 6).alias("weekday_rate"),
+        )
+    finally:
+        days.unpersist()
 
 
 def holdout_scores(spark: SparkSession, checks: DataFrame, registry: DataFrame, holdout_days: int = 14) -> dict:

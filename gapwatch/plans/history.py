@@ -36,7 +36,7 @@ from gapwatch.plans.sql_parts import (
 from gapwatch.functions.cron import cron_match_sql
 from gapwatch.sources import sinks
 from gapwatch.sources.files import read_verdict_json
-from gapwatch.sources.tables import read_check_log, read_registry
+from gapwatch.sources.tables import read_check_log, read_optional, read_registry
 from gapwatch.workspace import run_folder
 
 FINDING_COLUMNS = [
@@ -53,7 +53,8 @@ def _empty() -> F.Column:
 
 
 def _inputs(spark: SparkSession, folder: str):
-    return read_check_log(spark, folder), read_registry(spark, folder)
+    """The log, and the registry if there is one; without it every logged table is monitored."""
+    return read_check_log(spark, folder), read_optional(spark, folder, "monitored_tables")
 
 
 def _history(spark: SparkSession, folder: str, **kw):
@@ -90,19 +91,20 @@ def backfill_verdicts(
         ev = evaluate(spark, checks, registry, start, end or start)
     ev.table_days.persist()
     try:
-        sinks.write_findings(ev.findings.select(*FINDING_COLUMNS, "note"), os.path.join(out, "findings"))
+        sinks.write_findings(ev.findings.select(*FINDING_COLUMNS, "note"), ev.spine, os.path.join(out, "findings"))
         sinks.write_verdicts(ev.verdicts, os.path.join(out, "verdicts"))
     finally:
         ev.table_days.unpersist()
-    return read_verdict_json(spark, os.path.join(out, "verdicts")).select(*V.VERDICT_COLUMNS)
+    stored = read_verdict_json(spark, os.path.join(out, "verdicts"))
+    return stored.join(ev.spine, "check_day", "left_semi").select(*V.VERDICT_COLUMNS)
 
 
 def findings_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every day's findings with their schedule outcome, written as a table partitioned by day."""
     out = out or os.path.join(run_folder(spark, "findings_history"), "findings")
     ev = _history(spark, folder)
-    sinks.write_findings(ev.findings.select(*FINDING_COLUMNS), out)
-    return sinks.read_written(spark, out, sinks.FINDINGS_SCHEMA).select(*FINDING_COLUMNS)
+    sinks.write_findings(ev.findings.select(*FINDING_COLUMNS), ev.spine, out)
+    return sinks.read_findings(spark, out).join(ev.spine, "check_day", "left_semi").select(*FINDING_COLUMNS)
 
 
 def _text_outbox(spark: SparkSession, folder: str, outbox: str | None, job: str) -> DataFrame:
@@ -110,7 +112,8 @@ def _text_outbox(spark: SparkSession, folder: str, outbox: str | None, job: str)
     ev = _history(spark, folder)
     alerts = A.text_alerts(ev.verdicts)
     sinks.write_outbox(sinks.outbox_rows(alerts, ev.spine, S.TEXT_CONTENT_TYPE), outbox)
-    return sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
+    stored = sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
+    return stored.join(ev.spine, "check_day", "left_semi")
 
 
 def backfill_text_alerts(spark: SparkSession, folder: str, outbox: str | None = None) -> DataFrame:
@@ -134,8 +137,7 @@ def backfill_html_alerts(spark: SparkSession, folder: str, out: str | None = Non
     verdict_path = os.path.join(out, "verdicts")
     ev = _history(spark, folder)
     sinks.write_verdicts(ev.verdicts, verdict_path)
-    spine = read_verdict_json(spark, verdict_path).select("check_day")
-    return html_alerts_from_spine(spark, verdict_path, os.path.join(out, "outbox"), spine)
+    return html_alerts_from_spine(spark, verdict_path, os.path.join(out, "outbox"), ev.spine)
 
 
 def optional_registry_verdicts(spark: SparkSession, folder: str) -> DataFrame:

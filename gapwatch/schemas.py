@@ -108,7 +108,7 @@ NO_CHECKS_ITEM_PHRASE = "No data quality check records found"
 MESSAGE_NO_CHECKS = "Spark phát hiện chưa có dữ liệu kiểm tra table trong ngày {day}"
 MESSAGE_PROBLEM = "TH2: Spark phát hiện vấn đề dữ liệu trong ngày {day}"
 MESSAGE_COMPLETE = "Dữ liệu trong ngày đã đủ - {day}"
-MESSAGE_NO_INPUT = "No data file"
+MESSAGE_NO_INPUT = "No check log was delivered for {day}"
 
 TEXT_SUBJECT_NO_CHECKS = "[DWH_ALERT][TH1] Chưa có dữ liệu kiểm tra table trong ngày {day}"
 TEXT_BODY_NO_CHECKS = "TH1: Spark phát hiện chưa có dữ liệu kiểm tra table trong ngày {day}."

@@ -23,7 +23,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
     A re-delivered check has the same check_id and check_date as its first
     copy, so it can only collide within its own day partition: the anti-join
     reads just the partitions of the days in the batch.  Replaying a batch
-    finds its rows already present and appends nothing.
+    finds its rows already present and appends nothing.  The quarantine is
+    written first and takes each check once, so a run that stops in between
+    leaves no row out and doubles none.
     """
     rows = batch.dropDuplicates(["check_id"]).withColumn("check_day", F.to_date("check_date")).select(*TABLE_COLUMNS)
     existing = read_if_exists(spark, table, TABLE_SCHEMA)
@@ -35,8 +37,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
         rows = rows.join(seen, "check_id", "left_anti")
     rows = rows.persist()
     try:
+        undated = rows.filter(F.col("check_date").isNull()).drop("check_day")
+        held = read_if_exists(spark, quarantine, S.CHECK_LOG_SCHEMA)
+        if held is not None:
+            undated = undated.join(held.select("check_id"), "check_id", "left_anti").select(*S.CHECK_LOG_SCHEMA.names)
+        undated.write.mode("append").parquet(quarantine)
         rows.write.mode("append").partitionBy("check_day").parquet(table)
-        rows.filter(F.col("check_date").isNull()).drop("check_day").write.mode("append").parquet(quarantine)
     finally:
         rows.unpersist()
 

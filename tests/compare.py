@@ -15,7 +15,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
+        if os.path.isfile(path):
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 

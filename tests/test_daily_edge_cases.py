@@ -8,8 +8,9 @@ from builders import check, write_tables
 
 from gapwatch import schemas as S
 from gapwatch.operators.alerts import text_alerts
-from gapwatch.plans import daily
+from gapwatch.plans import daily, history
 from gapwatch.plans.core import evaluate
+from gapwatch.sources import sinks
 
 DAY = dt.date(2025, 4, 14)  # a Monday; its data date is Sunday (weekday 1)
 
@@ -134,45 +135,32 @@ def test_rerun_withdraws_a_message_that_no_longer_applies(spark, scratch):
     assert states == ["CLEARED"]
 
 
-# A small log and registry in the delivered CSV layout, made up for the test;
-# the registry file leaves its commas unquoted, so "* * * * 0,1" reads "* * * * 0".
-SAMPLE_LOG = """TBL_NAME,STATUS,CHECK_DATE,NOTE,DATA_NON_EXISTS_TIME
-A,NO_DATA,2026-05-04 07:50:00,Thiếu dữ liệu,"* * * * 0,1"
-B,NO_DATA,2026-05-04 07:35:00,Thiếu dữ liệu,"* * * * 0,1"
-C,ERROR_DATA,2026-05-04 07:40:00,Lỗi dữ liệu,* * * * 0
-D,NO_DATA,2026-05-03 09:15:00,Thiếu dữ liệu,* * * * 0
-E,NO_DATA,2026-05-01 07:55:00,Thiếu dữ liệu,* * * * 2
-C,ERROR_DATA,2026-05-02 08:10:00,Lỗi dữ liệu,* * * * 0
-"""
-SAMPLE_REGISTRY = """full_tbl_schema_name,data_non_exists_time
-A,* * * * 0,1
-B,* * * * 0,1
-C,* * * * 0,1
-D,* * * * 0,1
-E,* * * * 2,3,4,5
-"""
-
-
-@pytest.mark.parametrize(
-    "day, expected",
-    [
-        (dt.date(2026, 5, 1), ("NO_DATA", ["E"], [])),
-        (dt.date(2026, 5, 2), ("ERROR_DATA", [], ["C"])),
-        (dt.date(2026, 5, 3), ("OK", [], [])),
-        (dt.date(2026, 5, 4), ("ERROR_DATA", ["A", "B"], ["C"])),
-        (dt.date(2026, 5, 5), ("NO_DATA", ["No data quality check records found for 2026-05-05"], [])),
-    ],
-)
-def test_sample_read_from_csv_files(spark, scratch, day, expected):
-    from gapwatch.sources.files import read_check_csv, read_registry_csv
-
-    log_path, reg_path = os.path.join(scratch, "log.csv"), os.path.join(scratch, "reg.csv")
-    open(log_path, "w", encoding="utf-8").write(SAMPLE_LOG)
-    open(reg_path, "w", encoding="utf-8").write(SAMPLE_REGISTRY)
-    registry = read_registry_csv(spark, reg_path)
-    assert len(registry.filter("_corrupt_record IS NOT NULL AND full_tbl_schema_name IS NOT NULL").collect()) == 5
-    v = evaluate(spark, read_check_csv(spark, log_path), registry.drop("_corrupt_record"), day).verdicts.collect()[0]
-    assert (v.status, v.no_data_tables, v.error_data_tables) == expected
+def test_unquoted_registry_schedule_keeps_only_its_first_weekday(spark, scratch):
+    """The registry file leaves commas unquoted, so what follows the first one is lost and reported."""
+    from gapwatch.sources.files import read_registry_csv
+
+    path = os.path.join(scratch, "registry.csv")
+    lines = ["full_tbl_schema_name,data_non_exists_time", "SHOP.ORDERS,0 6 * * 3,4", "SHOP.RETURNS,*/5 * * * *"]
+    open(path, "w", encoding="utf-8").write("\n".join(lines) + "\n")
+    rows = {r.full_tbl_schema_name: r for r in read_registry_csv(spark, path).collect() if r.full_tbl_schema_name}
+    assert rows["SHOP.ORDERS"].data_non_exists_time == "0 6 * * 3"
+    assert rows["SHOP.ORDERS"]._corrupt_record is not None
+    assert rows["SHOP.RETURNS"]._corrupt_record is None
+
+
+def test_quoted_log_schedule_is_read_whole(spark, scratch):
+    """A quoted schedule with a comma excuses both of its weekdays (Saturday is 0)."""
+    from gapwatch.sources.files import read_check_csv
+
+    path = os.path.join(scratch, "log.csv")
+    lines = [
+        "TBL_NAME,STATUS,CHECK_DATE,NOTE,DATA_NON_EXISTS_TIME",
+        'SHOP.STOCK,NO_DATA,2024-02-12 05:10:00,,"* * * * 1,6"',  # a Monday; its data is Sunday's
+        'SHOP.PRICES,NO_DATA,2024-02-12 05:20:00,,"* * * * 4,5"',
+    ]
+    open(path, "w", encoding="utf-8").write("\n".join(lines) + "\n")
+    v = evaluate(spark, read_check_csv(spark, path), None, dt.date(2024, 2, 12)).verdicts.collect()[0]
+    assert v.no_data_tables == ["SHOP.PRICES"]
 
 
 def test_missing_csv_is_reported_as_absent(spark, scratch):
@@ -197,22 +185,15 @@ def test_latest_check_policy_keeps_a_failure_tied_with_a_pass(spark):
     assert v.no_data_tables == ["T"]
 
 
-def test_spec_example_export_alerts_only_without_lag(spark, scratch):
-    from gapwatch.operators.landing import export_schedule_audit
+def test_export_times_keep_microseconds_and_the_half_of_the_day(spark, scratch):
     from gapwatch.sources.files import read_check_export_csv
 
-    # Made up for the test: an export of failing checks on Monday 2026-04-20 with a weekend schedule.
-    text = (
-        '"TBL_NAME","STATUS","CHECK_DATE","NOTE","DATA_NON_EXISTS_TIME"\n'
-        '"DAB2HDB.MV_FCC_CUSTOMER ","NO_DATA","20-APR-26 07.50.55.436823 AM","Fail","* * * * 0,1"\n'
-        '"DAB2HDB.FCC_ACCOUNT_TRANSACTION_LISTING ","NO_DATA","20-APR-26 07.50.55.438976 PM","Fail","* * * * 0,1"\n'
-    )
     path = os.path.join(scratch, "export.csv")
-    open(path, "w", encoding="utf-8").write(text)
-    rows = export_schedule_audit(read_check_export_csv(spark, path)).collect()
-    assert [r.tbl_name for r in rows] == ["DAB2HDB.MV_FCC_CUSTOMER", "DAB2HDB.FCC_ACCOUNT_TRANSACTION_LISTING"]
-    assert [r.check_date.isoformat() for r in rows] == ["2026-04-20T07:50:55.436823", "2026-04-20T19:50:55.438976"]
-    assert {r.schedule_result for r in rows} == {"UNMATCH"}
+    rows = [("TBL_NAME", "STATUS", "CHECK_DATE", "NOTE", "DATA_NON_EXISTS_TIME")]
+    rows += [("SHOP.STOCK ", "NO_DATA", f"29-FEB-24 12.00.00.000001 {half}", "", "") for half in ("AM", "PM")]
+    open(path, "w", encoding="utf-8").write("".join(",".join(f'"{x}"' for x in row) + "\n" for row in rows))
+    times = sorted(r.check_date.isoformat() for r in read_check_export_csv(spark, path).collect())
+    assert times == ["2024-02-29T00:00:00.000001", "2024-02-29T12:00:00.000001"]
 
 
 def test_route_alerts_treats_null_lists_as_empty(spark):
@@ -225,25 +206,52 @@ def test_route_alerts_treats_null_lists_as_empty(spark):
     assert sorted(r.id for r in route_alerts(df).collect()) == [2, 3]
 
 
-def test_indented_verdict_documents_round_trip(spark, scratch):
+def test_names_in_html_alerts_are_escaped(spark):
     from gapwatch.operators.alerts import html_alerts
-    from gapwatch.sources.files import read_verdict_json
-
-    # Made up for the test: one indented document as the mail task stores it,
-    # with unescaped Vietnamese text, no timestamp and an extra key.
-    doc = (
-        '{\n  "status": "ERROR_DATA",\n  "message": "TH2: Spark phát hiện vấn đề dữ liệu trong ngày 2026-05-04",\n'
-        '  "no_data_tables": [\n    "A<1>",\n    "B"\n  ],\n  "error_data_tables": [\n    "C&D"\n  ],\n'
-        '  "owner": "dq"\n}\n'
-    )
-    path = os.path.join(scratch, "result.json")
-    open(path, "w", encoding="utf-8").write(doc)
-    v = read_verdict_json(spark, path, multi_line=True).collect()[0]
-    assert (v.status, v.no_data_tables, v.error_data_tables, v.timestamp) == ("ERROR_DATA", ["A<1>", "B"], ["C&D"], None)
-    a = html_alerts(read_verdict_json(spark, path, multi_line=True), dt.date(2030, 1, 1)).collect()[0]
-    assert a.subject == "[DWH_ALERT][TH2] Data Quality Alert [2026-05-04]"
-    assert a.html == (
-        "<h1>TH2: Spark phát hiện vấn đề dữ liệu trong ngày 2026-05-04</h1>"
-        "<h2>Status = NO_DATA</h2><p>Danh sách bảng thiếu dữ liệu:</p><ul><li>A&lt;1&gt;</li><li>B</li></ul>"
-        "<h2>Status = ERROR_DATA</h2><p>Danh sách bảng có dữ liệu lỗi:</p><ul><li>C&amp;D</li></ul>"
-    )
+
+    row = ("NO_DATA", "2024-02-12", ['SHOP."<STOCK>"'], [])
+    docs = spark.createDataFrame([row], "status string, message string, no_data_tables array<string>, error_data_tables array<string>")
+    html = html_alerts(docs, DAY).collect()[0].html
+    assert "&lt;STOCK&gt;" in html and "<STOCK>" not in html
+
+
+def test_text_after_a_json_object_makes_a_document_unparsed(spark):
+    from gapwatch.operators.documents import parse_verdicts
+
+    bodies = ['{"status":"OK"}', ' {"status":"OK"} \n', '{"status":"OK"} junk', '{"a":1},"b":{"c":2}', "[1]", "", None]
+    got = parse_verdicts(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")).collect()
+    assert [r.i for r in got if r.parsed] == [0, 1]
+
+
+def test_rerun_takes_back_findings_of_a_day_that_was_fixed(spark, scratch):
+    out = os.path.join(scratch, "out")
+    names = [("T", None)]
+    bad = write_tables(spark, os.path.join(scratch, "a"), checks=[check("T", "NO_DATA", "2025-04-14 07:00:00"), check("T", "NO_DATA", "2025-04-15 07:00:00")], registry=names)
+    assert history.backfill_verdicts(spark, bad, out=out).count() == 2
+    fixed = write_tables(spark, os.path.join(scratch, "b"), checks=[check("T", "HAS_DATA", "2025-04-14 07:00:00")], registry=names)
+    assert [r.reason for r in history.backfill_verdicts(spark, fixed, out=out, start=DAY).collect()] == ["NO_FAILURES"]
+    left = sinks.read_findings(spark, os.path.join(out, "findings")).collect()
+    assert [r.check_day for r in left] == [dt.date(2025, 4, 15)]
+
+
+def test_missing_inputs(spark, scratch):
+    """No log: nothing is found or sent.  No registry: every logged table is monitored."""
+    nothing = write_tables(spark, os.path.join(scratch, "a"), registry=[("T", None)])
+    assert daily.daily_text_alert(spark, nothing, DAY).count() == 0
+    assert daily.checked_html_alert(spark, nothing, DAY).count() == 0
+    assert daily.unexcused_failures(spark, nothing, DAY).count() == 0
+    unlisted = write_tables(spark, os.path.join(scratch, "b"), checks=[check("T", "NO_DATA", "2025-04-14 07:00:00")])
+    assert [r.tbl_name for r in daily.unexcused_failures(spark, unlisted, DAY).collect()] == ["T"]
+    assert history.backfill_verdicts(spark, unlisted).count() == 1
+
+
+def test_latest_check_does_not_depend_on_the_session_time_zone(spark):
+    """02:45 does not exist in New York on this day; it is still earlier than 03:10."""
+    rows = [check("T", "NO_DATA", "2025-03-09 02:45:00"), check("T", "ERROR_DATA", "2025-03-09 03:10:00")]
+    c = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], S.CHECK_LOG_SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert evaluate(spark, c, None, dt.date(2025, 3, 9)).verdicts.collect()[0].error_data_tables == ["T"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -31,3 +31,17 @@ def test_features_use_only_earlier_days(spark):
     assert [r.alerted_last_day for r in got] == [0, 1, 1, 0]
     assert [r.recent_alert_days for r in got] == [0, 1, 2, 2]
 
+
+
+def test_forecast_is_for_the_next_day_not_the_last_one(spark):
+    """Tables that alert every Monday are likely to alert on a Monday and unlikely to on a Tuesday."""
+    start = dt.date(2025, 3, 3)  # a Monday
+    rows = [(f"T{t}", start + dt.timedelta(days=i), int(i % 7 == 0)) for t in range(8) for i in range(57)]
+    chance = {}
+    for last in (55, 56):  # the log ends on a Sunday, then on a Monday
+        known = [r for r in rows if r[1] <= start + dt.timedelta(days=last)]
+        days = spark.createDataFrame(known, "tbl_name string, check_day date, alerted int")
+        got = forecast.forecast(days).collect()
+        assert {r.forecast_day for r in got} == {start + dt.timedelta(days=last + 1)}
+        chance[last] = min(r.alert_probability for r in got), max(r.alert_probability for r in got)
+    assert chance[55][0] > 0.5 > 0.2 > chance[56][1]

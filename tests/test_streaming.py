@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from compare import diff, duck
+from pyspark.sql import functions as F
 
 from gapwatch.streaming import closing, ingest, latest
 
@@ -63,6 +64,18 @@ def test_restart_gives_the_batch_result(spark, data_dir, scratch, job, sql):
     assert not problem, problem
 
 
+@pytest.mark.parametrize("layout", ["directory", "by_day"])
+@pytest.mark.parametrize("job, sql", [(closing.stream_daily_verdict, closing.STREAM_DAILY_VERDICT_SQL), (closing.stream_hourly_check_counts, closing.STREAM_HOURLY_CHECK_COUNTS_SQL)])
+def test_log_stored_as_a_directory_of_files(spark, data_dir, scratch, layout, job, sql):
+    """However the log's rows are spread over files, the stream ends where the batch does."""
+    folder, _, log = _landing(data_dir, scratch)
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "check_log.parquet")).repartition(3, "check_id")
+    writer = rows.withColumn("day", F.to_date("check_date")).write.partitionBy("day") if layout == "by_day" else rows.write
+    writer.parquet(os.path.join(folder, "check_log.parquet"))
+    problem = diff(job(spark, folder, base=os.path.join(scratch, "state")).collect(), _reference(folder, log).sql(sql).fetchall())
+    assert not problem, problem
+
+
 def test_days_are_emitted_once(spark, data_dir, scratch):
     folder, cuts, _ = _landing(data_dir, scratch)
     base = os.path.join(scratch, "state")
