@@ -117,8 +117,8 @@ def with_registry(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
 # together from its parts: timestampdiff would go by the session's time zone.  The
 # schedule is added once it is resolved against the registry.
 PARTIAL_KEY_SQL = """named_struct(
-    'neg_time', -((unix_date(to_date(check_date)) * 24L + hour(check_date)) * 3600000000
-                  + minute(check_date) * 60000000 + CAST(extract(SECOND FROM check_date) * 1000000 AS BIGINT)),
+    'neg_time', -((unix_date(to_date(check_date)) * 24L + hour(check_date)) * 3600000000L
+                  + minute(check_date) * 60000000L + CAST(extract(SECOND FROM check_date) * 1000000 AS BIGINT)),
     'status_null', status IS NULL, 'status', status,
     'note_null', note IS NULL, 'note', note,
     'check_date', check_date)"""
