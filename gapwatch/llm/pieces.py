@@ -22,12 +22,12 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-from gapwatch.llm.texts import measured
+from gapwatch.llm.texts import measured, measured_rows
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-KEPT_WORDS = 400_000
-KEPT_PAIRS = 300_000
+KEPT_WORDS = 300_000
+KEPT_PAIRS = 200_000
 LONGEST_KEPT = 40
 LONG_TEXT = 1_000_000
 
@@ -201,8 +201,8 @@ def encoded(
         ids, decoded = coder(model).round_trip(text)
         return ids, ids.count(",") + bool(ids), decoded
 
-    made = measured(measure, {"ids": "string", "n_tokens": "long", "decoded": "string"}, text_column)
-    return documents.select(id_column, made.alias("made")).select(id_column, "made.*")
+    fields = {"ids": "string", "n_tokens": "long", "decoded": "string"}
+    return measured_rows(documents, id_column, text_column, measure, fields)
 
 
 def piece_digests(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,9 @@ ARROW_TYPES = {
     "binary": pa.binary(),
 }
 
+#: Rows of a batch whose texts are Python strings at the same time.
+ROWS_AT_ONCE = 200
+
 #: White space of the word rules: a blank and the control characters 9 to 13.
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -41,8 +44,11 @@ def measured(measure: Callable[[str], tuple], fields: dict[str, str], *columns:
     """
 
     def over_batch(*batch: pa.Array) -> pa.Array:
-        texts = [[text or "" for text in column.to_pylist()] for column in batch]
-        values = [measure(*row) for row in zip(*texts, strict=True)]
+        values = [
+            measure(*(text or "" for text in row))
+            for start in range(0, len(batch[0]), ROWS_AT_ONCE)
+            for row in zip(*(column.slice(start, ROWS_AT_ONCE).to_pylist() for column in batch), strict=True)
+        ]
         by_field = zip(*values, strict=True) if values else [[] for _ in fields]
         arrays = [pa.array(column, ARROW_TYPES[kind]) for column, kind in zip(by_field, fields.values(), strict=True)]
         return pa.StructArray.from_arrays(arrays, list(fields))
@@ -62,6 +68,25 @@ def measured(measure: Callable[[str], tuple], fields: dict[str, str], *columns:
     return F.arrow_udf(run, ddl)(*columns)
 
 
+def measured_rows(
+    documents: DataFrame, id_column: str, text_column: str, measure: Callable[[str], tuple], fields: dict[str, str]
+) -> DataFrame:
+    """As ``measured``, for results as long as the texts: rows of the id and the values, sent back in small batches."""
+    names = [id_column, *fields]
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                values = zip(*(measure(text or "") for text in part.column(1).to_pylist()), strict=True)
+                arrays = [pa.array(column, ARROW_TYPES[kind]) for column, kind in zip(values, fields.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names)
+
+    kind = documents.schema[id_column].dataType.simpleString()
+    schema = ", ".join(f"`{name}` {type_}" for name, type_ in {id_column: kind, **fields}.items())
+    return documents.select(id_column, text_column).mapInArrow(stream, schema)
+
+
 def stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
     """Write a table to a new folder under the shared checkpoint directory and read it back.
 
