@@ -150,15 +150,21 @@ def logistic_curve(counts: list[tuple[float, int, int]]) -> tuple[float, float]:
 
 
 def rate_of(chances: list[Column], steps: list[tuple[float, ...]]) -> Column:
-    """A document's rate after these gradient steps, from its domain probabilities alone."""
-    rate = F.lit(1.0)
-    for step in steps:
-        moves = [chance * F.lit(move) for chance, move in zip(chances, step, strict=True)]
-        rate = F.greatest(F.lit(0.0), rate - sum(moves[1:], moves[0]))
-    return rate
+    """A document's rate after these gradient steps, from its domain probabilities alone.
+
+    The steps enter as one constant array, so Spark compiles the same code however many there are.
+    """
+
+    def after(rate: Column, step: Column) -> Column:
+        moves = [chance * F.get(step, i) for i, chance in enumerate(chances)]
+        return F.greatest(F.lit(0.0), rate - sum(moves[1:], moves[0]))
+
+    written = F.lit(";".join(",".join(map(str, step)) for step in steps))
+    listed = F.transform(F.split(written, ";"), lambda step: F.split(step, ",").cast("array<double>"))
+    return F.aggregate(listed, F.lit(1.0), after) if steps else F.lit(1.0)
 
 
-def fit_rates(chances: DataFrame, domains: tuple[str, ...], targets: dict[str, float], rounds: int = 30, close: float = 1e-4) -> list[tuple[float, ...]]:
+def fit_rates(chances: DataFrame, domains: tuple[str, ...], targets: dict[str, float], rounds: int = 20, close: float = 1e-3) -> list[tuple[float, ...]]:
     """The gradient steps that take all rates from 1 to where expected domain tokens match the targets.
 
     ``chances`` has n_tokens and a probability column for each domain.
