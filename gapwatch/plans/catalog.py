@@ -33,6 +33,7 @@ JOBS = {
         history.lag_sensitivity,
         history.consecutive_alert_streaks,
         history.excused_share_by_schedule,
+        history.failure_reasons,
         history.table_reliability,
         history.weekday_failure_profile,
         history.suggest_gap_schedule,

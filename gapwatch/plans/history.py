@@ -205,8 +205,8 @@ def partial_check_days(spark: SparkSession, folder: str, min_share: float = 0.5)
     is below ``min_share`` (days with no check at all are already NO_CHECKS).
     """
     checks, registry = _inputs(spark, folder)
-    joined = C.with_registry(C.all_days(checks), registry)
-    per_day = joined.groupBy("check_day").agg(F.countDistinct("tbl_name").alias("tables_checked"))
+    checked = C.registered(C.all_days(checks).select("check_day", "tbl_name").distinct(), registry)
+    per_day = checked.groupBy("check_day").agg(F.count(F.lit(1)).alias("tables_checked"))
     median = per_day.agg(F.median("tables_checked")).first()[0]
     usual = F.lit(float(median) if median is not None else None).cast("double")
     return (
@@ -290,20 +290,37 @@ def policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _nearest(rows: DataFrame, moments: DataFrame, after: bool) -> DataFrame:
+    """The check nearest to each (day, table)'s ``moment``, after or before it, as struct ``nearest``.
+
+    At equal times the smallest status wins.  Only the moment's own hour needs
+    exact times: every other hour is reduced to its nearest check before it
+    meets the moment, so a table checked around the clock is never one key.
+    """
+    table_day = ["check_day", "tbl_name"]
+    time = micros_since_epoch("check_date")
+    order = F.struct((time if after else -time).alias("distance"), "status", "check_date")
+    rows = rows.withColumn("hour", F.hour("check_date"))
+    moments = moments.withColumn("its_hour", F.hour("moment"))
+    hours = rows.groupBy(*table_day, "hour").agg(F.min(order).alias("nearest")).join(moments, table_day)
+    same_hour = rows.join(moments.withColumnRenamed("its_hour", "hour"), [*table_day, "hour"])
+    if after:
+        hours, same_hour = hours.filter("hour > its_hour"), same_hour.filter("check_date > moment")
+    else:
+        hours, same_hour = hours.filter("hour < its_hour"), same_hour.filter("check_date < moment")
+    found = hours.select(*table_day, "nearest").union(same_hour.select(*table_day, order.alias("nearest")))
+    return found.groupBy(*table_day).agg(F.min("nearest").alias("nearest"))
+
+
 def recovered_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Alerted findings although the table passed a later check the same day."""
     checks, registry = _inputs(spark, folder)
     ev = evaluate(spark, checks, registry)
     open_ = C.unexcused(ev.findings).select("check_day", "tbl_name", "status", F.col("check_date").alias("failed_at"))
-    # Findings are registered already, so the join below keeps registered passes only.
-    passes = (
-        C.all_days(checks)
-        .filter(F.col("status") == S.HAS_DATA)
-        .select("check_day", "tbl_name", "check_date")
-        .distinct()
-    )
-    later = passes.join(open_, ["check_day", "tbl_name"]).filter(F.col("check_date") > F.col("failed_at"))
-    first = later.groupBy("check_day", "tbl_name").agg(F.min("check_date").alias("recovered_at"))
+    # Findings are registered already, so only registered passes meet one.
+    passes = C.all_days(checks).filter(F.col("status") == S.HAS_DATA)
+    first = _nearest(passes, open_.select("check_day", "tbl_name", F.col("failed_at").alias("moment")), after=True)
+    first = first.select("check_day", "tbl_name", F.col("nearest.check_date").alias("recovered_at"))
     minutes = F.floor(F.timestamp_diff("SECOND", F.col("check_date"), F.col("recovered_at")) / 60)
     return open_.withColumnRenamed("failed_at", "check_date").join(first, ["check_day", "tbl_name"]).select(
         "check_day", "tbl_name", "status", "check_date", "recovered_at", minutes.cast("bigint").alias("minutes_to_recover")
@@ -317,24 +334,15 @@ def hidden_failures(spark: SparkSession, folder: str) -> DataFrame:
     hiding = ev.candidates.filter(~F.col("status").isin(*S.FINDING_STATUSES)).select(
         "check_day", "tbl_name", F.col("status").alias("hiding_status"), F.col("check_date").alias("hid_at")
     )
-    # Candidates are registered already, so the join below keeps registered rows only.
-    real = (
-        C.all_days(checks)
-        .filter(F.col("status").isin(*S.FINDING_STATUSES))
-        .select("check_day", "tbl_name", "status", "check_date")
-        .distinct()
-    )
-    earlier = real.join(hiding, ["check_day", "tbl_name"]).filter(F.col("check_date") < F.col("hid_at"))
-    # Latest earlier real failure; at equal times ERROR_DATA sorts first.
-    best = earlier.groupBy("check_day", "tbl_name", "hiding_status").agg(
-        F.min(F.struct((-micros_since_epoch("check_date")).alias("k"), "status", "check_date")).alias("h")
-    )
-    return best.select(
+    # Candidates are registered already, so only registered failures meet one.
+    real = C.all_days(checks).filter(F.col("status").isin(*S.FINDING_STATUSES))
+    hidden = _nearest(real, hiding.select("check_day", "tbl_name", F.col("hid_at").alias("moment")), after=False)
+    return hiding.join(hidden, ["check_day", "tbl_name"]).select(
         "check_day",
         "tbl_name",
         "hiding_status",
-        F.col("h.status").alias("hidden_status"),
-        F.col("h.check_date").alias("hidden_check_date"),
+        F.col("nearest.status").alias("hidden_status"),
+        F.col("nearest.check_date").alias("hidden_check_date"),
     )
 
 
@@ -400,6 +408,22 @@ def excused_share_by_schedule(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why tables alert: the notes of unexcused failures, grouped by wording.
+
+    The reason is a note's first line with every number masked as ``#``, so
+    notes that differ only in counts or dates fall together.
+    """
+    reason = F.regexp_replace(F.substring_index("note", "\n", 1), "[0-9]+", "#")
+    alerted = C.unexcused(_history(spark, folder).findings)
+    return alerted.groupBy("status", reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.countDistinct("tbl_name").alias("tables"),
+        F.min("check_day").alias("first_day"),
+        F.max("check_day").alias("last_day"),
+    )
+
+
 def table_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Per monitored table over the whole log: days checked, failing, excused and alerted."""
     ev = _history(spark, folder)
@@ -548,6 +572,13 @@ BACKFILL_VERDICTS_SQL = VERDICTS_SQL
 
 FINDINGS_HISTORY_SQL = FINDINGS_SQL
 
+FAILURE_REASONS_SQL = f"""
+SELECT f.status, regexp_replace(split_part(l.note, chr(10), 1), '[0-9]+', '#', 'g') AS reason, count(*) AS alerts,
+       count(DISTINCT tbl_name) AS tables, min(check_day) AS first_day, max(check_day) AS last_day
+FROM ({FINDINGS_SQL}) f JOIN ({LATEST_FAILURES_SQL}) l USING (check_day, tbl_name)
+WHERE f.schedule_result = 'UNMATCH' GROUP BY ALL
+"""
+
 CHECK_PRESENCE_BY_DAY_SQL = f"""
 WITH d AS ({SPAN_SQL}),
 raw AS (SELECT CAST(check_date AS DATE) AS check_day, count(*) AS n FROM check_log GROUP BY 1),
