@@ -32,8 +32,8 @@ SUPPORT = 0.015
 #: ... and if it makes the domain so many times likelier or unlikelier (natural logarithm).
 LEAST_WEIGHT = 1.8
 SYMBOLS = "#*$%&|<>!"
-#: Weights are whole numbers in this unit, so that several domains' sums fit one long, each in its own bits.
-UNIT, SPACING, MOST_DOMAINS = 0.01, 21, 3
+#: Weights are whole numbers in this unit, so that their sums do not depend on the order of words.
+UNIT, MOST_DOMAINS = 0.01, 3
 
 
 def words(text: Column) -> Column:
@@ -59,32 +59,29 @@ class DomainModel:
 
     domains: tuple[str, ...]
     curves: tuple[tuple[float, float], ...]  # log odds from a text's summed weights: at zero, and for each unit
-    weights: str  # whole numbers joined by commas, all domains' in one; Spark folds them into a constant array
+    weights: tuple[str, ...]  # each domain's whole numbers, joined by commas; Spark folds them into constant arrays
 
     def sums(self, text: Column) -> Column:
-        """All domains' summed weights of a text, in one long."""
-        table = F.split(F.lit(self.weights), ",").cast("array<bigint>")
-        weight = lambda word: F.get(table, bucket(word))
-        return F.aggregate(words(text), weight(noise(text)), lambda so_far, word: so_far + weight(word))
-
-    def parts(self, total: Column) -> list[Column]:
-        """Each domain's own sum: the lowest bits hold the first one, with a sign; taking it out leaves the others."""
-        found = []
-        for _ in self.domains[1:]:
-            found.append(F.shiftright(F.shiftleft(total, 64 - SPACING), 64 - SPACING))
-            total = F.shiftright(total - found[-1], SPACING)
-        return found
+        """Each domain's summed weights of a text, as an array of longs."""
+
+        def summed(signs: Column) -> Column:
+            tables = [F.split(F.lit(weights), ",").cast("array<bigint>") for weights in self.weights]
+            add = lambda table: lambda so_far, sign: so_far + F.get(table, sign)
+            return F.array(*(F.aggregate(signs, F.lit(0).cast("long"), add(table)) for table in tables))
+
+        # As the only element of an array, the words' buckets are worked out once for all domains.
+        signs = F.transform(F.concat(words(text), F.array(noise(text))), bucket)
+        return F.get(F.transform(F.array(signs), summed), F.lit(0))
 
     def with_probabilities(self, documents: DataFrame, text: Column) -> DataFrame:
         """The input with a column for each domain's probability."""
-        total = self.sums(text)
         odds = [
-            F.exp(F.greatest(F.least(start + part * (slope * UNIT), F.lit(50.0)), F.lit(-50.0)))
-            for (start, slope), part in zip(self.curves, self.parts(F.col("_total")), strict=True)
+            F.exp(F.greatest(F.least(start + F.get("_sums", F.lit(i)) * (slope * UNIT), F.lit(50.0)), F.lit(-50.0)))
+            for i, (start, slope) in enumerate(self.curves)
         ]
         every = [F.lit(1.0), *odds]
         chances = [(value / sum(every[1:], every[0])).alias(d) for d, value in zip(self.domains, every, strict=True)]
-        return documents.withColumn("_total", total).select(*documents.columns, *chances)
+        return documents.withColumn("_sums", self.sums(text)).select(*documents.columns, *chances)
 
 
 def train(
@@ -107,8 +104,8 @@ def train(
     signs = F.array_distinct(F.transform(F.concat(words(text), F.array(noise(text))), bucket))
     table = texts.select("domain", F.explode(signs).alias("at")).groupBy("at").pivot("domain", list(domains)).count().fillna(0)
     first = counts.get(domains[0], 0)
-    packed = [0] * BUCKETS
-    for i, domain in enumerate(domains[1:]):
+    weights = []
+    for domain in domains[1:]:
         own = counts.get(domain, 0)
         share = (own + 0.5) / (own + first + 1)
         here, there = F.col(f"`{domain}`"), F.col(f"`{domains[0]}`")
@@ -117,13 +114,14 @@ def train(
         weight = F.log(among / (1 - among)) - math.log(share / (1 - share))
         backed = (here >= max(3, SUPPORT * own)) | (there >= max(3, SUPPORT * first))
         strong = table.filter(backed).select("at", F.round(weight / UNIT).cast("long").alias("weight"))
-        for row in strong.filter(F.abs("weight") >= LEAST_WEIGHT / UNIT).collect():  # at most BUCKETS
-            packed[row["at"]] += row.weight << (SPACING * i)
-    model = DomainModel(domains, (), ",".join(map(str, packed)))
-    scored = stored(documents.sparkSession, texts.select("domain", model.sums(text).alias("total")), "mixing_sample")
+        found = dict(strong.filter(F.abs("weight") >= LEAST_WEIGHT / UNIT).collect())  # at most BUCKETS
+        weights.append(",".join(str(found.get(at, 0)) for at in range(BUCKETS)))
+    model = DomainModel(domains, (), tuple(weights))
+    scored = stored(documents.sparkSession, texts.select("domain", model.sums(text).alias("sums")), "mixing_sample")
     curves = []
-    for domain, part in zip(domains[1:], model.parts(F.col("total")), strict=True):
-        steps = scored.filter(F.col("domain").isin(domains[0], domain)).groupBy(F.round(part * UNIT * 2).alias("sum"))
+    for i, domain in enumerate(domains[1:]):
+        own_sum = F.get("sums", F.lit(i))
+        steps = scored.filter(F.col("domain").isin(domains[0], domain)).groupBy(F.round(own_sum * UNIT * 2).alias("sum"))
         rows = steps.agg(F.count(F.lit(1)).alias("all"), F.sum((F.col("domain") == domain).cast("long")).alias("own"))
         curves.append(logistic_curve([(row["sum"] / 2, row["all"], row.own) for row in rows.collect()]))
     return DomainModel(domains, tuple(curves), model.weights)
