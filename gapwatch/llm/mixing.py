@@ -167,8 +167,8 @@ def fit_rates(chances: DataFrame, domains: tuple[str, ...], targets: dict[str, f
 
     ``chances`` has n_tokens and a probability column for each domain.
     ``targets`` are the domains' shares of the mixture.  Its size follows from
-    the first domain, which keeps all its tokens; no other domain is asked for
-    more than it has.  Each step is scaled by the domain's own tokens.
+    the first domain, which keeps all its tokens; texts of a domain that has too
+    few repeat.  Each step is scaled by the domain's own tokens.
     """
     columns = [F.col(f"`{domain}`") for domain in domains]
 
@@ -178,7 +178,7 @@ def fit_rates(chances: DataFrame, domains: tuple[str, ...], targets: dict[str, f
 
     there = totals(F.lit(1.0))
     whole = there[0] / targets[domains[0]]
-    wanted = [min(there[i], whole * targets[domain]) for i, domain in enumerate(domains)]
+    wanted = [whole * targets[domain] for domain in domains]
     steps: list[tuple[float, ...]] = []
     now = there
     for _ in range(rounds):
