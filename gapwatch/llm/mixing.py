@@ -2,12 +2,12 @@
 
 A classifier learned from a labelled table gives every document a probability
 of each domain.  A document's rate says how often it goes into the mixture:
-below 1 it may be left out, above 1 it repeats.  Projected gradient steps on a
-least-squares objective fit nonnegative rates such that the expected tokens of
-each domain, rate times tokens times probability summed over all documents,
-match the targets.
+below 1 it may be left out, above 1 it repeats.  Of all nonnegative rates for
+which the expected tokens of each domain, rate times tokens times probability
+summed over all documents, match the targets, least squares choose those nearest
+to 1.  They follow from one price for each domain, found by Newton steps.
 
-A step needs only one total for each domain, so each is one aggregation over a
+A step needs only a few totals for each domain, so each is one aggregation over a
 narrow table, and the driver sees a few numbers.  Everything is DataFrame
 expressions.
 """
@@ -15,8 +15,10 @@ expressions.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ LEAST_WEIGHT = 1.8
 SYMBOLS = "#*$%&|<>!"
 #: Weights are whole numbers in this unit, so that their sums do not depend on the order of words.
 UNIT, MOST_DOMAINS = 0.01, 3
+#: What rates near 1 count for beside the targets: next to nothing.
+SLACK = 1e-6
 
 
 def words(text: Column) -> Column:
@@ -147,47 +151,73 @@ def logistic_curve(counts: list[tuple[float, int, int]]) -> tuple[float, float]:
     return start, slope
 
 
-def rate_of(chances: list[Column], steps: list[tuple[float, ...]]) -> Column:
-    """A document's rate after these gradient steps, from its domain probabilities alone.
+def rate_of(chances: list[Column], prices: list[float], has_tokens: Column) -> Column:
+    """A document's rate under a price for each domain: one less its expected price, and never negative.
 
-    The steps enter as one constant array, so Spark compiles the same code however many there are.
+    A text without tokens bears on no target and stays as it is.  The prices
+    enter as a constant array, so Spark compiles the same code for all of them.
     """
+    listed = F.split(F.lit(",".join(map(str, prices))), ",").cast("array<double>")
+    paid = [chance * F.get(listed, F.lit(i)) for i, chance in enumerate(chances)]
+    return F.when(has_tokens, F.greatest(F.lit(0.0), 1 - sum(paid[1:], paid[0]))).otherwise(1.0)
 
-    def after(rate: Column, step: Column) -> Column:
-        moves = [chance * F.get(step, i) for i, chance in enumerate(chances)]
-        return F.greatest(F.lit(0.0), rate - sum(moves[1:], moves[0]))
 
-    written = F.lit(";".join(",".join(map(str, step)) for step in steps))
-    listed = F.transform(F.split(written, ";"), lambda step: F.split(step, ",").cast("array<double>"))
-    return F.aggregate(listed, F.lit(1.0), after) if steps else F.lit(1.0)
-
-
-def fit_rates(chances: DataFrame, domains: tuple[str, ...], targets: dict[str, float], rounds: int = 20, close: float = 1e-3) -> list[tuple[float, ...]]:
-    """The gradient steps that take all rates from 1 to where expected domain tokens match the targets.
+def fit_prices(chances: DataFrame, domains: tuple[str, ...], targets: dict[str, float], close: float = 1e-3) -> list[float]:
+    """The domains' prices at which expected domain tokens match the targets.
 
     ``chances`` has n_tokens and a probability column for each domain.
     ``targets`` are the domains' shares of the mixture.  Its size follows from
     the first domain, which keeps all its tokens; texts of a domain that has too
-    few repeat.  Each step is scaled by the domain's own tokens.
+    few repeat.  Of all rates that match, these are the nearest to 1.  Targets
+    that no rates can match are approached as far as possible, with a warning.
     """
     columns = [F.col(f"`{domain}`") for domain in domains]
-
-    def totals(rate: Column) -> list[float]:
-        sums = [F.sum(F.col("n_tokens") * chance * rate) for chance in columns]
-        return [float(total or 0) for total in chances.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first()]
-
-    there = totals(F.lit(1.0))
-    whole = there[0] / targets[domains[0]]
-    wanted = [whole * targets[domain] for domain in domains]
-    steps: list[tuple[float, ...]] = []
-    now = there
-    for _ in range(rounds):
-        errors = [a - b for a, b in zip(now, wanted, strict=True)]
-        if max(map(abs, errors)) <= close * max(whole, 1):
+    size = len(domains)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+
+    def measure(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The summed squares of the rates, each domain's tokens, and how these fall as prices rise."""
+        rated = chances.withColumn("_rate", rate_of(columns, prices.tolist(), F.col("n_tokens") > 0))
+        tokens, rate = F.col("n_tokens"), F.col("_rate")
+        sums = [tokens * rate * rate, *(tokens * rate * c for c in columns)]
+        sums += [F.when(rate > 0, tokens * columns[i] * columns[j]) for i, j in pairs]
+        found = [float(x or 0) for x in rated.agg(*(F.sum(x).alias(f"s{i}") for i, x in enumerate(sums))).first()]
+        falls = np.zeros((size, size))
+        for (i, j), value in zip(pairs, found[1 + size :], strict=True):
+            falls[i, j] = falls[j, i] = value
+        return found[0], np.array(found[1 : 1 + size]), falls
+
+    prices = np.zeros(size)
+    squares, now, falls = measure(prices)
+    if not now.any():
+        return prices.tolist()
+    whole = now[0] / targets[domains[0]]
+    if whole < 1:
+        warnings.warn(f"no text of the domain {domains[0]}: the mixture stays as it is", stacklevel=2)
+        return prices.tolist()
+    wanted = whole * np.array([targets[domain] for domain in domains])
+    slack = SLACK * whole  # keeps prices finite where no rates match the targets
+    cost = lambda prices, squares: squares / 2 + wanted @ prices + slack / 2 * prices @ prices
+    while np.abs(now - wanted).max() > close * whole:
+        slope = wanted - now + slack * prices
+        step = np.linalg.solve(falls + slack * np.eye(size), slope)
+        gain, length = slope @ step, 1.0
+        if gain <= 1e-9 * whole:
+            break
+        while True:  # a shorter step, until the cost falls
+            trial = prices - length * step
+            measured = measure(trial)
+            lower = cost(trial, measured[0]) <= cost(prices, squares) - 1e-4 * length * gain
+            if lower or length < 1e-6:
+                break
+            length /= 4
+        if not lower:
             break
-        steps.append(tuple(error / max(size, 1e-9) for error, size in zip(errors, there, strict=True)))
-        now = totals(rate_of(columns, steps))
-    return steps
+        prices, (squares, now, falls) = trial, measured
+    if np.abs(now - wanted).max() > close * whole:
+        shares = ", ".join(f"{d} {share:.4f} of {targets[d]}" for d, share in zip(domains, now / whole, strict=True))
+        warnings.warn(f"the documents cannot match the mixture's targets; reached: {shares}", stacklevel=2)
+    return prices.tolist()
 
 
 def token_chances(texts: DataFrame, model: DomainModel) -> DataFrame:
@@ -209,13 +239,13 @@ def mixture_rates(
 
     Returns one row for each input row: id, n_tokens (words), p_<domain> for
     each target, rate, copies.  Null and empty texts have no tokens; their
-    rate follows from the classifier's start.  An empty table gives no rows.
+    rate is 1.  An empty table gives no rows.
     """
     domains = tuple(targets)
     model = train(documents, labelled, domains, id_column=id_column, text_column=text_column)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chances = stored(documents.sparkSession, token_chances(texts, model), "mixing")
-    rate = rate_of([F.col(f"`{d}`") for d in domains], fit_rates(chances, domains, targets))
+    rate = rate_of([F.col(f"`{d}`") for d in domains], fit_prices(chances, domains, targets), F.col("n_tokens") > 0)
     return chances.select(
         F.col("id").alias(id_column), "n_tokens", *(F.col(f"`{d}`").alias(f"p_{d}") for d in domains), rate.alias("rate")
     ).withColumn("copies", copies(F.col("rate"), id_column))
@@ -232,7 +262,8 @@ def mixed(
     domains = tuple(targets)
     model = train(documents, labelled, domains, id_column=id_column, text_column=text_column)
     texts = documents.select(F.lit(None).cast("long").alias("id"), F.col(text_column).alias("text"))
-    steps = fit_rates(stored(documents.sparkSession, token_chances(texts, model), "mixing"), domains, targets)
+    prices = fit_prices(stored(documents.sparkSession, token_chances(texts, model), "mixing"), domains, targets)
     rows = model.with_probabilities(documents.select(F.struct(*documents.columns).alias("row")), F.col(f"row.`{text_column}`"))
-    times = copies(rate_of([F.col(f"`{d}`") for d in domains], steps), f"row.`{id_column}`")
+    has_tokens = F.coalesce(F.col(f"row.`{text_column}`"), F.lit("")).rlike("[^ \n]")
+    times = copies(rate_of([F.col(f"`{d}`") for d in domains], prices, has_tokens), f"row.`{id_column}`")
     return rows.select("row", times.alias("copies")).filter("copies > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
