@@ -24,6 +24,8 @@ from gapwatch.llm.labelled_pages import MAIN, labelled_pages
 from gapwatch.llm.texts import measured
 
 SILENT = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "canvas", "audio", "video", "select", "textarea"}
+#: What can stand in a page's head; anything else ends it, as </head> may be left out.
+HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that end when one of these begins beside them.
@@ -60,7 +62,13 @@ class PageTree(HTMLParser):
             self.nodes[node.parent].letters += node.letters
             self.nodes[node.parent].linked += node.linked
 
+    def end_head(self) -> None:
+        if self.silent[-1:] == ["head"]:
+            self.silent.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD:
+            self.end_head()
         if tag in EMPTY:
             if tag == "hr":
                 self.run = None
@@ -110,6 +118,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if self.silent:
             return
         if self.run is None:
