@@ -80,7 +80,7 @@ class PageTree(HTMLParser):
             return
         named = dict(attrs)
         names = NAME_PARTS.findall(f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}")
-        names = [f"name {name.lower()}" for name in names[:12]]
+        names = [f"name {name}" for name in dict.fromkeys(map(str.lower, names))]
         if tag in INLINE and not (names and tag == "ins"):  # a named one is an advert
             self.links += tag == "a"
             return
