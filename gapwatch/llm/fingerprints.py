@@ -7,11 +7,10 @@ of a fingerprint without reading the rest of the text.
 
 A vector has two parts.  The identity lanes (64 bits each) are random bits of
 the whole paragraph: they are equal for equal multisets of paragraphs and, but
-for hash collisions, for no others.  The likeness lanes (16 bits each) count
+for hash collisions, for no others.  The likeness lanes (32 bits each) count
 the paragraph's overlapping runs of characters, each in one lane and with one
 sign; the angle between two fingerprints' likeness lanes tells how much text
-two documents share.  Lane sums wrap only in texts of many million characters,
-where likeness, not identity, gets less exact.
+two documents share.  Their sums wrap only beyond two billion equal runs.
 """
 
 from __future__ import annotations
@@ -59,7 +58,7 @@ class Fingerprint:
         return hash(bytes(self))
 
     def __bytes__(self) -> bytes:
-        return self.identity.astype("<u8").tobytes() + self.likeness.astype("<u2").tobytes()
+        return self.identity.astype("<u8").tobytes() + self.likeness.astype("<u4").tobytes()
 
     def __str__(self) -> str:
         return base64.b64encode(bytes(self)).decode()
@@ -68,7 +67,7 @@ class Fingerprint:
         """1 for equal fingerprints, else the cosine of the likeness lanes, from 0 to just under 1."""
         if self == other:
             return 1.0
-        a, b = (x.likeness.astype(np.int16).astype(np.float64) for x in (self, other))
+        a, b = (x.likeness.astype(np.int32).astype(np.float64) for x in (self, other))
         size = np.sqrt((a @ a) * (b @ b))
         return float(min(max(a @ b / size, 0.0), 0.9999)) if size else 0.0
 
@@ -76,7 +75,7 @@ class Fingerprint:
 def run_counts(paragraphs: list[str]) -> np.ndarray:
     """Signed counts of the runs of RUN characters in each paragraph, its padded ends included."""
     if not paragraphs:
-        return np.zeros(LIKENESS_LANES, np.uint16)
+        return np.zeros(LIKENESS_LANES, np.uint32)
     gap = "\0" * (RUN - 1)  # so no run reaches from one paragraph into the next
     letters = np.frombuffer(gap.join(["", *paragraphs, ""]).encode("utf-32-le"), "<u4").astype(np.uint64)
     two = letters[:-1] * STEPS[0] + letters[1:]
@@ -86,7 +85,7 @@ def run_counts(paragraphs: list[str]) -> np.ndarray:
     runs = (runs ^ (runs >> np.uint64(29))) * MIX
     lanes = (runs >> np.uint64(56)).astype(np.int64)  # 7 bits for the lane, 1 for the sign
     counts = np.bincount(lanes, minlength=2 * LIKENESS_LANES)
-    return (counts[0::2] - counts[1::2]).astype(np.uint16)
+    return (counts[0::2] - counts[1::2]).astype(np.uint32)
 
 
 def fingerprint(text: str | None) -> Fingerprint:
