@@ -177,12 +177,13 @@ def train(
     classes = {row.label: row["count"] for row in texts.groupBy("label").count().collect()}
     if not (classes.get(0) and classes.get(1)):
         return ToxicityModel({}, 0.1)
-    # Only units of at least two toxic texts can speak for toxicity; the bounded sample bounds their number.
+    # Units of two texts of a class count, harmless ones so that a word need not take the score of its beginning.
+    # The bounded sample bounds their number.
     rows = (
         counted.mapInArrow(text_units, "unit string, label int")
         .groupBy("unit")
         .agg(toxic, F.count(F.lit(1)).alias("all"))
-        .filter("toxic > 1")
+        .filter("toxic > 1 OR all - toxic > 1")
         .collect()
     )
     rate = classes[1] / (classes[0] + classes[1])
