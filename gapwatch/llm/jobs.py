@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.llm import (
+    exact_dedup,
     fingerprints,
     line_dedup,
     main_text,
@@ -21,6 +22,7 @@ from gapwatch.llm import (
     quality_rules,
     secrets,
     simhash,
+    source_divergence,
     token_counts,
     toxicity,
 )
@@ -102,3 +104,13 @@ def with_lengths(documents: DataFrame) -> DataFrame:
     if "n_chars" not in documents.columns:
         return documents
     return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+
+
+def document_duplicates(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Which document each text stays with; pass an index folder to hold the documents against earlier deliveries."""
+    return exact_dedup.duplicate_report(read_table(spark, folder, "documents"), index or run_folder(spark, "digest_index"))
+
+
+def document_source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the words typical of each."""
+    return source_divergence.source_divergences(read_table(spark, folder, "documents"))
