@@ -17,9 +17,11 @@ import heapq
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,33 +42,32 @@ STRIPE_DDL = "lang string, term string, documents long, sources array<string>, c
 PART_DDL = "lang string, source string, part string, item string, value long"
 
 
-def written(stripes: Iterator[tuple[str, str, int, dict[str, int]]]) -> Iterator[pa.RecordBatch]:
-    """Stripes (language, term, documents, source counts) as batches."""
-    rows = []
-
-    def batch() -> pa.RecordBatch:
-        lang, term, documents, sources = zip(*rows, strict=True)
-        columns = [lang, term, documents, [list(s) for s in sources], [list(s.values()) for s in sources]]
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STRIPE, strict=True)], schema=STRIPE)
-
-    for row in stripes:
-        rows.append(row)
-        if len(rows) == ROWS:
-            yield batch()
-            rows = []
-    if rows:
-        yield batch()
+def batch_of(lang, term, documents, starts, sources, counts) -> pa.RecordBatch:
+    """Stripes as a batch: one row for each term, whose cells begin in ``sources`` and ``counts`` at its start."""
+    starts = pa.array(starts, pa.int32())
+    listed = [pa.ListArray.from_arrays(starts, cells) for cells in (sources, counts)]
+    return pa.RecordBatch.from_arrays([lang, term, documents, *listed], schema=STRIPE)
 
 
 def fold(cells: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Stripes of whole documents (lang, source, text); the empty term says which sources a language has."""
 
-    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int, dict[str, int]]]:
+    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[str, bytes], list] = {}
 
-        def let_go() -> Iterator[tuple[str, str, int, dict[str, int]]]:
-            for (lang, term), (documents, sources) in held.items():
-                yield lang, term.decode(), documents, sources
+        def let_go() -> Iterator[pa.RecordBatch]:
+            keys = iter(held)
+            while some := list(islice(keys, ROWS)):
+                starts, sources, counts = [0], [], []
+                for key in some:
+                    own = held[key][1]
+                    sources.extend(own)
+                    counts.extend(own.values())
+                    starts.append(len(sources))
+                lang = pa.array([lang for lang, _ in some], pa.string())
+                term = pa.array([term for _, term in some], pa.binary()).cast(pa.string())
+                documents = pa.array([held[key][0] for key in some], pa.int64())
+                yield batch_of(lang, term, documents, starts, pa.array(sources, pa.string()), pa.array(counts, pa.int64()))
             held.clear()
 
         in_hand = 0
@@ -91,28 +92,44 @@ def fold(cells: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                     in_hand = 0
         yield from let_go()
 
-    return lambda batches: written(stripes(batches))
+    return stripes
+
+
+def merged_runs(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of the same language and term, which lie together, as one row each."""
+    lang, term, documents, sources, counts = rows.columns
+    changes = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1]))
+    firsts = np.concatenate([[0], np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1])
+    run = np.zeros(len(lang), np.int64)
+    run[firsts[1:]] = 1
+    names = sources.flatten().dictionary_encode()
+    cells = np.repeat(np.cumsum(run), pc.list_value_length(sources).to_numpy()) * len(names.dictionary) + names.indices.to_numpy()
+    distinct, place = np.unique(cells, return_inverse=True)
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, place, counts.flatten().to_numpy())
+    starts = np.searchsorted(distinct, np.arange(len(firsts) + 1) * len(names.dictionary))
+    held_by = names.dictionary.take(pa.array(distinct % len(names.dictionary)))
+    return batch_of(lang.take(firsts), term.take(firsts), pa.array(np.add.reduceat(documents.to_numpy(), firsts)), starts, held_by, pa.array(sums))
 
 
-def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One stripe for each language and term from stripes sorted by both."""
+def merge(least_documents: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One stripe for each term that enough documents have, from stripes sorted by language and term."""
 
-    def stripes() -> Iterator[tuple[str, str, int, dict[str, int]]]:
-        key, documents, merged = None, 0, {}
+    def kept(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.filter(pc.or_(pc.greater_equal(rows["documents"], least_documents), pc.equal(rows["term"], "")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # it may go on in the next batch
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                for lang, term, more, sources, counts in zip(*(c.to_pylist() for c in batch.slice(start, ROWS).columns), strict=True):
-                    if (lang, term) != key:
-                        if key is not None:
-                            yield *key, documents, merged
-                        key, documents, merged = (lang, term), 0, {}
-                    documents += more
-                    for source, count in zip(sources, counts, strict=True):
-                        merged[source] = merged.get(source, 0) + count
-        if key is not None:
-            yield *key, documents, merged
+            if batch.num_rows:
+                batch = pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(batch.columns, STRIPE, strict=True)], schema=STRIPE)
+                merged = merged_runs(pa.concat_batches([last, batch]) if last is not None else batch)
+                last = merged.slice(merged.num_rows - 1)
+                yield kept(merged.slice(0, merged.num_rows - 1))
+        if last is not None:
+            yield kept(last)
 
-    return written(stripes())
+    return run
 
 
 def shares(counts: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
@@ -190,8 +207,8 @@ def source_divergences(
     name = lambda column: F.coalesce(F.col(column), F.lit(""))
     rows = documents.select(name(lang_column).alias("lang"), name(source_column).alias("source"), name(text_column).cast("binary").alias("text"))
     folded = rows.mapInArrow(fold(cells), STRIPE_DDL)
-    merged = folded.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge, STRIPE_DDL)
-    merged = stored(spark, merged.filter((F.col("documents") >= least_documents) | (F.col("term") == "")), "source_divergence")
+    merged = folded.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge(least_documents), STRIPE_DDL)
+    merged = stored(spark, merged, "source_divergence")
     words = merged.filter("term <> ''")
 
     # One row for each language, as long as it has sources: their names and numbers of words.
