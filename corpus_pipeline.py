@@ -31,8 +31,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mixture wants it."""
-    return mixing.mixed(docs, jobs.labelled_domains(spark, folder), jobs.MIXTURE)
+    """Each document as often as the mixture wants it; domains are learned from the corpus as it was at first."""
+    model = mixing.train(read_table(spark, folder, "documents"), jobs.labelled_domains(spark, folder), tuple(jobs.MIXTURE))
+    return mixing.mixed(docs, model, jobs.MIXTURE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
