@@ -65,8 +65,8 @@ def all_days(checks: DataFrame) -> DataFrame:
     return checks.filter(F.col("check_date").isNotNull()).withColumn("check_day", F.to_date("check_date"))
 
 
-def registry_index(registry: DataFrame) -> DataFrame:
-    """One row per registered name: its smallest schedule and whether a NULL schedule is listed.
+def registry_index(registry: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per registered name (and value of the columns ``also``): its smallest schedule and whether a NULL schedule is listed.
 
     Repeated registry rows would otherwise fan out the join.  The latest-failure
     tie-break prefers the smallest resolved schedule, which this index gives
@@ -75,7 +75,7 @@ def registry_index(registry: DataFrame) -> DataFrame:
     """
     return (
         registry.filter(F.col("full_tbl_schema_name").isNotNull())
-        .groupBy("full_tbl_schema_name")
+        .groupBy(F.col("full_tbl_schema_name").alias("tbl_name"), *also)
         .agg(
             F.min("data_non_exists_time").alias("reg_schedule"),
             F.max(F.col("data_non_exists_time").isNull()).alias("reg_has_null"),
@@ -83,12 +83,13 @@ def registry_index(registry: DataFrame) -> DataFrame:
     )
 
 
-def with_registry(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
+def with_registry(checks: DataFrame, registry: DataFrame | None, also: tuple[str, ...] = ()) -> DataFrame:
     """Monitored checks with a resolved ``schedule``.
 
     With a registry: inner join on ``tbl_name = full_tbl_schema_name`` exactly;
     the registry's schedule wins, the row's is the fallback when the
-    registry's is NULL.  Without one, every named table is monitored with its
+    registry's is NULL.  Columns named in ``also`` must be equal too, as when the
+    registry has several versions.  Without one, every named table is monitored with its
     own row-level schedule.  Catalyst picks the join strategy from the size of
     the (deduplicated) registry: a broadcast while it is under
     ``spark.sql.autoBroadcastJoinThreshold``, a shuffle join beyond it.
@@ -97,9 +98,8 @@ def with_registry(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
         return checks.filter(F.col("tbl_name").isNotNull()).withColumn(
             "schedule", F.col("data_non_exists_time")
         )
-    idx = registry_index(registry)
     return (
-        checks.join(idx, checks["tbl_name"] == idx["full_tbl_schema_name"], "inner")
+        checks.join(registry_index(registry, also), ["tbl_name", *also])
         .withColumn(
             "schedule",
             F.least(
@@ -107,7 +107,7 @@ def with_registry(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
                 F.when(F.col("reg_has_null"), F.col("data_non_exists_time")),
             ),
         )
-        .drop("full_tbl_schema_name", "reg_schedule", "reg_has_null")
+        .drop("reg_schedule", "reg_has_null")
     )
 
 
@@ -156,13 +156,22 @@ def table_days(rows: DataFrame, registry: DataFrame | None) -> DataFrame:
     However hot a table and however large the registry, no task receives a
     table's raw rows.
     """
-    groups = rows.groupBy("check_day", "tbl_name", "data_non_exists_time").agg(
+    return per_table_day(with_registry(schedule_groups(rows), registry))
+
+
+def schedule_groups(rows: DataFrame) -> DataFrame:
+    """Checks combined per (check_day, tbl_name, row schedule), not yet held against a registry."""
+    return rows.groupBy("check_day", "tbl_name", "data_non_exists_time").agg(
         F.expr("count(1)").alias("checks"),
         F.expr("max(check_date)").alias("last_check"),
         F.expr(f"count_if({FAILING_SQL})").alias("failing_checks"),
         F.expr(f"min(CASE WHEN {FAILING_SQL} THEN {PARTIAL_KEY_SQL} END)").alias("part"),
     )
-    return with_registry(groups, registry).groupBy("check_day", "tbl_name").agg(
+
+
+def per_table_day(groups: DataFrame) -> DataFrame:
+    """``schedule_groups`` with a resolved ``schedule``, combined per (check_day, tbl_name)."""
+    return groups.groupBy("check_day", "tbl_name").agg(
         F.expr("sum(checks)").alias("checks"),
         F.expr("max(last_check)").alias("last_check"),
         F.expr("sum(failing_checks)").alias("failing_checks"),
@@ -174,6 +183,24 @@ LATEST_FAILURE = "latest_failure"
 LATEST_CHECK = "latest_check"
 
 
+def _counts_sql(policy: str) -> str:
+    """Does the latest failure of a (day, table) count?"""
+    if policy not in (LATEST_FAILURE, LATEST_CHECK):
+        raise ValueError(f"unknown policy {policy!r}")
+    return "latest IS NOT NULL" + (" AND latest.check_date = last_check" if policy == LATEST_CHECK else "")
+
+
+def judged_days(days: DataFrame, policy: str = LATEST_FAILURE, lag_days: int = 1) -> DataFrame:
+    """Every (check_day, tbl_name) with its counts, the status of its latest failure if any, and whether that is excused."""
+    rows = days.selectExpr(
+        "check_day", "tbl_name", "checks", "failing_checks",
+        f"CASE WHEN {_counts_sql(policy)} THEN latest.status END AS status",
+        "latest.schedule AS schedule",
+        f"{data_date_sql('latest.check_date', lag_days)} AS data_date",
+    )
+    return with_cron_match(rows, "schedule", "data_date", "excused")
+
+
 def latest_failures(days: DataFrame, policy: str = LATEST_FAILURE) -> DataFrame:
     """Candidate findings: per (check_day, tbl_name) the latest failing check, any failing status.
 
@@ -181,10 +208,7 @@ def latest_failures(days: DataFrame, policy: str = LATEST_FAILURE) -> DataFrame:
     day failed (a later pass clears it; a failure tied with the latest check
     still counts).
     """
-    if policy not in (LATEST_FAILURE, LATEST_CHECK):
-        raise ValueError(f"unknown policy {policy!r}")
-    keep = "latest IS NOT NULL" + (" AND latest.check_date = last_check" if policy == LATEST_CHECK else "")
-    return days.filter(keep).selectExpr(
+    return days.filter(_counts_sql(policy)).selectExpr(
         "check_day", "tbl_name", "latest.status", "latest.check_date", "latest.note", "latest.schedule"
     )
 

@@ -38,15 +38,13 @@ def day_spine(spark: SparkSession, start: dt.date, end: dt.date | None = None) -
 def log_day_spine(checks: DataFrame) -> DataFrame:
     """Every calendar day from the earliest to the latest non-NULL check_date of a log.
 
-    Built lazily from one global min/max aggregate, so no value passes
-    through the driver; its size is the number of days in the log's span.
+    The two bounds are read once, from that column alone, so that whatever
+    uses the days later does not go back to the log for them.
     """
-    bounds = checks.agg(
-        F.to_date(F.min("check_date")).alias("lo"), F.to_date(F.max("check_date")).alias("hi")
-    )
-    return bounds.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("check_day")
-    )
+    bounds = checks.agg(F.to_date(F.min("check_date")), F.to_date(F.max("check_date"))).first()
+    if bounds[0] is None:
+        return checks.sparkSession.createDataFrame([], "check_day date")
+    return day_spine(checks.sparkSession, *bounds)
 
 
 def _fmt_sql(template: str, day: str = "check_day") -> str:
@@ -54,19 +52,22 @@ def _fmt_sql(template: str, day: str = "check_day") -> str:
     return f"concat('{head}', date_format({day}, 'yyyy-MM-dd'), '{tail}')"
 
 
-def day_outcomes(table_days: DataFrame, audit: DataFrame) -> DataFrame:
-    """Per day that has checks: joined check count, failing count and the unexcused lists."""
-    counts = table_days.groupBy("check_day").agg(
-        F.expr("sum(checks)").alias("checks"), F.expr("sum(failing_checks)").alias("failing_checks")
-    )
-    lists = audit.filter(f"schedule_result = '{S.UNMATCH}'").groupBy("check_day").agg(
-        F.expr(f"sort_array(collect_set(CASE WHEN status = '{S.NO_DATA}' THEN tbl_name END))").alias("nd"),
-        F.expr(f"sort_array(collect_set(CASE WHEN status = '{S.ERROR_DATA}' THEN tbl_name END))").alias("ed"),
+def day_outcomes(judged: DataFrame) -> DataFrame:
+    """Per day that has checks: joined check count, failing count and the unexcused lists.
+
+    ``judged`` is ``checks.judged_days``: counts and lists come from the same
+    rows in one aggregate, so a verdict reads the log once.
+    """
+    tables = "sort_array(collect_set(CASE WHEN status = '{}' AND NOT excused THEN tbl_name END))"
+    return judged.groupBy("check_day").agg(
+        F.expr("sum(checks)").alias("checks"),
+        F.expr("sum(failing_checks)").alias("failing_checks"),
+        F.expr(tables.format(S.NO_DATA)).alias("nd"),
+        F.expr(tables.format(S.ERROR_DATA)).alias("ed"),
     )
-    return counts.join(lists, "check_day", "left")
 
 
-def verdicts_from(spine: DataFrame, outcomes: DataFrame, generated_at: str | None = None) -> DataFrame:
+def verdicts_from(spine: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Verdict per spine day from ``day_outcomes`` (days without outcomes have no checks)."""
     empty = "CAST(array() AS ARRAY<STRING>)"
     base = spine.join(outcomes, "check_day", "left").selectExpr(
@@ -77,20 +78,17 @@ def verdicts_from(spine: DataFrame, outcomes: DataFrame, generated_at: str | Non
         "coalesce(failing_checks, 0) = 0 AS no_failures",
     )
     alert = "(size(nd) > 0 OR size(ed) > 0)"
-    out = base.selectExpr(
+    return base.selectExpr(
         "check_day",
         f"""CASE WHEN no_checks THEN '{S.NO_DATA}' WHEN size(ed) > 0 THEN '{S.ERROR_DATA}'
                  WHEN size(nd) > 0 THEN '{S.NO_DATA}' ELSE '{S.OK}' END AS status""",
         f"""CASE WHEN no_checks THEN '{S.NO_CHECKS}' WHEN {alert} THEN '{S.ALERT}'
                  WHEN no_failures THEN '{S.NO_FAILURES}' ELSE '{S.SUPPRESSED}' END AS reason""",
         f"""CASE WHEN no_checks THEN {_fmt_sql(S.MESSAGE_NO_CHECKS)} WHEN {alert} THEN {_fmt_sql(S.MESSAGE_PROBLEM)}
-                 ELSE {_fmt_sql(S.MESSAGE_COMPLETE)} END AS message""",
+                 WHEN no_failures THEN '{S.MESSAGE_NO_FAILURES}' ELSE {_fmt_sql(S.MESSAGE_SUPPRESSED)} END AS message""",
         f"CASE WHEN no_checks THEN array({_fmt_sql(S.NO_CHECKS_ITEM)}) ELSE nd END AS no_data_tables",
         f"CASE WHEN no_checks THEN {empty} ELSE ed END AS error_data_tables",
     )
-    if generated_at is not None:
-        out = out.withColumn("timestamp", F.lit(generated_at))
-    return out
 
 
 def no_input_verdict(spark: SparkSession, day: dt.date) -> DataFrame:
@@ -100,7 +98,7 @@ def no_input_verdict(spark: SparkSession, day: dt.date) -> DataFrame:
         "check_day",
         F.lit(S.OK).alias("status"),
         F.lit(S.NO_INPUT).alias("reason"),
-        F.lit(S.MESSAGE_NO_INPUT.format(day=day)).alias("message"),
+        F.lit(S.MESSAGE_NO_INPUT).alias("message"),
         empty.alias("no_data_tables"),
         empty.alias("error_data_tables"),
     )

@@ -25,9 +25,9 @@ class Evaluation:
     and MATCH / UNMATCH; verdicts: one verdict per spine day.
     """
 
-    def __init__(self, spine, rows, registry, lag_days, generated_at, policy):
-        self._spine, self._rows, self._registry = spine, rows, registry
-        self._lag_days, self._generated_at, self._policy = lag_days, generated_at, policy
+    def __init__(self, spine, table_days, lag_days, policy):
+        self._spine, self._table_days = spine, table_days
+        self._lag_days, self._policy = lag_days, policy
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -35,7 +35,7 @@ class Evaluation:
 
     @cached_property
     def table_days(self) -> DataFrame:
-        return C.table_days(self._rows, self._registry)
+        return self._table_days()
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -47,8 +47,7 @@ class Evaluation:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        outcomes = V.day_outcomes(self.table_days, self.findings)
-        return V.verdicts_from(self.spine, outcomes, self._generated_at)
+        return V.verdicts_from(self.spine, V.day_outcomes(C.judged_days(self.table_days, self._policy, self._lag_days)))
 
 
 def evaluate(
@@ -59,7 +58,6 @@ def evaluate(
     end: dt.date | None = None,
     *,
     lag_days: int = 1,
-    generated_at: str | None = None,
     spine: DataFrame | None = None,
     policy: str = C.LATEST_FAILURE,
 ) -> Evaluation:
@@ -80,4 +78,4 @@ def evaluate(
             return V.day_spine(spark, start, end)
 
         rows = C.for_days(checks, start, end)
-    return Evaluation(make_spine, rows, registry, lag_days, generated_at, policy)
+    return Evaluation(make_spine, lambda: C.table_days(rows, registry), lag_days, policy)

@@ -83,7 +83,12 @@ def daily_verdict(spark: SparkSession, folder: str, as_of: dt.date = RUN_DAY, ou
 
 
 def daily_text_alert(
-    spark: SparkSession, folder: str, as_of: dt.date = RUN_DAY, outbox: str | None = None
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = RUN_DAY,
+    outbox: str | None = None,
+    sender: str = S.DEFAULT_SENDER,
+    recipient: str = S.DEFAULT_RECIPIENT,
 ) -> DataFrame:
     """The self-mailing variant: zero or one plain-text alert for the run day, put in the outbox.
 
@@ -96,7 +101,8 @@ def daily_text_alert(
     outbox = outbox or os.path.join(run_folder(spark, "daily_text_alert"), "outbox")
     ev = _day_eval(spark, folder, as_of)
     alerts = A.text_alerts(ev.verdicts)
-    sinks.write_outbox(sinks.outbox_rows(alerts, ev.spine, S.TEXT_CONTENT_TYPE), outbox)
+    rows = sinks.outbox_rows(alerts, ev.spine, S.TEXT_CONTENT_TYPE, sender=sender, recipient=recipient)
+    sinks.write_outbox(rows, outbox)
     stored = sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
     return stored.filter(F.col("check_day") == F.lit(as_of)).select("check_day", "subject", "body")
 
@@ -106,6 +112,8 @@ def daily_html_alert(
     folder: str,
     fallback_date: dt.date = FALLBACK_ALERT_DATE,
     outbox: str | None = None,
+    sender: str = S.DEFAULT_SENDER,
+    recipient: str = S.DEFAULT_RECIPIENT,
 ) -> DataFrame:
     """The two-step variant's mail task: stored verdict documents to HTML alerts.
 
@@ -119,8 +127,8 @@ def daily_html_alert(
     rows = alerts.select(
         F.col("doc_path"),
         F.col("alert_date"),
-        F.lit(S.DEFAULT_SENDER).alias("sender"),
-        F.lit(S.DEFAULT_RECIPIENT).alias("recipient"),
+        F.lit(sender).alias("sender"),
+        F.lit(recipient).alias("recipient"),
         "subject",
         F.lit(S.HTML_CONTENT_TYPE).alias("content_type"),
         F.col("html").alias("body"),
@@ -130,7 +138,12 @@ def daily_html_alert(
 
 
 def checked_html_alert(
-    spark: SparkSession, folder: str, as_of: dt.date = RUN_DAY, out: str | None = None
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = RUN_DAY,
+    out: str | None = None,
+    sender: str = S.DEFAULT_SENDER,
+    recipient: str = S.DEFAULT_RECIPIENT,
 ) -> DataFrame:
     """The recommended variant end to end: check the day, store the verdict, alert from the stored copy.
 
@@ -140,17 +153,25 @@ def checked_html_alert(
     out = out or run_folder(spark, "checked_html_alert")
     verdict_path = os.path.join(out, "verdicts")
     daily_verdict(spark, folder, as_of, verdict_path)
-    return html_alerts_from_spine(spark, verdict_path, os.path.join(out, "outbox"), V.day_spine(spark, as_of))
+    days = V.day_spine(spark, as_of)
+    return html_alerts_from_spine(spark, verdict_path, os.path.join(out, "outbox"), days, sender, recipient)
 
 
-def html_alerts_from_spine(spark: SparkSession, verdict_path: str, outbox: str, spine: DataFrame) -> DataFrame:
+def html_alerts_from_spine(
+    spark: SparkSession,
+    verdict_path: str,
+    outbox: str,
+    spine: DataFrame,
+    sender: str = S.DEFAULT_SENDER,
+    recipient: str = S.DEFAULT_RECIPIENT,
+) -> DataFrame:
     """Build HTML alerts for the ``spine`` days from stored verdicts and replace those outbox days.
 
     Reads nothing but the stored verdicts, so it can be rerun on its own.
     """
     stored = read_verdict_json(spark, verdict_path).join(spine, "check_day", "left_semi")
     alerts = A.html_alerts(stored, FALLBACK_ALERT_DATE).select("check_day", "subject", "html")
-    sinks.write_outbox(sinks.outbox_rows(alerts, spine, S.HTML_CONTENT_TYPE, body="html"), outbox)
+    sinks.write_outbox(sinks.outbox_rows(alerts, spine, S.HTML_CONTENT_TYPE, "html", sender, recipient), outbox)
     written = sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
     return written.join(spine, "check_day", "left_semi").select("check_day", "subject", F.col("body").alias("html"))
 
@@ -203,7 +224,7 @@ SELECT DATE '{RUN_DAY}' AS check_day,
        WHEN s.nf = 0 THEN 'NO_FAILURES' ELSE 'SUPPRESSED' END AS reason,
   CASE WHEN s.n = 0 THEN 'Spark phát hiện chưa có dữ liệu kiểm tra table trong ngày {RUN_DAY}'
        WHEN len(u.ed) + len(u.nd) > 0 THEN 'TH2: Spark phát hiện vấn đề dữ liệu trong ngày {RUN_DAY}'
-       ELSE 'Dữ liệu trong ngày đã đủ - {RUN_DAY}' END AS message,
+       WHEN s.nf = 0 THEN 'Data OK' ELSE 'No failure of {RUN_DAY} needs attention' END AS message,
   CASE WHEN s.n = 0 THEN ['No data quality check records found for {RUN_DAY}'] ELSE u.nd END AS no_data_tables,
   CASE WHEN s.n = 0 THEN []::VARCHAR[] ELSE u.ed END AS error_data_tables
 FROM s, u

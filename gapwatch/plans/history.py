@@ -107,21 +107,23 @@ def findings_history(spark: SparkSession, folder: str, out: str | None = None) -
     return sinks.read_findings(spark, out).join(ev.spine, "check_day", "left_semi").select(*FINDING_COLUMNS)
 
 
-def _text_outbox(spark: SparkSession, folder: str, outbox: str | None, job: str) -> DataFrame:
-    outbox = outbox or os.path.join(run_folder(spark, job), "outbox")
-    ev = _history(spark, folder)
-    alerts = A.text_alerts(ev.verdicts)
-    sinks.write_outbox(sinks.outbox_rows(alerts, ev.spine, S.TEXT_CONTENT_TYPE), outbox)
-    stored = sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
-    return stored.join(ev.spine, "check_day", "left_semi")
-
-
-def backfill_text_alerts(spark: SparkSession, folder: str, outbox: str | None = None) -> DataFrame:
+def backfill_text_alerts(
+    spark: SparkSession,
+    folder: str,
+    outbox: str | None = None,
+    sender: str = S.DEFAULT_SENDER,
+    recipient: str = S.DEFAULT_RECIPIENT,
+) -> DataFrame:
     """Plain-text alerts for every day of the log, as the outbox a rerun over history leaves.
 
     Days that no longer alert get a CLEARED row that withdraws an earlier message.
     """
-    return _text_outbox(spark, folder, outbox, "backfill_text_alerts").select("check_day", "subject", "body")
+    outbox = outbox or os.path.join(run_folder(spark, "backfill_text_alerts"), "outbox")
+    ev = _history(spark, folder)
+    rows = sinks.outbox_rows(A.text_alerts(ev.verdicts), ev.spine, S.TEXT_CONTENT_TYPE, sender=sender, recipient=recipient)
+    sinks.write_outbox(rows, outbox)
+    stored = sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
+    return stored.join(ev.spine, "check_day", "left_semi").select("check_day", "subject", "body")
 
 
 def weekend_gated_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,6 +183,8 @@ def unchecked_registered_tables(spark: SparkSession, folder: str) -> DataFrame:
     list) and removed where it was checked (an anti-join on day and name).
     """
     checks, registry = _inputs(spark, folder)
+    if registry is None:  # every logged table is monitored, and none of them is unchecked
+        return spark.createDataFrame([], "check_day date, full_tbl_schema_name string")
     checked = C.registered(C.all_days(checks).select("check_day", "tbl_name").distinct(), registry)
     active = checked.select("check_day").distinct()
     bounds = checks.agg(F.to_date(F.min("check_date")).alias("lo"), F.to_date(F.max("check_date")).alias("hi")).first()
@@ -471,6 +475,8 @@ def suggest_gap_schedule(
     """
     checks, registry = _inputs(spark, folder)
     profile = _weekday_profile(evaluate(spark, checks, registry))
+    if registry is None:
+        registry = spark.createDataFrame([], S.REGISTRY_SCHEMA)
     gap = (F.col("days_checked") >= min_days) & (F.col("days_no_data") >= F.lit(min_share) * F.col("days_checked"))
     days = F.array_sort(F.collect_list(F.when(gap, F.col("data_weekday"))))
     suggested = profile.groupBy("tbl_name").agg(days.alias("gap_days")).select(
@@ -537,6 +543,10 @@ def spec_verdict(spark: SparkSession, folder: str, as_of: dt.date | None = None)
     2. Registered rows since then that failed and are the latest check of
        their table in the whole log (ties all count; registry schedule only).
     3. Excused when that schedule matches the check time itself (no lag).
+
+    A check later than one since the day began is itself since then, so no
+    earlier day is read.  Without a registry every logged table is monitored
+    with its own schedule.
     """
     from gapwatch.plans.daily import RUN_DAY
 
@@ -544,10 +554,13 @@ def spec_verdict(spark: SparkSession, folder: str, as_of: dt.date | None = None)
     checks, registry = _inputs(spark, folder)
     since = C.since_day(checks, day)
     present = since.agg(F.count(F.lit(1)).alias("n")).select(F.lit(day).alias("check_day"), "n")
-    last = checks.groupBy("tbl_name").agg(F.max("check_date").alias("check_date"))
+    last = since.groupBy("tbl_name").agg(F.max("check_date").alias("check_date"))
     latest = since.filter(C.is_failing()).join(last, ["tbl_name", "check_date"], "left_semi")
-    reg = registry.select(F.col("full_tbl_schema_name").alias("tbl_name"), F.col("data_non_exists_time").alias("reg_schedule"))
-    joined = latest.join(reg, "tbl_name")
+    if registry is None:
+        joined = latest.filter(F.col("tbl_name").isNotNull()).withColumn("reg_schedule", F.col("data_non_exists_time"))
+    else:
+        reg = registry.select(F.col("full_tbl_schema_name").alias("tbl_name"), F.col("data_non_exists_time").alias("reg_schedule"))
+        joined = latest.join(reg, "tbl_name")
     open_ = joined.filter(~_excused("reg_schedule", "check_date"))
     names = open_.agg(F.sort_array(F.collect_set("tbl_name")).alias("names")).select(
         F.lit(day).alias("check_day"), "names"

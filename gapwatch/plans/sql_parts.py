@@ -75,7 +75,8 @@ def verdicts_sql(joined: str, span: str = SPAN_SQL) -> str:
          WHEN nf = 0 THEN 'NO_FAILURES' ELSE 'SUPPRESSED' END AS reason,
     CASE WHEN n = 0 THEN 'Spark phát hiện chưa có dữ liệu kiểm tra table trong ngày ' || strftime(check_day, '%Y-%m-%d')
          WHEN len(ed) + len(nd) > 0 THEN 'TH2: Spark phát hiện vấn đề dữ liệu trong ngày ' || strftime(check_day, '%Y-%m-%d')
-         ELSE 'Dữ liệu trong ngày đã đủ - ' || strftime(check_day, '%Y-%m-%d') END AS message,
+         WHEN nf = 0 THEN 'Data OK'
+         ELSE 'No failure of ' || strftime(check_day, '%Y-%m-%d') || ' needs attention' END AS message,
     CASE WHEN n = 0 THEN ['No data quality check records found for ' || strftime(check_day, '%Y-%m-%d')] ELSE nd END
       AS no_data_tables,
     CASE WHEN n = 0 THEN []::VARCHAR[] ELSE ed END AS error_data_tables

@@ -107,8 +107,9 @@ NO_CHECKS_ITEM = "No data quality check records found for {day}"
 NO_CHECKS_ITEM_PHRASE = "No data quality check records found"
 MESSAGE_NO_CHECKS = "Spark phát hiện chưa có dữ liệu kiểm tra table trong ngày {day}"
 MESSAGE_PROBLEM = "TH2: Spark phát hiện vấn đề dữ liệu trong ngày {day}"
-MESSAGE_COMPLETE = "Dữ liệu trong ngày đã đủ - {day}"
-MESSAGE_NO_INPUT = "No check log was delivered for {day}"
+MESSAGE_NO_FAILURES = "Data OK"
+MESSAGE_SUPPRESSED = "No failure of {day} needs attention"
+MESSAGE_NO_INPUT = "No data file"
 
 TEXT_SUBJECT_NO_CHECKS = "[DWH_ALERT][TH1] Chưa có dữ liệu kiểm tra table trong ngày {day}"
 TEXT_BODY_NO_CHECKS = "TH1: Spark phát hiện chưa có dữ liệu kiểm tra table trong ngày {day}."
@@ -122,7 +123,15 @@ HTML_SUBJECT_ALERT = "[DWH_ALERT][TH2] Data Quality Alert [{day}]"
 HTML_NO_DATA_HEADER = "<h2>Status = NO_DATA</h2><p>Danh sách bảng thiếu dữ liệu:</p><ul>"
 HTML_ERROR_DATA_HEADER = "<h2>Status = ERROR_DATA</h2><p>Danh sách bảng có dữ liệu lỗi:</p><ul>"
 
-DEFAULT_SENDER = "airflow@local.test"
-DEFAULT_RECIPIENT = "data-team@example.com"
+# The mail of the latest-check procedure: one list, whatever the status, and a
+# line for the job's own log when nothing is missing.
+LIST_SUBJECT = "[DWH_ALERT] Thiếu dữ liệu trong ngày {day}"
+LIST_SUBJECT_NO_CHECKS = "[DWH_ALERT] Chưa có dữ liệu kiểm tra table trong ngày {day}"
+LIST_BODY_NO_CHECKS = "Chưa có dữ liệu kiểm tra table trong ngày {day}"
+LIST_COMPLETE = "Dữ liệu trong ngày đã đủ - {day}"
+
+# Used when a job is not told who sends and who receives its messages.
+DEFAULT_SENDER = "gapwatch@localhost"
+DEFAULT_RECIPIENT = "data-owners@localhost"
 TEXT_CONTENT_TYPE = "text/plain"
 HTML_CONTENT_TYPE = "text/html"

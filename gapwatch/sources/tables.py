@@ -27,7 +27,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_check_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "check_log")
+    """The check log; where none was delivered it has no rows, and so nothing to report."""
+    log = read_optional(spark, folder, "check_log")
+    return spark.createDataFrame([], S.CHECK_LOG_SCHEMA) if log is None else log
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The command line runs a job by name over a folder."""
 
 import datetime as dt
+import inspect
 import os
 
 import pytest
 
 from gapwatch.__main__ import main
+from gapwatch.plans import daily, documents, forecast, history, hygiene, landing, schedules
 from gapwatch.plans.catalog import JOBS
+from gapwatch.streaming import closing, ingest, latest
 
 
 def test_runs_a_single_day_job(spark, data_dir, capsys):
@@ -20,6 +23,14 @@ def test_rejects_a_run_day_for_whole_log_jobs(spark, data_dir):
         main(["top_checked_tables", os.path.join(data_dir, "sf0.001"), "--as-of", dt.date(2025, 4, 14).isoformat()])
 
 
-def test_catalog_names_every_job_once():
-    assert len(JOBS) == 60
-    assert all(callable(f) for f in JOBS.values())
+def test_catalog_has_every_job_of_the_plans():
+    """Each public function of the job modules that takes (spark, folder) can be run by its name."""
+    modules = (daily, history, hygiene, schedules, landing, documents, forecast, ingest, closing, latest)
+    takes = lambda f: list(inspect.signature(f).parameters)[:2] == ["spark", "folder"]
+    found = {
+        name: f
+        for m in modules
+        for name, f in inspect.getmembers(m, inspect.isfunction)
+        if f.__module__ == m.__name__ and not name.startswith("_") and takes(f)
+    }
+    assert found == JOBS
