@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from gapwatch.plans import daily, documents, forecast, history, hygiene, landing, schedules
-from gapwatch.streaming import closing, ingest, latest
+from gapwatch.plans import daily, digest, documents, forecast, history, hygiene, landing, outages, schedules, warehouse
+from gapwatch.streaming import closing, ingest, late_policy, latest
 
 JOBS = {
     f.__name__: f
@@ -16,6 +16,7 @@ JOBS = {
         daily.daily_html_alert,
         daily.checked_html_alert,
         history.spec_verdict,
+        history.spec_alert,
         history.backfill_verdicts,
         history.backfill_text_alerts,
         history.backfill_html_alerts,
@@ -61,12 +62,17 @@ JOBS = {
         landing.landing_file_audit,
         landing.registry_snapshot_changes,
         landing.truncated_schedule_impact,
+        landing.verdicts_from_files,
+        outages.table_outages,
+        digest.alert_digest,
+        warehouse.check_warehouse_tables,
         documents.scan_verdicts,
         documents.verdict_doc_audit,
         forecast.failure_forecast,
         ingest.stream_ingest_check_log,
         closing.stream_daily_verdict,
         closing.stream_text_alerts,
+        late_policy.stream_daily_verdict_late_policy,
         closing.stream_hourly_check_counts,
         latest.stream_latest_failure,
     )

@@ -8,6 +8,7 @@ equals the union of daily runs whatever the partitioning or row order.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,6 +49,10 @@ FINDING_COLUMNS = [
     "data_date",
     "schedule_result",
 ]
+
+log = logging.getLogger(__name__)
+
+
 def _empty() -> F.Column:
     return F.array().cast(T.ArrayType(T.StringType()))
 
@@ -380,12 +385,16 @@ def lag_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consecutive_alert_streaks(spark: SparkSession, folder: str, min_days: int = 3) -> DataFrame:
-    """Runs of consecutive days on which a table alerted, ``min_days`` or longer.
+    """Runs of consecutive days on which a table alerted, ``min_days`` or longer."""
+    return alert_streaks(C.unexcused(_history(spark, folder).findings), min_days)
+
+
+def alert_streaks(f: DataFrame, min_days: int = 3) -> DataFrame:
+    """Runs of consecutive days in unexcused findings.
 
     A table has at most one finding per day, so each window partition holds
     at most one row per day of the span, however hot the table.
     """
-    f = C.unexcused(_history(spark, folder).findings)
     by_table = Window.partitionBy("tbl_name").orderBy("check_day")
     island = F.date_sub("check_day", F.row_number().over(by_table).cast("int"))
     return (
@@ -495,7 +504,11 @@ def suggest_gap_schedule(
 
 def failures_by_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Daily roll-up of findings by warehouse schema (the name's part before the first dot)."""
-    f = _history(spark, folder).findings
+    return schema_counts(_history(spark, folder).findings)
+
+
+def schema_counts(f: DataFrame) -> DataFrame:
+    """Per day and schema: alerts by status, and excused findings."""
     schema = F.substring_index("tbl_name", ".", 1)
     unmatched = F.col("schedule_result") == S.UNMATCH
     return f.groupBy("check_day", schema.alias("schema")).agg(
@@ -579,6 +592,38 @@ def spec_verdict(spark: SparkSession, folder: str, as_of: dt.date | None = None)
     )
 
 
+def spec_alert(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date | None = None,
+    outbox: str | None = None,
+    sender: str = S.DEFAULT_SENDER,
+    recipient: str = S.DEFAULT_RECIPIENT,
+) -> DataFrame:
+    """The mail of the latest-check procedure: the day's missing tables in one list, or that nothing was checked.
+
+    When nothing is missing there is no mail; the day is reported as complete
+    in the job's own log, and an earlier message of the day is withdrawn.
+    """
+    from gapwatch.plans.daily import RUN_DAY
+
+    day = as_of or RUN_DAY
+    outbox = outbox or os.path.join(run_folder(spark, "spec_alert"), "outbox")
+    outcome = spec_verdict(spark, folder, day).first()  # one row, with a day's list of names
+    if outcome.outcome == S.OK:
+        log.info(S.LIST_COMPLETE.format(day=day))
+        messages = []
+    elif outcome.outcome == S.NO_CHECKS:
+        messages = [(day, S.LIST_SUBJECT_NO_CHECKS.format(day=day), S.LIST_BODY_NO_CHECKS.format(day=day))]
+    else:
+        messages = [(day, S.LIST_SUBJECT.format(day=day), "\n".join(outcome.unexcused_tables))]
+    message = spark.createDataFrame(messages, "check_day date, subject string, body string")
+    rows = sinks.outbox_rows(message, V.day_spine(spark, day), S.TEXT_CONTENT_TYPE, sender=sender, recipient=recipient)
+    sinks.write_outbox(rows, outbox)
+    written = sinks.pending_messages(sinks.read_written(spark, outbox, sinks.OUTBOX_SCHEMA))
+    return written.filter(F.col("check_day") == F.lit(day)).select("check_day", "subject", "body")
+
+
 # --- reference SQL (DuckDB), an independent statement of the same results ---
 
 BACKFILL_VERDICTS_SQL = VERDICTS_SQL
@@ -738,6 +783,15 @@ SELECT DATE '2025-04-14' AS check_day,
 FROM a, l
 """
 
+SPEC_ALERT_SQL = f"""
+SELECT check_day,
+       CASE WHEN outcome = 'ALERT' THEN '[DWH_ALERT] Thiếu dữ liệu trong ngày ' || strftime(check_day, '%Y-%m-%d')
+            ELSE '[DWH_ALERT] Chưa có dữ liệu kiểm tra table trong ngày ' || strftime(check_day, '%Y-%m-%d') END AS subject,
+       CASE WHEN outcome = 'ALERT' THEN array_to_string(unexcused_tables, chr(10))
+            ELSE 'Chưa có dữ liệu kiểm tra table trong ngày ' || strftime(check_day, '%Y-%m-%d') END AS body
+FROM ({SPEC_VERDICT_SQL}) v WHERE outcome <> 'OK'
+"""
+
 BACKFILL_TEXT_ALERTS_SQL = f"SELECT check_day, subject, body FROM ({text_alerts_sql(VERDICTS_SQL)}) a"
 
 WEEKEND_GATED_ALERTS_SQL = f"""

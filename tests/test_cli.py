@@ -7,9 +7,9 @@ import os
 import pytest
 
 from gapwatch.__main__ import main
-from gapwatch.plans import daily, documents, forecast, history, hygiene, landing, schedules
+from gapwatch.plans import daily, digest, documents, forecast, history, hygiene, landing, outages, schedules, warehouse
 from gapwatch.plans.catalog import JOBS
-from gapwatch.streaming import closing, ingest, latest
+from gapwatch.streaming import closing, ingest, late_policy, latest
 
 
 def test_runs_a_single_day_job(spark, data_dir, capsys):
@@ -25,7 +25,8 @@ def test_rejects_a_run_day_for_whole_log_jobs(spark, data_dir):
 
 def test_catalog_has_every_job_of_the_plans():
     """Each public function of the job modules that takes (spark, folder) can be run by its name."""
-    modules = (daily, history, hygiene, schedules, landing, documents, forecast, ingest, closing, latest)
+    modules = (daily, history, hygiene, schedules, landing, documents, forecast, outages, digest, warehouse)
+    modules += (ingest, closing, late_policy, latest)
     takes = lambda f: list(inspect.signature(f).parameters)[:2] == ["spark", "folder"]
     found = {
         name: f
