@@ -2,9 +2,10 @@
 
 Every version of a file is content-addressed: its blob is the SHA-256 of its
 text.  A ledger of Parquet files remembers which rule versions have been run
-on which blobs and what they found.  A run adds only the pairs of blob and
-rule version that the ledger lacks, then joins all findings back to every path
-that holds the blob.  Everything is DataFrame expressions.
+on which blobs and what each found.  A run adds only the pairs of blob and
+rule version that the ledger lacks, then joins the findings of its own rule
+versions back to every path that holds the blob; those of withdrawn or changed
+rules stay in the ledger only.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -48,14 +49,15 @@ RULES = (
 )
 
 SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
-LEDGER = f"blob string, scanned array<string>, spans {SPANS}"
+FOUND = "array<struct<start:bigint,end:bigint,rule:string>>"  # as the ledger keeps them, by rule version
+LEDGER = f"blob string, scanned array<string>, found {FOUND}"
 
 
 def rule_key(rule: Rule) -> str:
     return f"{rule.kind}@{rule.version}"
 
 
-def spans(text: Column, rule: Rule, rank: int) -> Column:
+def spans(text: Column, rule: Rule) -> Column:
     """Where a rule matches: code points, end exclusive, leftmost matches that do not overlap.
 
     The text between matches comes from splitting at them, so both lists
@@ -67,32 +69,46 @@ def spans(text: Column, rule: Rule, rank: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
     )
-    none = F.lit(None).cast(SPANS)
-
     def step(so_far: Column, part: Column) -> Column:
         start = so_far["at"] + part["gap"]
         end = start + F.coalesce(part["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rule_key(rule)).alias("rule"))
         more = F.when(part["value"] >= rule.least, F.concat(so_far["found"], F.array(span))).otherwise(so_far["found"])
         return F.struct(end.alias("at"), more.alias("found"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.coalesce(none, F.array().cast(SPANS)).alias("found"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(FOUND).alias("found"))
     found = F.aggregate(parts, start, step, lambda done: done["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(FOUND))
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """One row for each blob: the rule versions run on it and the spans they found; empty for a new ledger."""
+    """A row for each scan of a blob: the rule versions run on it and what they found; empty for a new ledger."""
     try:
-        rows = spark.read.schema(LEDGER).parquet(os.path.join(ledger, "blobs"))
+        return spark.read.schema(LEDGER).parquet(os.path.join(ledger, "blobs"))
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = spark.createDataFrame([], LEDGER)
-    return rows.groupBy("blob").agg(
-        F.array_distinct(F.flatten(F.collect_list("scanned"))).alias("scanned"),
-        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
-    )
+        return spark.createDataFrame([], LEDGER)
+
+
+def scanned_blobs(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(blob, scanned): which of these rule versions have been run on each blob."""
+    own = F.array_intersect("scanned", F.array(*(F.lit(rule_key(rule)) for rule in rules)))
+    runs = ledger.select("blob", own.alias("own")).filter(F.size("own") > 0)
+    return runs.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("own"))).alias("scanned"))
+
+
+def findings(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(blob, spans): what these rule versions found, by start, then by the rules' order; only blobs that hold something."""
+    order = F.array(*(F.lit(rule_key(rule)) for rule in rules))
+    own = ledger.select("blob", F.filter("found", lambda s: F.array_contains(order, s["rule"])).alias("own")).filter(F.size("own") > 0)
+    joined = own.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("own"))).alias("own"))
+
+    def span(s: Column) -> Column:
+        rank = (F.array_position(order, s["rule"]) - 1).cast("int")
+        return F.struct(s["start"].alias("start"), rank.alias("rank"), s["end"].alias("end"), F.substring_index(s["rule"], "@", 1).alias("kind"))
+
+    return joined.select("blob", F.array_sort(F.transform("own", span)).cast(SPANS).alias("spans"))
 
 
 def scan(
@@ -100,7 +116,8 @@ def scan(
 ) -> DataFrame:
     """Bring the ledger up to date with these texts and return each path's findings: path, blob, spans.
 
-    One row for each input row; a null text is an empty one.  ``spans`` are
+    One row for each input row; a null text is an empty one.  Only the given
+    rules' own versions count, whatever others have found before.  ``spans`` are
     sorted by start, then by the rules' order.  ``ledger`` is a folder that all
     executors share; it is made if missing and only ever added to.
     """
@@ -108,7 +125,7 @@ def scan(
     text = F.coalesce(F.col(text_column), F.lit(""))
     paths = versions.select(F.col(path_column).alias("path"), F.sha2(text, 256).alias("blob"))
     wanted = F.array(*(F.lit(rule_key(rule)) for rule in rules))
-    seen = read_ledger(spark, ledger).select(F.col("blob").alias("seen"), "scanned")
+    seen = scanned_blobs(read_ledger(spark, ledger), rules).select(F.col("blob").alias("seen"), "scanned")
     unseen = (
         paths.groupBy("blob")
         .agg(F.min("path").alias("at"))
@@ -121,15 +138,14 @@ def scan(
         unseen, F.col("path").eqNullSafe(F.col("at")) & (F.sha2("text", 256) == F.col("blob"))
     )
     found = [
-        F.when(F.array_contains("todo", rule_key(rule)), spans(F.col("text"), rule, rank)).otherwise(F.array().cast(SPANS))
-        for rank, rule in enumerate(rules)
+        F.when(F.array_contains("todo", rule_key(rule)), spans(F.col("text"), rule)).otherwise(F.array().cast(FOUND)) for rule in rules
     ]
-    texts.select("blob", F.col("todo").alias("scanned"), F.concat(*found).cast(SPANS).alias("spans")).write.mode(
+    texts.select("blob", F.col("todo").alias("scanned"), F.concat(*found).cast(FOUND).alias("found")).write.mode(
         "append"
     ).parquet(os.path.join(ledger, "blobs"))
     # Most blobs hold nothing; written down, the others meet a much-copied blob's paths in a join that can be split.
-    known = stored(spark, read_ledger(spark, ledger).filter(F.size("spans") > 0).select("blob", "spans"), "secret_findings")
-    known = known.select(F.col("blob").alias("seen"), F.array_sort("spans").alias("spans"))
+    known = stored(spark, findings(read_ledger(spark, ledger), rules), "secret_findings")
+    known = known.select(F.col("blob").alias("seen"), "spans")
     return paths.join(known, F.col("blob") == F.col("seen"), "left").select(
         "path", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
     )
