@@ -28,6 +28,8 @@ AROUND = {
 LINKED = {"menu", "footer", "sidebar", "share", "header"}
 MAIN_TAGS = ["article", "main", "div", "section", "td"]
 MAIN_NAMES = ["content", "article", "post", "entry", "story", "body", "text", "main", "page", "copy", "prose"]
+#: Names that say little by themselves: authors of pages also give them to paragraphs of an article.
+SHARED_NAMES = [name for kind, (_, names) in AROUND.items() if kind not in ("advert", "comments") for name in names]
 WRAPPERS = ["wrapper", "container", "page", "site", "layout", "row", "column", "inner", "root", "app"]
 
 
@@ -65,6 +67,7 @@ def main_block(rng: random.Random) -> str:
     text = f"{words(rng, 1, 90)}."
     if rng.random() < 0.3:
         text = f'{text} <a href="#">{words(rng, 1, 4)}</a> {words(rng, 5, 30)}.'
+    own = named(rng, SHARED_NAMES, 0.08)
     kind = rng.choices(["p", "h2", "h3", "ul", "blockquote", "table", "pre", "figure", "div"], [60, 6, 4, 5, 5, 3, 2, 3, 6])[0]
     if kind in ("h2", "h3"):
         return f"<{kind} {MAIN}>{words(rng, 1, 8)}</{kind}>"
@@ -74,7 +77,7 @@ def main_block(rng: random.Random) -> str:
         return f"<table {MAIN}>" + "".join(f"<tr><td>{words(rng, 1, 3)}</td><td>{rng.randint(1, 999)}</td></tr>" for _ in range(3)) + "</table>"
     if kind == "figure":
         return f"<figure {MAIN}><img><figcaption>{words(rng, 3, 15)}</figcaption></figure>"
-    return f"<{kind} {MAIN}>{text}</{kind}>"
+    return f"<{kind}{own} {MAIN}>{text}</{kind}>"
 
 
 def page(rng: random.Random) -> str:

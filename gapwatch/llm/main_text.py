@@ -154,19 +154,20 @@ class MainTextModel:
     """Log likelihood ratios of features, and how a parent's state bears on a child's."""
 
     weights: dict[str, float]
-    inside: float  # chance that a child of a main part is one too
-    outside: float  # the same for other parents
+    #: Chance that a child of a main part is one too, and the same for other parents: for elements, and for runs of text.
+    steps: tuple[tuple[float, float], tuple[float, float]]
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Each node's probability of belonging to the main part, by messages up and down the tree."""
         bound = 30.0
         own = [math.exp(max(-bound, min(bound, sum(self.weights.get(f, 0.0) for f in features(n))))) for n in nodes]
         odds, sent = own, [1.0] * len(nodes)
-        yes, no = self.inside, self.outside
         for i in range(len(nodes) - 1, 0, -1):  # up: children come after their parents
+            yes, no = self.steps[bool(nodes[i].text)]
             sent[i] = (yes * odds[i] + 1 - yes) / (no * odds[i] + 1 - no)
             odds[nodes[i].parent] = min(max(odds[nodes[i].parent] * sent[i], 1e-60), 1e60)
         for i in range(1, len(nodes)):  # down: what the parent knows without this child
+            yes, no = self.steps[bool(nodes[i].text)]
             rest = odds[nodes[i].parent] / sent[i]
             odds[i] = min(max(odds[i] * (yes * rest + no) / ((1 - yes) * rest + 1 - no), 1e-60), 1e60)
         return [o / (1 + o) for o in odds]
@@ -194,10 +195,10 @@ def train(pages: Iterable[str]) -> MainTextModel:
             totals[main[i]] += 1
             seen[main[i]].update(set(features(node)))
             if i:
-                steps[main[node.parent], main[i]] += 1
+                steps[bool(node.text), main[node.parent], main[i]] += 1
     ratio = lambda f: math.log((seen[True][f] + RARE) / (totals[True] + 1)) - math.log((seen[False][f] + RARE) / (totals[False] + 1))
-    chance = lambda parent: (steps[parent, True] + 0.5) / (steps[parent, True] + steps[parent, False] + 1)
-    return MainTextModel({f: ratio(f) for f in {*seen[True], *seen[False]}}, chance(True), chance(False))
+    chance = lambda *kind: (steps[*kind, True] + 0.5) / (steps[*kind, True] + steps[*kind, False] + 1)
+    return MainTextModel({f: ratio(f) for f in {*seen[True], *seen[False]}}, tuple((chance(text, True), chance(text, False)) for text in (False, True)))
 
 
 @lru_cache(maxsize=1)
