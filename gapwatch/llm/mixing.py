@@ -43,7 +43,7 @@ LEVELS = 9  # of each measure of a text's shape
 MOST_REPEATS = 10
 #: How near the totals come to the targets, as a share of the mixture, and the most steps to get there.
 CLOSE, MOST_STEPS = 1e-3, 300
-PATIENCE = 25  # steps without a hundredth of progress, after which the targets are out of reach
+PATIENCE = 20  # steps without a twentieth of progress, after which the targets are out of reach
 STEPS_AT_ONCE = 8  # between two written tables
 
 
@@ -258,7 +258,7 @@ def fit_steps(chances: DataFrame, domains: tuple[str, ...], targets: dict[str, f
         now, before = np.array([float(x) for x in totals]), now
         error = np.abs(now - goal)[pull > 0].max() / size
         costs.append((pull * (now - goal) ** 2).sum())
-        stuck = len(costs) > PATIENCE and min(costs[-PATIENCE:]) > 0.99 * min(costs[:-PATIENCE])
+        stuck = len(costs) > PATIENCE and min(costs[-PATIENCE:]) > 0.95 * min(costs[:-PATIENCE])
         if error <= close or stuck or len(steps) == MOST_STEPS:
             break
         if len(pending) == STEPS_AT_ONCE:

@@ -5,19 +5,23 @@ adjacent pairs that the vocabulary can merge, lowest rank first; the symbols
 form a linked list, so a merge costs one heap step and no copying.  The count
 is the number of initial symbols minus the number of merges: no token ids are
 looked up or returned.  Pieces repeat, so each worker keeps a bounded table of
-the counts of short ones.
+the counts of short ones.  A text with one of the few characters that the
+library takes for something else than the pattern here is cut by the library.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
+from unicodedata import category
 
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gapwatch.llm.texts import measured
 
@@ -67,13 +71,16 @@ def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
 class TokenCounter(dict):
     """Counts by piece; a missing piece is counted and, if short, kept."""
 
-    def __init__(self, vocabulary: dict):
+    def __init__(self, text: str, rare: str):
         super().__init__()
+        vocabulary = json.loads(text)
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in vocabulary["model"]["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         self.letters = byte_letters()
         special = sorted((t["content"] for t in vocabulary.get("added_tokens", [])), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        self.library = Tokenizer.from_str(text).pre_tokenizer
+        self.rare = regex.compile(f"[{rare}]") if rare else None
 
     def __missing__(self, piece: str) -> int:
         count = merged_length([self.letters[byte] for byte in piece.encode()], self.ranks)
@@ -87,20 +94,43 @@ class TokenCounter(dict):
         """Tokens of a whole text; a special token's string in it is one token, as the library reads it."""
         specials = self.special.findall(text) if self.special else []
         parts = self.special.split(text) if specials else [text]
-        return len(specials) + sum(sum(map(self.__getitem__, pieces(part))) for part in parts)
+        return len(specials) + sum(sum(map(self.__getitem__, self.pieces(part))) for part in parts)
 
+    def pieces(self, text: str) -> Iterable[str]:
+        """The pre-tokenizer's pieces; those of a very long text come one by one rather than as a list."""
+        if self.rare and not text.isascii() and self.rare.search(text):
+            return (text[start:end] for _, (start, end) in self.library.pre_tokenize_str(text))
+        if len(text) < LONG_TEXT:
+            return PIECES.findall(text)
+        return (match.group() for match in PIECES.finditer(text))
 
-def pieces(text: str):
-    """The pre-tokenizer's pieces; those of a very long text come one by one rather than as a list."""
-    if len(text) < LONG_TEXT:
-        return PIECES.findall(text)
-    return (match.group() for match in PIECES.finditer(text))
+
+@lru_cache(maxsize=2)
+def rare_characters(vocabulary: str) -> str:
+    """The characters that the library's pre-tokenizer and PIECES cut differently, as ranges of a regular expression.
+
+    They know different versions of Unicode.  So do Python's own tables: where
+    these disagree with the pattern, a character is put between letters and
+    between numbers and cut by both.
+    """
+    library = Tokenizer.from_str(vocabulary).pre_tokenizer
+    every = "".join(map(chr, [*range(128, 0xD800), *range(0xE000, 0x110000)]))
+    doubtful = sorted(set(regex.findall(r"[\p{L}\p{N}]", every)) ^ {c for c in every if category(c)[0] in "LN"})
+    ranges: list[list[int]] = []
+    for character in doubtful:
+        text = f"a{character}a1{character}1"
+        if [match.span() for match in PIECES.finditer(text)] != [span for _, span in library.pre_tokenize_str(text)]:
+            if ranges and ranges[-1][1] == ord(character) - 1:
+                ranges[-1][1] += 1
+            else:
+                ranges.append([ord(character)] * 2)
+    return "".join(f"\\U{low:08x}-\\U{high:08x}" for low, high in ranges)
 
 
 @lru_cache(maxsize=2)
-def counter(vocabulary: str) -> TokenCounter:
-    """One counter for each vocabulary and worker process."""
-    return TokenCounter(json.loads(vocabulary))
+def counter(vocabulary: str, rare: str | None = None) -> TokenCounter:
+    """One counter for each vocabulary and worker process; ``rare`` saves it working out the rare characters again."""
+    return TokenCounter(vocabulary, rare_characters(vocabulary) if rare is None else rare)
 
 
 def token_counts(
@@ -114,9 +144,10 @@ def token_counts(
     is read once here and sent to the workers.
     """
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
+    rare = rare_characters(vocabulary)
 
     def measure(text: str) -> tuple:
-        return len(text.encode()), counter(vocabulary).count(text)
+        return len(text.encode()), counter(vocabulary, rare).count(text)
 
     counted = measured(measure, {"n_bytes": "long", "n_tokens": "long"}, text_column)
     return documents.select(id_column, counted.alias("counted")).select(
