@@ -12,6 +12,7 @@ library takes for something else than the pattern here is cut by the library.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -80,7 +81,7 @@ class TokenCounter(dict):
         special = sorted((t["content"] for t in vocabulary.get("added_tokens", [])), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.library = Tokenizer.from_str(text).pre_tokenizer
-        self.rare = regex.compile(f"[{rare}]") if rare else None
+        self.rare = re.compile(f"[{rare}]") if rare else None
 
     def __missing__(self, piece: str) -> int:
         count = merged_length([self.letters[byte] for byte in piece.encode()], self.ranks)
@@ -98,13 +99,22 @@ class TokenCounter(dict):
 
     def pieces(self, text: str) -> Iterable[str]:
         """The pre-tokenizer's pieces; those of a very long text come one by one rather than as a list."""
-        if self.rare and not text.isascii() and self.rare.search(text):
+        if self.rare and beyond_latin(text) and self.rare.search(text):
             return (text[start:end] for _, (start, end) in self.library.pre_tokenize_str(text))
         if len(text) < LONG_TEXT:
             return PIECES.findall(text)
         return (match.group() for match in PIECES.finditer(text))
 
 
+def beyond_latin(text: str) -> bool:
+    """Has the text characters from U+0100 on?  Encoding finds out faster than any search."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return True
+    return False
+
+
 @lru_cache(maxsize=2)
 def rare_characters(vocabulary: str) -> str:
     """The characters that the library's pre-tokenizer and PIECES cut differently, as ranges of a regular expression.
