@@ -82,7 +82,7 @@ class DomainModel:
     factors: tuple[tuple[float, ...], ...] = ()  # for each domain: start, one for each sum, one for each level
 
     def signs(self, text: Column) -> Column:
-        """A struct of each domain's summed weights and the text's levels; a null text is an empty one."""
+        """A struct of each domain's summed weights, the text's levels and its number of words; a null text is an empty one."""
 
         def summed(parts: Column) -> Column:
             buckets = F.transform(parts, bucket)
@@ -93,7 +93,8 @@ class DomainModel:
                     *(F.aggregate(held, F.lit(0).cast("long"), add(constant(own, "bigint"))) for own in self.weights)
                 ),
             )
-            return F.struct(sums.alias("sums"), F.array(*shape(whole, parts)).alias("levels"))
+            n_tokens = F.size(F.array_remove(parts, "")).cast("long")
+            return F.struct(sums.alias("sums"), F.array(*shape(whole, parts)).alias("levels"), n_tokens.alias("n_tokens"))
 
         whole = F.coalesce(text, F.lit(""))
         return once(words(whole), summed)
@@ -286,11 +287,10 @@ def rate_of(chances: list[Column], steps: list[list[float]], n_tokens: Column) -
 
 
 def with_chances(documents: DataFrame, model: DomainModel, text: Column) -> DataFrame:
-    """The input with n_tokens (words between white space) and a probability column for each domain."""
-    n_tokens = F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")).cast("long")
-    signed = documents.select("*", F.struct(n_tokens.alias("n"), model.signs(text).alias("signs")).alias("_read"))
-    columns = [chance.alias(d) for d, chance in zip(model.domains, model.chances(F.col("_read.signs")), strict=True)]
-    return signed.select(*documents.columns, F.col("_read.n").alias("n_tokens"), *columns)
+    """The input with n_tokens (words) and a probability column for each domain."""
+    signed = documents.select("*", model.signs(text).alias("_signs"))
+    columns = [chance.alias(d) for d, chance in zip(model.domains, model.chances(F.col("_signs")), strict=True)]
+    return signed.select(*documents.columns, F.col("_signs.n_tokens").alias("n_tokens"), *columns)
 
 
 def copies(rate: Column, id_column: str) -> Column:
