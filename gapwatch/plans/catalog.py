@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gapwatch.plans import daily, digest, documents, forecast, history, hygiene, landing, outages, schedules, warehouse
+from gapwatch.plans import daily, digest, documents, forecast, history, hygiene, landing, outages, run_hours, schedules, shared_causes, warehouse, warehouse_faults
 from gapwatch.streaming import closing, ingest, late_policy, latest
 
 JOBS = {
@@ -66,6 +66,9 @@ JOBS = {
         outages.table_outages,
         digest.alert_digest,
         warehouse.check_warehouse_tables,
+        warehouse_faults.check_warehouse_faults,
+        run_hours.alert_run_hour,
+        shared_causes.tables_failing_together,
         documents.scan_verdicts,
         documents.verdict_doc_audit,
         forecast.failure_forecast,

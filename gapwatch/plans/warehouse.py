@@ -35,14 +35,17 @@ def with_empty_days(counts: DataFrame) -> DataFrame:
 
 
 def as_check_log(results: DataFrame) -> DataFrame:
-    """Check results as rows of the check log, each made at 00:00 of its check day and with an id that a rerun repeats."""
+    """Check results (tbl_name, check_day, status, note) as rows of the check log.
+
+    Each is made at 00:00 of its check day and has an id that a rerun with the same status repeats.
+    """
     at = day_start(F.col("check_day"))
     return results.select(
-        F.xxhash64("tbl_name", "check_day").alias("check_id"),
+        F.xxhash64("tbl_name", "check_day", "status").alias("check_id"),
         "tbl_name",
         "status",
         at.alias("check_date"),
-        F.format_string("%d rows dated %s", "data_rows", F.date_format("data_day", "yyyy-MM-dd")).alias("note"),
+        "note",
         F.lit(None).cast("string").alias("data_non_exists_time"),
         at.alias("loaded_at"),
         "check_day",
@@ -70,7 +73,8 @@ def check_warehouse_tables(spark: SparkSession, folder: str, out: str | None = N
         "data_rows",
     )
     results = results.persist()  # one row for each table and day
-    sinks.write_checks(as_check_log(results), os.path.join(out, "check_log.parquet"))
+    note = F.format_string("%d rows dated %s", "data_rows", F.date_format("data_day", "yyyy-MM-dd"))
+    sinks.write_checks(as_check_log(results.withColumn("note", note)), os.path.join(out, "check_log.parquet"))
     return results
 
 

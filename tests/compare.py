@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("check_log", "monitored_tables", "landing_lines", "verdict_docs", "orders", "lineitem", "events")
+TABLES = ("check_log", "monitored_tables", "landing_lines", "verdict_docs", "orders", "lineitem", "events", "customer", "part", "supplier")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
