@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gapwatch.plans import daily, digest, documents, forecast, history, hygiene, landing, outages, run_hours, schedules, shared_causes, warehouse, warehouse_faults
+from gapwatch.plans import accuracy, daily, digest, documents, forecast, history, hygiene, landing, outages, run_hours, schedules, shared_causes, warehouse, warehouse_faults
 from gapwatch.streaming import closing, ingest, late_policy, latest
 
 JOBS = {
@@ -72,6 +72,7 @@ JOBS = {
         documents.scan_verdicts,
         documents.verdict_doc_audit,
         forecast.failure_forecast,
+        accuracy.forecast_accuracy,
         ingest.stream_ingest_check_log,
         closing.stream_daily_verdict,
         closing.stream_text_alerts,

@@ -44,30 +44,30 @@ def labelled_days(table_days: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def _weekday(day) -> F.Column:
+def weekday(day) -> F.Column:
     return F.dayofweek(F.date_sub(day, 1)) % 7
 
 
-def with_features(days: DataFrame, window: int = RECENT_WINDOW_DAYS) -> DataFrame:
-    """Add the features of each row from the table's earlier days."""
-    by_table = Window.partitionBy("tbl_name").orderBy("check_day")
+def rate_bucket(rate) -> F.Column:
+    """An alert rate as one of a few steps; -1 where there is none yet."""
+    return F.coalesce(F.least(F.floor(rate * RATE_BUCKETS), F.lit(RATE_BUCKETS - 1)), F.lit(-1)).cast("int")
+
+
+def with_features(days: DataFrame, window: int = RECENT_WINDOW_DAYS, series: tuple[str, ...] = ("tbl_name",)) -> DataFrame:
+    """Add the features of each row from the earlier days of its table (or other ``series``)."""
+    by_table = Window.partitionBy(*series).orderBy("check_day")
     recent = by_table.rowsBetween(-window, -1)
-    same_weekday = Window.partitionBy("tbl_name", "weekday").orderBy("check_day").rowsBetween(
+    same_weekday = Window.partitionBy(*series, "weekday").orderBy("check_day").rowsBetween(
         Window.unboundedPreceding, -1
     )
     last = F.lag("alerted", 1).over(by_table)
     rate = F.avg("alerted").over(same_weekday)
     return (
-        days.withColumn("weekday", _weekday(F.col("check_day")))
+        days.withColumn("weekday", weekday(F.col("check_day")))
         .withColumn("alerted_last_day", F.coalesce(last, F.lit(0)))
         .withColumn("recent_alert_days", F.coalesce(F.sum("alerted").over(recent), F.lit(0)).cast("int"))
         .withColumn("weekday_rate", rate)
-        .withColumn(
-            "rate_bucket",
-            F.coalesce(F.least(F.floor(F.col("weekday_rate") * RATE_BUCKETS), F.lit(RATE_BUCKETS - 1)), F.lit(-1)).cast(
-                "int"
-            ),
-        )
+        .withColumn("rate_bucket", rate_bucket(F.col("weekday_rate")))
     )
 
 
@@ -80,11 +80,15 @@ def base_rate(training: DataFrame) -> float:
     return float(rate) if rate is not None else 0.0
 
 
+def smoothed(base) -> F.Column:
+    """Alert frequency of a cell (columns hits and n), drawn towards the overall rate."""
+    return (F.col("hits") + F.lit(PRIOR_WEIGHT) * base) / (F.col("n") + F.lit(PRIOR_WEIGHT))
+
+
 def fit(training: DataFrame, base: float) -> DataFrame:
     """Smoothed alert probability per feature cell (a small table, bounded by the feature grid)."""
     cells = training.groupBy(*CELL).agg(F.sum("alerted").alias("hits"), F.count(F.lit(1)).alias("n"))
-    smoothed = (F.col("hits") + F.lit(PRIOR_WEIGHT * base)) / (F.col("n") + F.lit(PRIOR_WEIGHT))
-    return cells.select(*CELL, smoothed.alias("alert_probability"))
+    return cells.select(*CELL, smoothed(F.lit(base)).alias("alert_probability"))
 
 
 def score(features: DataFrame, model: DataFrame, base: float) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from gapwatch.__main__ import main
-from gapwatch.plans import daily, digest, documents, forecast, history, hygiene, landing, outages, run_hours, schedules, shared_causes, warehouse, warehouse_faults
+from gapwatch.plans import accuracy, daily, digest, documents, forecast, history, hygiene, landing, outages, run_hours, schedules, shared_causes, warehouse, warehouse_faults
 from gapwatch.plans.catalog import JOBS
 from gapwatch.streaming import closing, ingest, late_policy, latest
 
@@ -25,7 +25,7 @@ def test_rejects_a_run_day_for_whole_log_jobs(spark, data_dir):
 
 def test_catalog_has_every_job_of_the_plans():
     """Each public function of the job modules that takes (spark, folder) can be run by its name."""
-    modules = (daily, history, hygiene, schedules, landing, documents, forecast, outages, digest, warehouse, warehouse_faults, run_hours, shared_causes)
+    modules = (daily, history, hygiene, schedules, landing, documents, forecast, outages, digest, warehouse, warehouse_faults, run_hours, shared_causes, accuracy)
     modules += (ingest, closing, late_policy, latest)
     takes = lambda f: list(inspect.signature(f).parameters)[:2] == ["spark", "folder"]
     found = {
