@@ -6,7 +6,7 @@ whole numbers.
 
 Each partition folds whole documents into stripes: for a language and a word, in
 how many documents it occurs and how often in each source.  Stripes are let go
-whenever they hold too many counts, and are merged by key after one sort.  A
+whenever they hold enough text, and are merged by key after one sort.  A
 merged stripe has all there is to know about a word, so a batch of them emits its
 part of every divergence without meeting other words.
 """
@@ -14,10 +14,7 @@ part of every divergence without meeting other words.
 from __future__ import annotations
 
 import heapq
-import re
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +24,11 @@ from pyspark.sql import functions as F
 
 from gapwatch.llm.texts import stored
 
-#: Letters A to Z in either case, once lower-cased, and all characters beyond ASCII.
-TERM = re.compile(rb"[a-z\x80-\xff]+")
-#: Counts that a task's stripes hold before they are let go.
+#: What each byte of a text counts as: A to Z in lower case, characters beyond ASCII as they are, others as a space.
+LETTERS = bytes(byte if byte > 127 else ord(chr(byte).lower()) if chr(byte).isalpha() else ord(" ") for byte in range(256))
+#: Text that a task folds into stripes at once.
+HELD_BYTES = 16 << 20
+#: Counts that a task compares at once.
 CELLS = 400_000
 ROWS = 5_000
 #: Shares of a group's words are whole numbers out of so many.
@@ -49,48 +48,56 @@ def batch_of(lang, term, documents, starts, sources, counts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([lang, term, documents, *listed], schema=STRIPE)
 
 
-def fold(cells: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def folded(documents: list[tuple[str, str, bytes]]) -> Iterator[pa.RecordBatch]:
+    """The stripes of whole documents (lang, source, text), all counted at once.
+
+    Words are hashed to numbers; the last number is the empty term, which every document has no times.
+    """
+    langs, sources = (pa.array(column, pa.string()).dictionary_encode() for column in list(zip(*documents, strict=True))[:2])
+    texts = [text for *_, text in documents]
+    marks = np.frombuffer(b" ".join([b"", *texts, b""]).translate(LETTERS), np.uint8)
+    letter = marks != ord(" ")
+    starts, ends = (np.flatnonzero(letter[1:] != letter[:-1]) + 1).reshape(-1, 2).T
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(marks[letter])])
+    found = found.dictionary_encode()
+    size, everyone = len(found.dictionary) + 1, np.arange(len(documents))
+
+    # How often each document has each word; then the documents and sources of each (lang, word).
+    holder = np.repeat(everyone, np.diff(np.searchsorted(starts, begins)))
+    pairs, times = np.unique(holder * size + found.indices.to_numpy(), return_counts=True)
+    holder, word = np.concatenate([pairs // size, everyone]), np.concatenate([pairs % size, np.full(len(documents), size - 1)])
+    stripe = langs.indices.to_numpy()[holder].astype(np.int64) * size + word
+    cells, place = np.unique(stripe * len(sources.dictionary) + sources.indices.to_numpy()[holder], return_inverse=True)
+    counts = np.bincount(place, np.concatenate([times, np.zeros(len(documents))])).astype(np.int64)
+    stripes, firsts = np.unique(cells // len(sources.dictionary), return_index=True)
+    held_by = np.add.reduceat(np.bincount(place), firsts)
+    firsts = np.append(firsts, len(cells))
+
+    terms = pa.concat_arrays([found.dictionary, pa.array([b""], pa.large_binary())]).cast(pa.large_string()).cast(pa.string())
+    for at in range(0, len(stripes), ROWS):
+        own, bounds = stripes[at : at + ROWS], firsts[at : at + ROWS + 1]
+        within = slice(bounds[0], bounds[-1])
+        names = sources.dictionary.take(pa.array(cells[within] % len(sources.dictionary)))
+        lang, term = langs.dictionary.take(pa.array(own // size)), terms.take(pa.array(own % size))
+        yield batch_of(lang, term, pa.array(held_by[at : at + ROWS]), bounds - bounds[0], names, pa.array(counts[within]))
+
+
+def fold(held_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Stripes of whole documents (lang, source, text); the empty term says which sources a language has."""
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, bytes], list] = {}
-
-        def let_go() -> Iterator[pa.RecordBatch]:
-            keys = iter(held)
-            while some := list(islice(keys, ROWS)):
-                starts, sources, counts = [0], [], []
-                for key in some:
-                    own = held[key][1]
-                    sources.extend(own)
-                    counts.extend(own.values())
-                    starts.append(len(sources))
-                lang = pa.array([lang for lang, _ in some], pa.string())
-                term = pa.array([term for _, term in some], pa.binary()).cast(pa.string())
-                documents = pa.array([held[key][0] for key in some], pa.int64())
-                yield batch_of(lang, term, documents, starts, pa.array(sources, pa.string()), pa.array(counts, pa.int64()))
-            held.clear()
-
-        in_hand = 0
+        documents, in_hand = [], 0
         for batch in batches:
             for at in range(batch.num_rows):
-                lang, source, text = (column[at].as_py() for column in batch.columns)
-                terms = Counter(TERM.findall(text.lower()))  # of bytes, this changes only A to Z
-                terms[b""] = 0
-                for term, count in terms.items():
-                    stripe = held.get((lang, term))
-                    if stripe is None:
-                        stripe = held[lang, term] = [0, {}]
-                    stripe[0] += 1
-                    sources = stripe[1]
-                    if source in sources:
-                        sources[source] += count
-                    else:
-                        sources[source] = count
-                        in_hand += 1
-                if in_hand > cells:
-                    yield from let_go()
-                    in_hand = 0
-        yield from let_go()
+                documents.append(tuple(column[at].as_py() for column in batch.columns))
+                in_hand += len(documents[-1][-1]) + 1
+                if in_hand > held_bytes:
+                    yield from folded(documents)
+                    documents, in_hand = [], 0
+        if documents:
+            yield from folded(documents)
 
     return stripes
 
@@ -191,7 +198,7 @@ def source_divergences(
     lang_column: str = "lang",
     source_column: str = "source",
     text_column: str = "text",
-    cells: int = CELLS,
+    held_bytes: int = HELD_BYTES,
 ) -> DataFrame:
     """Compare the sources of each language with each other and with the whole language.
 
@@ -200,14 +207,15 @@ def source_divergences(
     item).  Part ``pair`` has a row for each other source of the language; part
     ``term`` has the ``top`` words that a source uses more than its language does.
     Null languages, sources and texts are empty strings; a source without
-    words still is compared; an empty table gives no rows.  ``cells`` bounds the
-    counts that a task holds at once and changes no result.
+    words still is compared; an empty table gives no rows.  ``held_bytes``
+    bounds the text that a task folds at once, whole documents at least, and
+    changes no result.
     """
     spark = documents.sparkSession
     name = lambda column: F.coalesce(F.col(column), F.lit(""))
     rows = documents.select(name(lang_column).alias("lang"), name(source_column).alias("source"), name(text_column).cast("binary").alias("text"))
-    folded = rows.mapInArrow(fold(cells), STRIPE_DDL)
-    merged = folded.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge(least_documents), STRIPE_DDL)
+    stripes = rows.mapInArrow(fold(held_bytes), STRIPE_DDL)
+    merged = stripes.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge(least_documents), STRIPE_DDL)
     merged = stored(spark, merged, "source_divergence")
     words = merged.filter("term <> ''")
 

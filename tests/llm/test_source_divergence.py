@@ -43,8 +43,8 @@ def measured(spark, rows, **settings):
     return sorted(map(tuple, sd.source_divergences(table, **settings).collect()))
 
 
-@pytest.mark.parametrize("cells", [20, 400_000])
-def test_equals_the_plain_count(spark, cells):
+@pytest.mark.parametrize("held_bytes", [20, 16 << 20])
+def test_equals_the_plain_count(spark, held_bytes):
     """Also when stripes are let go after nearly every document."""
     draw = random.Random(2)
     words = ["The", "the", "Élan", "élan", "straße", "a1b", "x_y", "日本", "I", "İ", *(f"{a}{b}" for a in "abcde" for b in "uvwxyz")]
@@ -53,7 +53,7 @@ def test_equals_the_plain_count(spark, cells):
         for _ in range(250)
     ]
     rows += [(None, "en", "s"), ("", "fr", "only"), ("word " * 50_000, "en", "t"), ("", "it", "a"), ("", "it", "b")]
-    assert measured(spark, rows, cells=cells) == plain(rows)
+    assert measured(spark, rows, held_bytes=held_bytes) == plain(rows)
     assert measured(spark, rows, least_documents=1, top=3) == plain(rows, 1, 3)
 
 
