@@ -96,7 +96,8 @@ def links(nodes: DataFrame, distance: int, segments: int = 8) -> DataFrame:
         near &= F.col(f"a.{name}") == F.col(f"b.{name}")
     for length, most in enumerate(budgets(distance, segments), 1):
         near &= F.bit_count(F.shiftrightunsigned(apart, BITS - width * length) if length < segments else apart) <= most
-    return left.join(right, near).select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
+    # Each fingerprint has many keys: were they broadcast for their small files, all would pass through the driver.
+    return left.join(right.hint("merge"), near).select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     def joined_to_least(pairs: DataFrame) -> DataFrame:
         least = pairs.groupBy("node").agg(F.min("other").alias("least")).withColumnRenamed("node", "its")
-        return pairs.join(least, F.col("node") == F.col("its"))
+        return pairs.join(least.hint("merge"), F.col("node") == F.col("its"))
 
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
@@ -145,11 +146,11 @@ def near_duplicates(
     nodes = prints.groupBy("bits").agg(F.min("id").alias("node"))
     roots = components(links(nodes.filter(F.col("node").isNotNull()), distance)).withColumnRenamed("node", "linked")
     # Written down, a group meets the rows of a much-copied fingerprint in a join that can be split.
-    groups = nodes.join(roots, F.col("node") == F.col("linked"), "left").select(
+    groups = nodes.join(roots.hint("merge"), F.col("node") == F.col("linked"), "left").select(
         F.col("bits").alias("its_bits"), F.coalesce("root", "node").alias("component_id")
     )
     groups = stored(documents.sparkSession, groups, "simhash_groups")
-    return prints.join(groups, F.col("bits") == F.col("its_bits"), "left").select(
+    return prints.join(groups.hint("merge"), F.col("bits") == F.col("its_bits"), "left").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
