@@ -74,6 +74,36 @@ def test_groups_equal_all_pairs(spark):
     assert ("chain11", "chain00", 12, 10) in plain_groups(days)
 
 
+def test_large_sets_are_linked_up_to_the_last_allowed_day(spark):
+    """Sets of up to 120 days beside ones that miss or add just as many days as a link allows, and one more."""
+    start, days = dt.date(2025, 1, 1), {}
+    for n in (4, 5, 9, 10, 19, 20, 33, 47, 64, 100, 120):
+        base = random.Random(n).sample(range(400), n)
+        others = [day for day in range(400) if day not in base]
+        days |= {f"{n:03d}": set(base), f"{n:03d} less": set(base[n // 5 :]), f"{n:03d} more": set(base + others[: n // 4])}
+        days |= {f"{n:03d} too few": set(base[n // 5 + 1 :]), f"{n:03d} too many": set(base + others[-n // 4 - 1 :])}
+    rows = [(name, sorted(start + dt.timedelta(days=day) for day in found)) for name, found in days.items()]
+    got = shared_causes.links(spark.createDataFrame(rows, "name string, days array<date>")).collect()
+    alike = {(a, b) for a in days for b in days if a < b and len(days[a] & days[b]) >= 3 and 5 * len(days[a] & days[b]) >= 4 * len(days[a] | days[b])}
+    assert {tuple(row) for row in got} == alike and ("120", "120 more") in alike
+
+
+def test_sets_that_only_share_some_days_never_meet(spark, monkeypatch):
+    """2,000 tables with 8 of 90 alert days each: they share days in some 900,000 pairs, of which hardly any are compared."""
+    draw = random.Random(3)
+    rows = [(f"t{i}", sorted(dt.date(2025, 1, 1) + dt.timedelta(days=day) for day in draw.sample(range(90), 8))) for i in range(2000)]
+    compared = []
+    joined = type(spark.range(1)).join
+
+    def counted(left, right, *how):
+        compared.append(joined(left, right, *how))
+        return compared[-1]
+
+    monkeypatch.setattr(type(spark.range(1)), "join", counted)
+    shared_causes.links(spark.createDataFrame(rows, "name string, days array<date>")).collect()
+    assert compared[-1].filter("a < b").count() < 20_000
+
+
 def test_faults_reach_the_alert_and_the_quarantine(spark, data_dir, scratch):
     out = f"{scratch}/faults"
     found = warehouse_faults.check_warehouse_faults(spark, os.path.join(data_dir, "odd"), out).collect()
