@@ -15,7 +15,7 @@ from gapwatch.sources.tables import read_check_log, read_optional
 def check_instants(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
     """One row per monitored table and instant at which it failed without excuse or passed.
 
-    Columns: tbl_name, check_date, failed (a failure outweighs a pass at the
+    Columns: tbl_name, check_day, check_date, failed (a failure outweighs a pass at the
     same instant), failed_checks, and whether data was missing or faulty.  A
     table listed with several schedules fails if one of them does not excuse it.
     """
@@ -24,13 +24,13 @@ def check_instants(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
         rows = rows.filter(F.col("tbl_name").isNotNull()).withColumn("schedule", F.col("data_non_exists_time"))
     else:
         listed = registry.select(F.col("full_tbl_schema_name").alias("tbl_name"), F.col("data_non_exists_time").alias("listed")).distinct()
-        rows = rows.join(listed, "tbl_name").withColumn("schedule", F.coalesce("listed", "data_non_exists_time"))
-    rows = with_cron_match(rows, "schedule", data_date_sql("check_date"), "excused")
-    failed = (F.col("status") != S.HAS_DATA) & ~F.col("excused")
+        # Checks meet their schedules day by day: by name alone, all of a much-checked table's would land in one task.
+        listed = rows.select("tbl_name", "check_day").distinct().join(listed, "tbl_name")
+        rows = rows.join(listed, ["tbl_name", "check_day"]).withColumn("schedule", F.coalesce("listed", "data_non_exists_time"))
+    rows = with_cron_match(rows, "schedule", data_date_sql("check_date"), "failed", f"(status <> '{S.HAS_DATA}' AND NOT {{m}})")
     return (
-        rows.withColumn("failed", failed)
-        .filter(F.col("failed") | (F.col("status") == S.HAS_DATA))
-        .groupBy("tbl_name", "check_date")
+        rows.filter(F.col("failed") | (F.col("status") == S.HAS_DATA))
+        .groupBy("tbl_name", "check_day", "check_date")
         .agg(
             F.max("failed").alias("failed"),
             F.size(F.collect_set(F.when(F.col("failed"), F.col("check_id")))).alias("failed_checks"),
@@ -61,20 +61,19 @@ def outages(instants: DataFrame) -> DataFrame:
     more than a day of a table's checks, or two rows for each of its days.
     """
     failed = F.col("failed")
-    earlier = Window.partitionBy("tbl_name", "day").orderBy("check_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("tbl_name", "check_day").orderBy("check_date").rowsBetween(Window.unboundedPreceding, -1)
     instants = (
-        instants.withColumn("day", F.to_date("check_date"))
-        .withColumn("passes", F.count_if(~failed).over(earlier))
+        instants.withColumn("passes", F.count_if(~failed).over(earlier))
         .withColumn("started_at", F.when(failed, F.col("check_date")))
         .withColumn("last_failed_at", F.col("started_at"))
         .withColumn("recovered_at", F.when(~failed, F.col("check_date")))
     )
-    in_day = as_series(instants, "tbl_name", "day", "passes")
+    in_day = as_series(instants, "tbl_name", "check_day", "passes")
     closed = (F.col("passes") > 0) & F.col("recovered_at").isNotNull()
-    before = Window.partitionBy("tbl_name").orderBy("day", "passes").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("tbl_name").orderBy("check_day", "passes").rowsBetween(Window.unboundedPreceding, -1)
     across = in_day.filter(~closed).withColumn("recoveries", F.count("recovered_at").over(before))
     across = as_series(across, "tbl_name", "recoveries").drop("recoveries")
-    found = in_day.filter(closed).drop("day", "passes").unionByName(across).filter(F.col("started_at").isNotNull())
+    found = in_day.filter(closed).drop("check_day", "passes").unionByName(across).filter(F.col("started_at").isNotNull())
     statuses = F.array_compact(F.array(F.when(F.col("faulty"), S.ERROR_DATA), F.when(F.col("missing"), S.NO_DATA)))
     return found.select("tbl_name", "started_at", "last_failed_at", "recovered_at", "failed_checks", statuses.alias("statuses"))
 

@@ -7,6 +7,7 @@ from builders import check, write_tables
 from pyspark.sql import functions as F
 
 from gapwatch.plans import outages
+from gapwatch.sources.tables import read_check_log, read_registry
 
 
 def weekday_of(schedule):
@@ -64,8 +65,6 @@ def test_equals_a_plain_loop(spark, scratch):
 
 
 def test_copies_and_partitions_change_nothing(spark, data_dir):
-    from gapwatch.sources.tables import read_check_log, read_registry
-
     folder = f"{data_dir}/odd"
     log, registry = read_check_log(spark, folder), read_registry(spark, folder)
     once = outages.outages(outages.check_instants(log, registry))
@@ -77,3 +76,20 @@ def test_without_a_registry_or_a_log(spark, scratch):
     folder = write_tables(spark, f"{scratch}/a", [check("x", "NO_DATA", "2025-03-01 07:00:00"), check("x", "HAS_DATA", "2025-03-03 07:00:00")])
     assert [row.recovered_at for row in outages.table_outages(spark, folder).collect()] == [dt.datetime(2025, 3, 3, 7)]
     assert outages.table_outages(spark, write_tables(spark, f"{scratch}/b")).collect() == []
+
+
+def test_a_much_checked_table_is_spread_over_tasks(spark, scratch):
+    """With a registry too large to broadcast, the days of one table still go to several tasks."""
+    rows = [check("hot", "NO_DATA", f"2025-03-{day:02d} 07:{minute:02d}:00") for day in range(1, 29) for minute in range(10)]
+    folder = write_tables(spark, scratch, rows, [("hot", None)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        instants = outages.check_instants(read_check_log(spark, folder), read_registry(spark, folder))
+        tasks = instants.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(task["count"] for task in tasks) == 280 and len(tasks) > 3
