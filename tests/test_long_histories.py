@@ -32,5 +32,9 @@ def first_above_each_log_scan(plan: list[str]) -> list[str]:
     return found
 
 
+def test_presence_joins_combined_checks_and_reads_the_log_once(spark, folder):
+    assert first_above_each_log_scan(optimized(history.check_presence_by_day(spark, folder))) == ["Aggregate"]
+
+
 def test_partial_days_join_combined_checks(spark, folder):
     assert first_above_each_log_scan(optimized(history.partial_check_days(spark, folder))) == ["Aggregate"]
