@@ -5,7 +5,7 @@ import re
 import pytest
 from builders import check, write_tables
 
-from gapwatch.plans import history
+from gapwatch.plans import history, hygiene
 
 
 @pytest.fixture()
@@ -38,3 +38,7 @@ def test_presence_joins_combined_checks_and_reads_the_log_once(spark, folder):
 
 def test_partial_days_join_combined_checks(spark, folder):
     assert first_above_each_log_scan(optimized(history.partial_check_days(spark, folder))) == ["Aggregate"]
+
+
+def test_run_window_does_not_repeat_checks_to_count_them(spark, folder):
+    assert not any("Expand" in line for line in optimized(hygiene.check_run_window(spark, folder)))
