@@ -40,5 +40,9 @@ def test_partial_days_join_combined_checks(spark, folder):
     assert first_above_each_log_scan(optimized(history.partial_check_days(spark, folder))) == ["Aggregate"]
 
 
+def test_unregistered_tables_are_found_among_combined_checks(spark, folder):
+    assert first_above_each_log_scan(optimized(hygiene.unregistered_checked_tables(spark, folder))) == ["Aggregate"]
+
+
 def test_run_window_does_not_repeat_checks_to_count_them(spark, folder):
     assert not any("Expand" in line for line in optimized(hygiene.check_run_window(spark, folder)))
