@@ -4,8 +4,10 @@ import re
 
 import pytest
 from builders import check, write_tables
+from pyspark.sql import functions as F
 
 from gapwatch.plans import history, hygiene
+from gapwatch.sources.tables import read_check_log, read_registry
 
 
 @pytest.fixture()
@@ -46,3 +48,13 @@ def test_unregistered_tables_are_found_among_combined_checks(spark, folder):
 
 def test_run_window_does_not_repeat_checks_to_count_them(spark, folder):
     assert not any("Expand" in line for line in optimized(hygiene.check_run_window(spark, folder)))
+
+
+def tasks_with_rows(df) -> int:
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+def test_reliability_reads_the_log_once_and_deals_tables_out_by_their_number(spark, folder, monkeypatch):
+    assert len(first_above_each_log_scan(optimized(history.table_reliability(spark, folder)))) == 1
+    monkeypatch.setattr(C, "ROWS_PER_TASK", 5)
+    assert tasks_with_rows(history.evaluate(spark, read_check_log(spark, folder), read_registry(spark, folder)).table_days) > 15
