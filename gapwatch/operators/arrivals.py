@@ -11,7 +11,7 @@ from gapwatch.functions.times import data_date_sql
 from gapwatch.operators import checks as C
 
 
-def known_states(rows: DataFrame, registry: DataFrame | None, since: str) -> DataFrame:
+def known_states(rows: DataFrame, registry: DataFrame | None, since: str, tasks: int | None = None) -> DataFrame:
     """How each monitored table's day stood from every value of column ``since`` on.
 
     ``rows`` are checks with their check_day and the moment ``since`` which each
@@ -19,11 +19,14 @@ def known_states(rows: DataFrame, registry: DataFrame | None, since: str) -> Dat
     failure is an unexcused finding) and recovered (it also has a later passing
     check, known or not).  Checks are combined per moment before they meet the
     registry, so a table's day has one row for each moment at which something landed.
+    ``tasks`` is as for ``checks.table_days``.
     """
     groups = rows.groupBy("check_day", "tbl_name", "data_non_exists_time", since).agg(
         F.expr(f"min(CASE WHEN {C.FAILING_SQL} THEN {C.PARTIAL_KEY_SQL} END)").alias("part"),
         F.max(F.when(F.col("status") == S.HAS_DATA, F.col("check_date"))).alias("last_pass"),
     )
+    if tasks:
+        groups = groups.repartition(tasks, "tbl_name")
     landed = C.with_registry(groups, registry).groupBy("check_day", "tbl_name", since).agg(
         F.expr(f"min(CASE WHEN part IS NOT NULL THEN {C.LATEST_KEY_SQL} END)").alias("latest"),
         F.max("last_pass").alias("last_pass"),

@@ -32,7 +32,7 @@ KNOWN_FROM_SQL = "CASE WHEN loaded_at IS NULL THEN DATE'9999-12-31' ELSE date_ad
 def labels_over_time(checks: DataFrame, registry: DataFrame | None) -> DataFrame:
     """(tbl_name, check_day, alerted) with the days known_from to known_until (exclusive) on which it looked so; ``final`` marks the last."""
     rows = C.all_days(checks).withColumn("known_from", F.expr(KNOWN_FROM_SQL))
-    states = known_states(rows, registry, "known_from").withColumn("alerted", F.col("alerts").cast("int"))
+    states = known_states(rows, registry, "known_from", C.task_count(checks)).withColumn("alerted", F.col("alerts").cast("int"))
     landed = Window.partitionBy("tbl_name", "check_day").orderBy("known_from")
     before = F.lag("alerted").over(landed)
     changed = states.withColumn("revises", before.isNotNull()).withColumn("same", F.coalesce(before == F.col("alerted"), F.lit(False))).filter("NOT same")
@@ -84,11 +84,12 @@ def accuracy(labels: DataFrame) -> DataFrame:
     shared_base(labels.sparkSession)
     labels = labels.checkpoint()
     last = labels.agg(F.max("check_day")).first()[0]
+    tasks = C.task_count(labels)
     in_version = Window.partitionBy("tbl_name", "version").orderBy("check_day")
     so_far = in_version.rowsBetween(Window.unboundedPreceding, 0)
     rates = [F.avg(F.when(F.col("weekday") == day, F.col("alerted"))).over(so_far) for day in range(7)]
     features = (
-        M.with_features(histories(labels), series=("tbl_name", "version"))
+        M.with_features(histories(labels.repartition(tasks, "tbl_name")), series=("tbl_name", "version"))
         .withColumn("recent_after", F.sum("alerted").over(in_version.rowsBetween(1 - M.RECENT_WINDOW_DAYS, 0)).cast("int"))
         .withColumn("rates_after", F.array(*rates))
         .withColumn("until", F.coalesce(F.lead("since").over(in_version), F.col("version_end")))
@@ -96,19 +97,20 @@ def accuracy(labels: DataFrame) -> DataFrame:
     )
     model = models(features, last)
     base = model.groupBy("day").agg((F.sum("hits") / F.sum("n")).alias("base"))
+    # What there is for each day, and for each of its few cells, is small however many tables there are.
     # The forecast is for the day after the last one known, which may lie before the day itself.
     known = labels.select(F.col("known_from").alias("day"), "check_day").unionByName(labels.select(F.col("check_day").alias("day"), F.lit(None).cast("date").alias("check_day")))
     ahead = known.groupBy("day").agg(F.max("check_day").alias("end")).select("day", F.date_add(F.max("end").over(Window.orderBy("day")), 1).alias("ahead"))
     states = (
         each_day(features, "since", "until", last)
         .select("tbl_name", "day", F.col("alerted").alias("alerted_last_day"), F.col("recent_after").alias("recent_alert_days"), "rates_after")
-        .join(ahead, "day")
+        .join(F.broadcast(ahead), "day")
         .withColumn("rate_bucket", M.rate_bucket(F.get("rates_after", M.weekday(F.col("ahead")))))
-        .join(base, "day")
-        .join(model, ["day", *M.CELL], "left")
+        .join(F.broadcast(base), "day")
+        .join(F.broadcast(model), ["day", *M.CELL], "left")
     )
     chance = F.round(F.coalesce(M.smoothed(F.col("base")), F.col("base")), 6)
-    warned = states.select("tbl_name", F.col("day").alias("check_day"), (chance >= LIKELY).alias("warned"))
+    warned = states.select("tbl_name", F.col("day").alias("check_day"), (chance >= LIKELY).alias("warned")).repartition(tasks, "tbl_name", "check_day")
     judged = labels.filter("final").select("tbl_name", "check_day", (F.col("alerted") == 1).alias("alerted"))
     counts = judged.join(warned, ["tbl_name", "check_day"], "left").groupBy("check_day").agg(
         F.count(F.lit(1)).alias("checked_tables"),

@@ -29,7 +29,7 @@ def alert_run_hour(spark: SparkSession, folder: str) -> DataFrame:
     """
     checks = read_check_log(spark, folder)
     rows = C.all_days(checks).withColumn("run_hour", F.expr(FIRST_RUN_SQL))
-    states = known_states(rows, read_optional(spark, folder, "monitored_tables"), "run_hour")
+    states = known_states(rows, read_optional(spark, folder, "monitored_tables"), "run_hour", C.task_count(checks))
     table_day = Window.partitionBy("check_day", "tbl_name").orderBy("run_hour")
     at_last = F.last("alerts").over(table_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     states = states.withColumn("found", F.col("alerts") & at_last)

@@ -6,7 +6,8 @@ import pytest
 from builders import check, write_tables
 from pyspark.sql import functions as F
 
-from gapwatch.plans import history, hygiene
+from gapwatch.operators import checks as C
+from gapwatch.plans import accuracy, history, hygiene
 from gapwatch.sources.tables import read_check_log, read_registry
 
 
@@ -58,3 +59,8 @@ def test_reliability_reads_the_log_once_and_deals_tables_out_by_their_number(spa
     assert len(first_above_each_log_scan(optimized(history.table_reliability(spark, folder)))) == 1
     monkeypatch.setattr(C, "ROWS_PER_TASK", 5)
     assert tasks_with_rows(history.evaluate(spark, read_check_log(spark, folder), read_registry(spark, folder)).table_days) > 15
+
+
+def test_histories_are_dealt_out_by_their_number(spark, folder, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_PER_TASK", 5)
+    assert tasks_with_rows(accuracy.labels_over_time(read_check_log(spark, folder), read_registry(spark, folder))) > 15
