@@ -31,14 +31,17 @@ def lateness_allowances(checks: DataFrame, percent: int = 95) -> DataFrame:
     once = checks.filter("check_date IS NOT NULL AND tbl_name IS NOT NULL").dropDuplicates(["check_id"])
     counts = once.groupBy("tbl_name", delay.alias("delay")).agg(F.count(F.lit(1)).alias("n")).persist()
     try:
-        rank = F.expr(f"(sum(n) * {percent} + 99) DIV 100")
-        found = counts.groupBy("tbl_name").agg(rank.alias("rank"), F.lit(None).cast("bigint").alias("above"))
-        above = 63  # bits
+        table = Window.partitionBy("tbl_name")
+        found = above = None
         for bits in (28, 14, 0):  # about four minutes, 16 milliseconds, one microsecond
-            inside = F.col("above").isNull() if above == 63 else F.shiftright("delay", above) == F.col("above")
-            steps = counts.join(found, "tbl_name").filter(inside).groupBy("tbl_name", "rank", F.shiftright("delay", bits).alias("step"))
-            so_far = F.sum("n").over(Window.partitionBy("tbl_name").orderBy("step"))
-            steps = steps.agg(F.sum("n").alias("n")).withColumn("so_far", so_far)
+            step = F.shiftright("delay", bits).alias("step")
+            if found is None:  # the rank follows from the coarse counts, so every delay is read once here
+                steps = counts.groupBy("tbl_name", step).agg(F.sum("n").alias("n"))
+                steps = steps.withColumn("total", F.sum("n").over(table)).withColumn("rank", F.expr(f"(total * {percent} + 99) DIV 100"))
+            else:
+                inside = counts.join(found, "tbl_name").filter(F.shiftright("delay", above) == F.col("above"))
+                steps = inside.groupBy("tbl_name", "rank", step).agg(F.sum("n").alias("n"))
+            steps = steps.withColumn("so_far", F.sum("n").over(table.orderBy("step")))
             there = (F.col("so_far") >= F.col("rank")) & (F.col("so_far") - F.col("n") < F.col("rank"))
             left = F.col("rank") - F.col("so_far") + F.col("n")
             found = steps.filter(there).select("tbl_name", left.alias("rank"), F.col("step").alias("above"))

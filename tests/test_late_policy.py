@@ -54,3 +54,12 @@ def test_a_slow_table_is_waited_for(spark, scratch):
     got = late_policy.stream_daily_verdict_late_policy(spark, folder).collect()
     assert {row.check_day for row in got} == {dt.date(2025, 3, d) for d in range(1, 21)}
     assert all(row.no_data_tables == ["SLOW"] for row in got)
+
+
+def test_coarse_delays_are_counted_without_a_join(spark, data_dir, monkeypatch):
+    """Only the two closer looks match delays with their tables; the first pass over all delays needs no match."""
+    log = read_check_log(spark, os.path.join(data_dir, "odd"))
+    join, joins = type(log).join, []
+    monkeypatch.setattr(type(log), "join", lambda self, *args, **kw: joins.append(1) or join(self, *args, **kw))
+    assert late_policy.lateness_allowances(log).count() > 0
+    assert len(joins) == 2
